@@ -33,6 +33,7 @@ def build_session(master: str = "local[*]", app: str = "tenantlake", **conf: str
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
     )
     for key, value in {**JOB_CONF, **conf}.items():
