@@ -20,10 +20,22 @@ JOB_CONF = {
 }
 
 
+_PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs depend on to ``spark``."""
+    """Apply the runtime settings the jobs depend on to ``spark``.
+
+    Also puts this package on the Python workers' path, for the few operators
+    that run pandas code in tasks. (On a cluster the package is shipped with
+    ``--py-files`` as usual; the extra path entry is then harmless.)
+    """
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if _PACKAGE_PARENT not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([_PACKAGE_PARENT, *paths])
     return spark
 
 
@@ -40,7 +52,7 @@ def build_session(master: str = "local[*]", app: str = "tenantlake", **conf: str
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    return spark
+    return configure(spark)
 
 
 def shared_root(spark: SparkSession) -> str:
