@@ -125,41 +125,41 @@ def accept_unique(rows: DataFrame, keys=("account_id", "schema_name"), seq: str
     return out.withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
 
 
+def decide_inserts(changes: DataFrame, origin: int | None, prefix: str = SCHEMA_PREFIX,
+                   held: DataFrame | None = None) -> DataFrame:
+    """Insert rows with their value violations and ``accepted``. ``held``
+    (optional) holds the ids and schema names of rows already in the table."""
+    ins = prepare_inserts(changes, origin, prefix)
+    valid = ins.filter(F.size("violations") == 0)
+    if held is not None:
+        valid = valid.join(held.select("account_id"), "account_id", "left_anti").join(
+            held.select("schema_name"), "schema_name", "left_anti")
+    decided = accept_unique(valid)
+    out = ins.join(decided.select("change_seq", "accepted"), "change_seq", "left")
+    return out.withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
+
+
 def insert_batch(changes: DataFrame, prefix: str = SCHEMA_PREFIX) -> DataFrame:
     """All insert rows into an empty table: accepted rows and rejects, each
     with the sorted rules it breaks (value rules, then repeated keys)."""
-    ins = prepare_inserts(changes, first_insert_seq(changes), prefix)
-    valid = ins.filter(F.size("violations") == 0)
-    decided = accept_unique(valid)
+    decided = decide_inserts(changes, first_insert_seq(changes), prefix)
     winners = decided.filter("accepted").select("change_seq", "account_id", "schema_name")
     by_id = winners.select("account_id", F.col("change_seq").alias("_id_seq"))
     by_name = winners.select("schema_name", F.col("change_seq").alias("_name_seq"))
-    out = (
-        ins.join(decided.select("change_seq", "accepted"), "change_seq", "left")
-        .join(by_id, "account_id", "left")
-        .join(by_name, "schema_name", "left")
-    )
+    out = decided.join(by_id, "account_id", "left").join(by_name, "schema_name", "left")
     dup_id = F.col("_id_seq") < F.col("change_seq")
     dup_name = F.col("_name_seq") < F.col("change_seq")
     extra = F.array_compact(F.array(F.when(dup_id, F.lit("duplicate_id")),
                                     F.when(dup_name, F.lit("duplicate_schema_name"))))
-    accepted = F.coalesce(F.col("accepted"), F.lit(False))
+    accepted = F.col("accepted")
     return out.select(
         "change_seq", "account_id", "name", "country", "state", "city", "schema_id", "schema_name",
-        "created_at", "updated_at", "deleted", "deleted_at", "details",
-        accepted.alias("accepted"),
+        "created_at", "updated_at", "deleted", "deleted_at", "details", "accepted",
         F.array_sort(F.concat(F.col("violations"), F.when(accepted, F.array().cast("array<string>"))
                               .otherwise(extra))).alias("violations"),
     )
 
 
-def created_accounts(changes: DataFrame, prefix: str = SCHEMA_PREFIX) -> DataFrame:
-    """The rows the log's inserts create: its first valid insert per id whose
-    schema name no earlier created row holds."""
-    batch = insert_batch(changes, prefix)
-    return batch.filter("accepted").drop("accepted", "violations")
-
-
 def _update_value_ok(column: str) -> Column:
     value = F.col(column)
     if column in LENGTH_RULES:
@@ -183,24 +183,30 @@ def update_is_valid() -> Column:
     return ok
 
 
-def replay(changes: DataFrame, prefix: str = SCHEMA_PREFIX) -> DataFrame:
-    """Fold the whole change log into the current table (deleted rows included).
+def replay(changes: DataFrame, prefix: str = SCHEMA_PREFIX, base: DataFrame | None = None,
+           origin: int | None = None) -> DataFrame:
+    """Fold a change log into the current table (deleted rows included).
 
-    Updates and deletes apply only after the row's creating insert. Each
-    settable column ends with the value of the last applied change that sets
-    it; all columns reduce in one aggregation per account, which Spark
-    combines partially before the shuffle, so a heavily updated account costs
-    no more than the others.
+    ``base`` is the table before the log (none: empty); ``origin`` the
+    sequence's origin (none: the log's first insert). Updates and deletes
+    apply only after the row's creating insert. Each settable column ends
+    with the value of the last applied change that sets it; all columns
+    reduce in one aggregation per account, which Spark combines partially
+    before the shuffle, so a heavily updated account costs no more than the
+    others.
     """
-    created = created_accounts(changes, prefix).select(*TABLE_COLUMNS, F.col("change_seq").alias("insert_seq"))
+    origin = first_insert_seq(changes) if origin is None else origin
+    decided = decide_inserts(changes, origin, prefix, held=base)
+    created = decided.filter("accepted").select(*TABLE_COLUMNS, F.col("change_seq").alias("insert_seq"))
+    if base is not None:
+        created = created.unionByName(base.select(*TABLE_COLUMNS, F.lit(None).cast("long").alias("insert_seq")))
     changed = changes.filter(F.col("op").isin("update", "delete") & F.col("account_id").isNotNull())
     changed = cut_values(changed.drop("schema_id", "schema_name", "created_at")
                          .withColumn("schema_name", F.lit(None).cast("string")))
     applied = changed.join(created.select("account_id", "insert_seq"), "account_id").filter(
-        F.col("change_seq") > F.col("insert_seq"))
+        F.col("insert_seq").isNull() | (F.col("change_seq") > F.col("insert_seq")))
     is_delete = F.col("op") == "delete"
-    applies = is_delete | update_is_valid()
-    applied = applied.filter(applies)
+    applied = applied.filter(is_delete | update_is_valid())
     seq = F.col("change_seq")
     aggs = [F.max_by(F.col("ts"), seq).alias("_updated_at")]
     for c in SETTABLE:
