@@ -46,7 +46,7 @@ def health_states(probes: DataFrame, rules: DataFrame, chunk_seconds: int = 3600
     keys, order = ["target"], ["ts", "probe_id"]
     rows = with_chunk(with_pass(probes, rules), "ts", chunk_seconds)
     rows = ordered_scan(rows, keys, order, lags={"prev_passed": "passed"},
-                        sums={"n": F.lit(1)})
+                        sums={"n": F.lit(1)}, leads={"next_ts": "ts"})
     run_starts = F.col("prev_passed").isNull() | (F.col("prev_passed") != F.col("passed"))
     rows = ordered_scan(rows, keys, order, lasts={"run_first": F.when(run_starts, F.col("n"))})
     run_length = F.col("n") - F.col("run_first") + 1
@@ -57,7 +57,7 @@ def health_states(probes: DataFrame, rules: DataFrame, chunk_seconds: int = 3600
     rows = ordered_scan(rows, keys, order, lasts={"set_state": event})
     state = F.coalesce(F.col("set_state"), F.lit("initial"))
     rows = rows.withColumn("state", state)
-    rows = ordered_scan(rows, keys, order, lags={"prev_state": "state"}, leads={"next_ts": "ts"})
+    rows = ordered_scan(rows, keys, order, lags={"prev_state": "state"})
     return rows.select(
         "probe_id", "target", "profile", "ts", "passed", "state",
         F.coalesce(F.col("prev_state"), F.lit("initial")).alias("prev_state"),

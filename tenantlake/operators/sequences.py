@@ -27,13 +27,16 @@ from ..functions.timecols import time_bucket
 CHUNK = "_chunk"
 
 
+_NULL_CHUNK = -(1 << 62)
+
+
 def with_chunk(df: DataFrame, ts_col: str, width_seconds: int = 3600) -> DataFrame:
     """Add the chunk column: ``ts_col`` bucketed into ``width_seconds`` slices.
 
     Rows must be ordered by ``ts_col`` first, so that chunk order is sequence
-    order. Rows with a NULL ``ts_col`` go to chunk NULL, which sorts first.
+    order. Rows with a NULL ``ts_col`` share the first chunk.
     """
-    return df.withColumn(CHUNK, time_bucket(F.col(ts_col), width_seconds))
+    return df.withColumn(CHUNK, F.coalesce(time_bucket(F.col(ts_col), width_seconds), F.lit(_NULL_CHUNK)))
 
 
 def ordered_scan(
@@ -48,7 +51,8 @@ def ordered_scan(
     chunk: str = CHUNK,
 ) -> DataFrame:
     """Per-key scans in ``order`` (ascending columns, the first being the
-    chunked time). ``df`` must carry ``chunk`` (see ``with_chunk``).
+    chunked time). ``df`` must carry ``chunk`` (see ``with_chunk``); key
+    columns must not be NULL (callers filter or fill them).
 
     Each mapping goes from an output column name to its source: a column name
     for ``lags`` and ``leads``, a Column expression for ``sums`` and ``lasts``.
@@ -60,28 +64,18 @@ def ordered_scan(
     w_in = Window.partitionBy(*part).orderBy(*order)
     w_upto = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    rows = df
+    # One shuffle by (key, chunk). The summary and the windows below both
+    # read it; Spark reuses the exchange, so upstream work runs once and the
+    # windows, the per-chunk aggregation and the join back need no shuffle
+    # of the full rows.
+    pre = df
     for out, src in sums.items():
-        rows = rows.withColumn(f"_v_{out}", src)
+        pre = pre.withColumn(f"_v_{out}", src)
     for out, src in lasts.items():
-        rows = rows.withColumn(f"_v_{out}", src)
-    position = F.struct(*[F.col(c) for c in order])
-    rows = rows.withColumn("_pos", position)
-    in_chunk = [F.row_number().over(w_in).alias("_rn_first")]
-    if leads:
-        in_chunk.append(F.row_number().over(
-            Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])).alias("_rn_last"))
-    for out, src in lags.items():
-        in_chunk.append(F.lag(src).over(w_in).alias(f"_in_{out}"))
-    for out, src in leads.items():
-        in_chunk.append(F.lead(src).over(w_in).alias(f"_in_{out}"))
-    for out in sums:
-        in_chunk.append(F.sum(f"_v_{out}").over(w_upto).alias(f"_in_{out}"))
-    for out in lasts:
-        in_chunk.append(F.last(f"_v_{out}", ignorenulls=True).over(w_upto).alias(f"_in_{out}"))
-    rows = rows.select("*", *in_chunk)
+        pre = pre.withColumn(f"_v_{out}", src)
+    pre = pre.withColumn("_pos", F.struct(*[F.col(c) for c in order])).repartition(*part)
 
-    # One summary row per (key, chunk).
+    # One summary row per (key, chunk), from the rows before any window.
     aggs = []
     if lags:
         aggs.append(F.max_by(F.struct(*[F.col(s).alias(o) for o, s in lags.items()]), "_pos").alias("_last_row"))
@@ -92,8 +86,11 @@ def ordered_scan(
     for out in lasts:
         value = F.col(f"_v_{out}")
         aggs.append(F.max_by(value, F.when(value.isNotNull(), F.col("_pos"))).alias(f"_lastnn_{out}"))
-    summary = rows.groupBy(*part).agg(*aggs)
+    if not aggs:
+        aggs.append(F.count(F.lit(1)).alias("_n"))
+    summary = pre.groupBy(*part).agg(*aggs)
 
+    # Carries across chunk borders: a scan per key over its few summaries.
     w_sum = Window.partitionBy(*keys).orderBy(chunk)
     w_before = w_sum.rowsBetween(Window.unboundedPreceding, -1)
     carried = [F.col(c) for c in part]
@@ -107,9 +104,20 @@ def ordered_scan(
         carried.append(F.last(f"_lastnn_{out}", ignorenulls=True).over(w_before).alias(f"_carry_{out}"))
     summary = summary.select(*carried)
 
-    # Keys may be NULL; join null-safely so such rows keep their carries.
-    cond = [rows[c].eqNullSafe(summary[c]) for c in part]
-    joined = rows.join(summary, cond, "left").drop(*[summary[c] for c in part])
+    in_chunk = [F.row_number().over(w_in).alias("_rn_first")]
+    if leads:
+        in_chunk.append(F.row_number().over(
+            Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])).alias("_rn_last"))
+    for out, src in lags.items():
+        in_chunk.append(F.lag(src).over(w_in).alias(f"_in_{out}"))
+    for out, src in leads.items():
+        in_chunk.append(F.lead(src).over(w_in).alias(f"_in_{out}"))
+    for out in sums:
+        in_chunk.append(F.sum(f"_v_{out}").over(w_upto).alias(f"_in_{out}"))
+    for out in lasts:
+        in_chunk.append(F.last(f"_v_{out}", ignorenulls=True).over(w_upto).alias(f"_in_{out}"))
+    rows = pre.select("*", *in_chunk)
+    joined = rows.join(summary, part, "left")
 
     outs = []
     for out in lags:
@@ -122,7 +130,6 @@ def ordered_scan(
         outs.append((F.coalesce(F.col(f"_carry_{out}"), F.lit(0)) + F.col(f"_in_{out}")).alias(out))
     for out in lasts:
         outs.append(F.coalesce(F.col(f"_in_{out}"), F.col(f"_carry_{out}")).alias(out))
-    helper = [c for c in joined.columns if c.startswith("_") and c != chunk]
-    kept = [c for c in joined.columns if c not in helper and c not in lags and c not in leads
-            and c not in sums and c not in lasts]
+    produced = set(lags) | set(leads) | set(sums) | set(lasts)
+    kept = [c for c in joined.columns if not (c.startswith("_") and c != chunk) and c not in produced]
     return joined.select(*kept, *outs)
