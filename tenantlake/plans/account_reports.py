@@ -97,3 +97,63 @@ def request_account_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily discovered-data requests per account, with whether it is live."""
     accounts = AC.live(AC.replay(_changes(spark, base_dir)))
     return R.request_account_activity(read_table(spark, base_dir, "proxy_requests"), accounts)
+
+
+# Reference SQL (DuckDB) for the account reports that need no replay, used by the tests.
+
+_CUT = "CASE WHEN length({c}) > {n} AND regexp_full_match(substr({c}, {n1}), ' +') THEN substr({c}, 1, {n}) ELSE {c} END"
+
+
+def _len_ok(column: str, low: int, high: int) -> str:
+    cut = _CUT.format(c=column, n=high, n1=high + 1)
+    return f"coalesce(length({cut}) BETWEEN {low} AND {high}, false)"
+
+
+ACCOUNT_VIOLATIONS_SQL = f"""
+SELECT change_seq, op, v AS violations, len(v)::INT AS n_violations FROM (
+  SELECT change_seq, op, list_sort(list_filter([
+    CASE WHEN (op = 'insert' OR list_contains(set_columns, 'city')) AND NOT {_len_ok('city', 1, 256)} THEN 'city' END,
+    CASE WHEN (op = 'insert' OR list_contains(set_columns, 'country')) AND NOT {_len_ok('country', 2, 2)} THEN 'country' END,
+    CASE WHEN (op = 'insert' OR list_contains(set_columns, 'details')) AND details IS NOT NULL
+              AND NOT json_valid(details) THEN 'details' END,
+    CASE WHEN (op = 'insert' OR list_contains(set_columns, 'name')) AND NOT {_len_ok('name', 1, 256)} THEN 'name' END,
+    CASE WHEN ((op = 'insert' AND coalesce(schema_name, '') <> '') OR (op = 'update' AND list_contains(set_columns, 'schema_name')))
+              AND NOT coalesce(length({_CUT.format(c='schema_name', n=64, n1=65)}) <= 64
+                               AND regexp_full_match({_CUT.format(c='schema_name', n=64, n1=65)}, '(?i)account_[0-9]+'), false)
+         THEN 'schema_name' END,
+    CASE WHEN (op = 'insert' OR list_contains(set_columns, 'state')) AND NOT {_len_ok('state', 1, 256)} THEN 'state' END
+  ], lambda x: x IS NOT NULL)) AS v
+  FROM account_changes WHERE op IN ('insert', 'update'))
+"""
+
+_DETAILS = """
+d AS (SELECT change_seq, CASE WHEN json_valid(details) AND json_type(details::JSON) = 'OBJECT' THEN details::JSON END AS j,
+             details FROM account_changes WHERE details IS NOT NULL)"""
+
+ACCOUNT_DETAILS_FIELDS_SQL = "WITH " + _DETAILS + """,
+f AS (SELECT change_seq, j IS NOT NULL AS parsed,
+             CASE WHEN json_type(j, '$.tier') = 'VARCHAR' THEN j->>'$.tier' END AS tier,
+             CASE WHEN json_type(j, '$.seats') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.seats' AS INT) END AS seats,
+             CASE WHEN json_type(j, '$.contacts') = 'ARRAY' AND json_type(j, '$.contacts[0].email') = 'VARCHAR'
+                  THEN j->>'$.contacts[0].email' END AS contact_email
+      FROM d)
+SELECT change_seq, parsed, tier, seats, contact_email,
+       list_sort(list_filter([CASE WHEN seats IS NULL THEN 'seats' END, CASE WHEN tier IS NULL THEN 'tier' END],
+                             lambda x: x IS NOT NULL)) AS missing
+FROM f
+"""
+
+BILLING_CONTACTS_SQL = "WITH " + _DETAILS + """
+SELECT change_seq, (i - 1)::INT AS position,
+       CASE WHEN json_type(c, '$.email') = 'VARCHAR' THEN c->>'$.email' END AS email
+FROM (SELECT change_seq, unnest(json_extract(j, '$.contacts[*]')) AS c,
+             generate_subscripts(json_extract(j, '$.contacts[*]'), 1) AS i
+      FROM d WHERE json_type(j, '$.contacts') = 'ARRAY')
+WHERE json_type(c) = 'OBJECT' AND json_type(c, '$.role') = 'VARCHAR' AND c->>'$.role' = 'billing'
+"""
+
+TENANT_ACTIVITY_ROLLUP_SQL = """
+SELECT country, op, day, (3 - grouping(country) - grouping(op) - grouping(day))::INT AS level, count(*) AS n_changes
+FROM (SELECT country, op, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM account_changes)
+GROUP BY ROLLUP (country, op, day)
+"""

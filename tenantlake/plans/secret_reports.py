@@ -94,3 +94,66 @@ def audit_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     first_day = F.to_date(F.lit(AS_OF)) - F.expr("INTERVAL 7 DAYS")
     return A.retention_filter(stored.filter(F.col("day") >= first_day), AS_OF, 7).select(
         "audit_id", "ts", "holder", "operation", "path")
+
+
+# Reference SQL (DuckDB) for the access reports, used by the tests.
+
+_POLICY = """
+policy AS (SELECT * FROM (VALUES ('ops/data/*', ['read']), ('ops/metadata/*', ['read']),
+  ('user/data/*', ['create', 'update', 'read', 'delete', 'patch', 'list']),
+  ('user/metadata/*', ['create', 'update', 'read', 'delete', 'patch', 'list']),
+  ('user/destroy/*', ['create', 'update', 'read', 'delete', 'patch', 'list']),
+  ('edge/data/*', ['create', 'update', 'read', 'delete', 'patch', 'list']),
+  ('edge/metadata/*', ['create', 'update', 'read', 'delete', 'patch', 'list']),
+  ('edge/destroy/*', ['create', 'update', 'read', 'delete', 'patch', 'list'])) t(pattern, caps)),
+acc AS (SELECT * FROM audit_log WHERE operation <> 'login' AND path IS NOT NULL),
+best AS (SELECT a.audit_id, arg_max(p.pattern, length(p.pattern)) AS rule, arg_max(p.caps, length(p.pattern)) AS caps
+         FROM acc a JOIN policy p ON starts_with(a.path, rtrim(p.pattern, '*')) GROUP BY a.audit_id),
+decided AS (SELECT a.*, b.rule, coalesce(list_contains(b.caps, a.operation), false) AS allowed
+            FROM acc a LEFT JOIN best b USING (audit_id))"""
+
+POLICY_DECISIONS_SQL = "WITH " + _POLICY + """
+SELECT audit_id, holder, operation, path, rule, allowed FROM decided
+"""
+
+SECRET_ACCESS_SUMMARY_SQL = "WITH " + _POLICY + """
+SELECT holder, split_part(path, '/', 1) AS mount, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) FILTER (WHERE allowed) AS n_allowed, count(*) FILTER (WHERE NOT allowed) AS n_denied
+FROM decided GROUP BY 1, 2, 3
+"""
+
+_LEASES = """
+ev AS (SELECT *, CASE WHEN operation = 'login' THEN 0 ELSE 1 END AS is_use FROM audit_log),
+g AS (SELECT *, last_value(CASE WHEN is_use = 0 THEN audit_id END IGNORE NULLS)
+                 OVER (PARTITION BY holder ORDER BY ts, is_use, audit_id ROWS UNBOUNDED PRECEDING) AS grant_id
+      FROM ev),
+u AS (SELECT g.audit_id, g.holder, g.ts, g.grant_id, gr.ts AS grant_ts,
+             least(coalesce(gr.ttl_s, 86400), 259200) AS ttl
+      FROM g LEFT JOIN audit_log gr ON gr.audit_id = g.grant_id WHERE g.is_use = 1),
+checked AS (SELECT *, CASE WHEN grant_id IS NULL THEN 'none'
+                           WHEN epoch_us(ts) < epoch_us(grant_ts) + ttl::BIGINT * 1000000 THEN 'valid'
+                           ELSE 'expired' END AS status FROM u)"""
+
+LEASE_CHECKS_SQL = "WITH " + _LEASES + """
+SELECT audit_id, holder, grant_id, status FROM checked
+"""
+
+LEASE_STATUS_DAILY_SQL = "WITH " + _LEASES + """
+SELECT holder, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) FILTER (WHERE status = 'valid') AS n_valid,
+       count(*) FILTER (WHERE status = 'expired') AS n_expired, count(*) FILTER (WHERE status = 'none') AS n_none
+FROM checked GROUP BY 1, 2
+"""
+
+AUDIT_RETENTION_SQL = """
+SELECT audit_id, ts, holder, operation, path FROM audit_log
+WHERE ts >= TIMESTAMPTZ '2025-03-03 00:00:00+00' - INTERVAL 7 DAY
+"""
+
+SECRET_LIST_CHILDREN_SQL = """
+SELECT mount, child, count(*) AS n_paths FROM (
+  SELECT DISTINCT mount, path,
+         CASE WHEN strpos(substr(path, 9), '/') > 0 THEN substr(substr(path, 9), 1, strpos(substr(path, 9), '/'))
+              ELSE substr(path, 9) END AS child
+  FROM secret_ops WHERE op = 'put' AND starts_with(path, 'tenants/'))
+WHERE child <> '' GROUP BY 1, 2
+"""
