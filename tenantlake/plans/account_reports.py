@@ -157,3 +157,12 @@ SELECT country, op, day, (3 - grouping(country) - grouping(op) - grouping(day)):
 FROM (SELECT country, op, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM account_changes)
 GROUP BY ROLLUP (country, op, day)
 """
+
+
+def config_table_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loads the account change table in parallel and casts it to its
+    declared schema, flagging values that do not fit."""
+    from ..sources.config_tables import load_config_table
+    from ..sources.tables import SCHEMAS, table_path
+    configure(spark)
+    return load_config_table(spark, {"parquet": table_path(base_dir, "account_changes")}, SCHEMAS["account_changes"])

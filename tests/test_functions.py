@@ -76,3 +76,14 @@ def test_schema_name_rule(spark, value, ok):
 def test_country_length_rule_and_space_cut(spark, value, ok, cut):
     row = _one_col(spark, [value]).select(V.length_ok(F.col("v"), 2, 2), V.cut_to_limit(F.col("v"), 2)).first()
     assert (row[0], row[1]) == (ok, cut)
+
+
+def test_config_cast_flags_values_that_do_not_fit(spark):
+    from pyspark.sql import types as T
+
+    from tenantlake.sources.config_tables import cast_to_schema
+    df = spark.createDataFrame([("1", "x"), ("abc", None)], "id string, name string")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("extra", T.IntegerType())])
+    rows = cast_to_schema(df, schema).collect()
+    assert [tuple(r) for r in rows] == [(1, "x", None, []), (None, None, None, ["id"])]
