@@ -5,19 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.stores import write_partitioned
+
 
 def compact_days(store: DataFrame, before: str, out: str, rows_per_file: int = 2_000_000) -> None:
     """Rewrite every stored day before ``before`` into ``out``, partitioned by
-    day, about ``rows_per_file`` rows per file.
+    day, about ``rows_per_file`` rows per file. The source store is only read.
 
-    Each day is split into as many files as its size needs, and the rows are
-    spread over them by a hash, so a large day is written by many tasks in
-    parallel instead of one. The source store is only read.
+    A large day is split over many files written by many tasks; a small day
+    makes one file.
     """
     old = store.filter(F.col("log_date") < F.to_date(F.lit(before)))
-    per_day = old.groupBy("log_date").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_files"))
-    slot = F.pmod(F.xxhash64("record_id", "received_at", "record"), F.col("_files"))
-    spread = old.join(F.broadcast(per_day), "log_date").withColumn("_slot", slot)
-    (spread.repartition("log_date", "_slot").drop("_files", "_slot")
-     .write.partitionBy("log_date").parquet(out))
+    write_partitioned(old, out, ["log_date"], rows_per_file)

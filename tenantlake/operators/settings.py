@@ -138,8 +138,10 @@ def peering_groups(params: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Connected groups of stacks linked by peer references in either direction.
 
     Labels start as the node's own name and repeatedly take the least label
-    among neighbours until none changes. Each round's labels are checkpointed
-    to the shared folder, so the plan does not grow with the rounds.
+    among neighbours, then the label's own label, until none changes; the
+    number of rounds grows with the logarithm of a group's diameter. Each
+    round's labels are checkpointed to the shared folder, so the plan does not
+    grow with the rounds.
     """
     refs = peer_references(params)
     edges = refs.select(F.col("stack_name").alias("src"), F.col("peer").alias("dst")).unionByName(
@@ -151,9 +153,15 @@ def peering_groups(params: DataFrame, max_rounds: int = 64) -> DataFrame:
         offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label")
         best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        # A label is a node of the same group, so its own label may be taken
+        # too; this pointer jump halves the distance to the group's least
+        # name each round.
+        hop = best.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        best = best.join(hop, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")).checkpoint()
         changed = best.join(labels.withColumnRenamed("label", "old"), "node").filter(
             F.col("label") != F.col("old")).limit(1).count()
-        labels = best.checkpoint()
+        labels = best
         if changed == 0:
             break
     else:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import accounts as AC
 from ..operators import requests as R
 from ..session import configure, run_dir, shared_root
+from ..sources.stores import write_partitioned
 from ..sources.tables import read_table
 
 AS_OF = "2025-03-03 00:00:00"
@@ -35,7 +36,7 @@ def account_insert_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     output; the job returns both, flagged."""
     batch = AC.insert_batch(_changes(spark, base_dir))
     root = run_dir(spark, "account_insert_batch")
-    batch.write.partitionBy("accepted").parquet(root)
+    write_partitioned(batch, root, ["accepted"])
     stored = spark.read.parquet(root).withColumn("accepted", F.col("accepted").cast("boolean"))
     return stored.select("change_seq", "account_id", "name", "country", "state", "city", "schema_id",
                          "schema_name", "created_at", "updated_at", "deleted", "deleted_at", "details",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import access as A
 from ..operators import secrets as S
 from ..session import configure, run_dir
+from ..sources.stores import write_partitioned
 from ..sources.tables import read_table
 
 AS_OF = "2025-03-03 00:00:00"
@@ -89,7 +90,7 @@ def audit_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     audit = _table(spark, base_dir, "audit_log").select("audit_id", "ts", "holder", "operation", "path")
     kept = A.retention_filter(audit, AS_OF, 7)
     out = os.path.join(run_dir(spark, "audit_retention"), "audit")
-    kept.withColumn("day", F.to_date("ts")).write.partitionBy("day").parquet(out)
+    write_partitioned(kept.withColumn("day", F.to_date("ts")), out, ["day"])
     stored = spark.read.parquet(out)
     first_day = F.to_date(F.lit(AS_OF)) - F.expr("INTERVAL 7 DAYS")
     return A.retention_filter(stored.filter(F.col("day") >= first_day), AS_OF, 7).select(

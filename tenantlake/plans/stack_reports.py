@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import admins as AD
 from ..operators import settings as ST
 from ..session import configure, run_dir, shared_root
+from ..sources.stores import write_partitioned
 from ..sources.tables import read_table
 
 
@@ -64,7 +65,7 @@ def admin_login_check(spark: SparkSession, base_dir: str) -> DataFrame:
     emails = AD.listed_emails(_table(spark, base_dir, "stack_params"))
     checked = AD.check_logins(_table(spark, base_dir, "admin_logins"), emails)
     out = run_dir(spark, "admin_login_check")
-    checked.select("login_id", "email_clean", "listed").write.partitionBy("listed").parquet(out)
+    write_partitioned(checked.select("login_id", "email_clean", "listed"), out, ["listed"])
     stored = spark.read.schema("login_id long, email_clean string, listed boolean").parquet(out)
     return stored.select("login_id", "email_clean", "listed")
 

@@ -135,3 +135,13 @@ def test_settings_audit_exact_values(spark):
     masked = {r.param_id: r.value_out for r in ST.masked_settings(params.withColumn(
         "name", F.when(F.col("param_id") == 6, "password").otherwise(F.col("name")))).collect()}
     assert masked[6] == "****"
+
+
+def test_peering_groups_follow_references_both_ways(spark, scratch):
+    # A chain a-b-c-d-e plus a separate pair x-y and a lone stack z.
+    links = [("b", "a"), ("c", "b"), ("d", "c"), ("e", "d"), ("x", "y")]
+    rows = [(i, s, "network", "peer_stack", p, T0) for i, (s, p) in enumerate(links)]
+    rows.append((99, "z", "cache", "nodes", "3", T0))
+    params = spark.createDataFrame(rows, "param_id long, stack_name string, stack_kind string, name string, value string, updated_at timestamp")
+    got = {r.stack_name: (r.component, r.size) for r in ST.peering_groups(params).collect()}
+    assert got == {**{n: ("a", 5) for n in "abcde"}, "x": ("x", 2), "y": ("x", 2), "z": ("z", 1)}
