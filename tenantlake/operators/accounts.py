@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ..functions import json as J
 from ..functions import validation as V
 from ..functions.timecols import ts_literal, utc_day
+from .documents import extract_fields, select_entries
 
 SCHEMA_PREFIX = "account_"
 ID_NAMESPACE = "account_changes"
@@ -321,30 +322,20 @@ def live_name_unique(changes: DataFrame, cutoff: str, prefix: str = SCHEMA_PREFI
 def details_fields(changes: DataFrame) -> DataFrame:
     """Typed fields of each change's JSON details; flags missing required ones."""
     rows = changes.filter(F.col("details").isNotNull()).select("change_seq", "details")
-    rows = rows.withColumn("doc", J.parse(F.col("details")))
-    parsed = J.is_object(F.col("details"), F.col("doc"))
-    doc = F.when(parsed, F.col("doc"))
-    tier = J.string_at(doc, "$.tier")
-    seats = J.integer_at(doc, "$.seats", "int")
-    email = J.string_at(doc, "$.contacts[0].email")
-    email = F.when(F.coalesce(F.schema_of_variant(J.field(doc, "$.contacts")).startswith("ARRAY"),
-                              F.lit(False)), email)
-    missing = V.violations({"tier": tier.isNotNull(), "seats": seats.isNotNull()})
-    return rows.select("change_seq", parsed.alias("parsed"), tier.alias("tier"), seats.alias("seats"),
-                       email.alias("contact_email"), missing.alias("missing"))
+    fields = {"tier": ("$.tier", "string"), "seats": ("$.seats", "int"),
+              "contact_email": ("$.contacts[0].email", "string")}
+    out = extract_fields(rows, "details", fields, required=["tier", "seats"], keep=["change_seq", "details"])
+    # The first contact counts only when contacts is an array.
+    contacts_is_array = F.coalesce(
+        F.schema_of_variant(J.field(J.parse(F.col("details")), "$.contacts")).startswith("ARRAY"), F.lit(False))
+    return out.select("change_seq", "parsed", "tier", "seats",
+                      F.when(contacts_is_array, F.col("contact_email")).alias("contact_email"), "missing")
 
 
 def billing_contacts(changes: DataFrame, role: str = "billing") -> DataFrame:
     """One row per contact with the given role in each change's details."""
     rows = changes.filter(F.col("details").isNotNull()).select("change_seq", "details")
-    rows = rows.withColumn("doc", J.parse(F.col("details"))).filter(
-        J.is_object(F.col("details"), F.col("doc")))
-    contacts = rows.select("change_seq", F.posexplode(
-        F.try_variant_get("doc", "$.contacts", "array<variant>")).alias("position", "contact"))
-    return contacts.filter(
-        F.coalesce(J.string_at(F.col("contact"), "$.role") == role, F.lit(False))
-    ).select("change_seq", F.col("position").cast("int").alias("position"),
-             J.string_at(F.col("contact"), "$.email").alias("email"))
+    return select_entries(rows, "details", "$.contacts", "role", role, "email", keep=["change_seq"])
 
 
 def activity_rollup(changes: DataFrame) -> DataFrame:
