@@ -264,7 +264,9 @@ def update_batch(changes: DataFrame, prefix: str = SCHEMA_PREFIX) -> DataFrame:
     value rule keeps its old values and is flagged ``rejected``.
     """
     batch = insert_batch(changes, prefix)
-    table = batch.filter(F.col("accepted") & F.col("account_id").isNotNull()).drop("accepted", "violations")
+    # Inserts that came without an id are left out of this table.
+    with_ids = changes.filter((F.col("op") == "insert") & F.col("account_id").isNotNull()).select("change_seq")
+    table = batch.filter("accepted").join(with_ids, "change_seq", "left_semi").drop("accepted", "violations")
     ups = changes.filter((F.col("op") == "update") & F.col("account_id").isNotNull())
     seq = F.col("change_seq")
     settable = ["name", "country", "state", "city", "details", "deleted"]

@@ -183,3 +183,16 @@ def test_rollup_levels_add_up(spark, sf001):
     totals = {r.level: r.n for r in roll.groupBy("level").agg(F.sum("n_changes").alias("n")).collect()}
     n = read_table(spark, sf001, "account_changes").count()
     assert totals == {0: n, 1: n, 2: n, 3: n}
+
+
+def test_update_batch_merges_per_column_and_rejects_bad_rows(spark):
+    rows = [_ins("a"), _ins("b"), _ins(None, name="NoId"),
+            dict(op="update", account_id="a", city="X", set_columns=["city"]),
+            dict(op="update", account_id="a", city="Y", name="A2", set_columns=["name"]),
+            dict(op="update", account_id="b", country="USA", set_columns=["country"]),
+            dict(op="update", account_id="zz", city="Q", set_columns=["city"])]
+    got = {r.account_id: r for r in AC.update_batch(_changes(spark, rows)).collect()}
+    assert set(got) == {"a", "b"}
+    assert (got["a"].name, got["a"].city, got["a"].rejected) == ("A2", "X", False)
+    assert got["a"].updated_at == T0 + dt.timedelta(hours=4)
+    assert (got["b"].country, got["b"].rejected, got["b"].updated_at) == ("US", True, T0 + dt.timedelta(hours=1))
