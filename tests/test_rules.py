@@ -145,3 +145,29 @@ def test_peering_groups_follow_references_both_ways(spark, scratch):
     params = spark.createDataFrame(rows, "param_id long, stack_name string, stack_kind string, name string, value string, updated_at timestamp")
     got = {r.stack_name: (r.component, r.size) for r in ST.peering_groups(params).collect()}
     assert got == {**{n: ("a", 5) for n in "abcde"}, "x": ("x", 2), "y": ("x", 2), "z": ("z", 1)}
+
+
+def test_registry_payloads_in_both_framings(spark):
+    import json
+
+    from tenantlake.operators import messages as M
+    registry = spark.createDataFrame([(7, "events", 2, json.dumps({
+        "properties": {"tenant": {"type": "string"}, "n": {"type": "long"}, "at": {"type": "timestamp"}},
+        "required": ["tenant"], "type": "object"}))], "schema_id int, subject string, version int, definition string")
+
+    def wire(schema_id, record):
+        return bytes([0]) + schema_id.to_bytes(4, "big") + json.dumps(record).encode()
+
+    # Made-up broker messages in both framings, plus damaged ones.
+    values = [wire(7, {"tenant": "t1", "n": 5, "at": "2025-02-01T00:00:00Z", "extra": 1}),
+              json.dumps({"schema_id": 7, "payload": {"tenant": "t2", "n": "five"}}).encode(),
+              wire(9, {"tenant": "t3"}), bytes([0, 0]), wire(7, {"n": 1}), b'{"schema_id": 7, "payload": ', None]
+    rows = [("topic", 0, i, b"t", v, T0, 0) for i, v in enumerate(values)]
+    msgs = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary, "
+                                       "timestamp timestamp, timestamp_type int")
+    got = {r.offset: r for r in M.decode_registry_payloads(msgs, registry).collect()}
+    assert [got[i].status for i in range(7)] == ["ok", "type_mismatch", "unknown_schema", "bad_frame",
+                                                 "missing_required", "bad_json", "no_value"]
+    assert got[0].framing == "wire" and got[0].version == 2
+    assert got[0].fields == {"tenant": "t1", "n": "5", "at": "2025-02-01T00:00:00Z"}
+    assert got[1].type_errors == ["n"]
