@@ -232,16 +232,34 @@ def replay(changes: DataFrame, prefix: str = SCHEMA_PREFIX, base: DataFrame | No
     return table.select(*cols)
 
 
-def change_report(changes: DataFrame, table: DataFrame) -> DataFrame:
-    """Counts a replay reports: inserts that created nothing and updates or
-    deletes that came before their account's insert (or had none)."""
-    created = table.select("account_id", "created_at").withColumnRenamed("created_at", "_created")
-    ins = changes.filter(F.col("op") == "insert")
-    early = changes.filter(F.col("op").isin("update", "delete")).join(
-        created, "account_id", "left").filter(F.col("_created").isNull() | (F.col("ts") < F.col("_created")))
-    return changes.sparkSession.createDataFrame([], "kind string, n long").unionByName(
-        ins.agg(F.lit("inserts").alias("kind"), F.count(F.lit(1)).alias("n"))).unionByName(
-        early.agg(F.lit("changes_before_insert").alias("kind"), F.count(F.lit(1)).alias("n")))
+def replay_report(changes: DataFrame, prefix: str = SCHEMA_PREFIX) -> DataFrame:
+    """What a replay did not apply, counted by kind:
+
+    * ``repeat_insert`` -- a valid insert for an id that already had a row;
+    * ``rejected_insert`` -- an insert that broke a value rule or whose
+      schema name was held;
+    * ``change_before_insert`` -- an update or delete of an id before its
+      creating insert;
+    * ``change_without_account`` -- an update or delete of an id never created;
+    * ``rejected_update`` -- an update after creation whose result broke a rule.
+    """
+    decided = decide_inserts(changes, first_insert_seq(changes), prefix)
+    created = decided.filter("accepted").select("account_id", F.col("change_seq").alias("_created_seq"))
+    ins = decided.join(created, "account_id", "left")
+    ins_kind = (
+        F.when(F.col("accepted"), F.lit(None))
+        .when((F.size("violations") == 0) & (F.col("_created_seq") < F.col("change_seq")), F.lit("repeat_insert"))
+        .otherwise(F.lit("rejected_insert"))
+    )
+    changed = changes.filter(F.col("op").isin("update", "delete")).join(created, "account_id", "left")
+    changed = cut_values(changed.drop("schema_name").withColumn("schema_name", F.lit(None).cast("string")))
+    change_kind = (
+        F.when(F.col("_created_seq").isNull(), F.lit("change_without_account"))
+        .when(F.col("change_seq") < F.col("_created_seq"), F.lit("change_before_insert"))
+        .when((F.col("op") == "update") & ~update_is_valid(), F.lit("rejected_update"))
+    )
+    kinds = ins.select(ins_kind.alias("kind")).unionByName(changed.select(change_kind.alias("kind")))
+    return kinds.filter(F.col("kind").isNotNull()).groupBy("kind").agg(F.count(F.lit(1)).alias("n_changes"))
 
 
 def live(table: DataFrame) -> DataFrame:

@@ -50,9 +50,18 @@ def account_update_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def account_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current accounts table from the whole change log, written as a new
-    table version."""
-    table = AC.replay(_changes(spark, base_dir))
-    return _store(spark, table, "account_replay", "accounts").select(*AC.TABLE_COLUMNS)
+    table version, with a report of the changes the replay did not apply
+    (repeated inserts, changes before an insert, ...) written beside it."""
+    changes = _changes(spark, base_dir)
+    root = run_dir(spark, "account_replay")
+    AC.replay(changes).write.parquet(os.path.join(root, "accounts"))
+    AC.replay_report(changes).write.parquet(os.path.join(root, "report"))
+    return spark.read.parquet(os.path.join(root, "accounts")).select(*AC.TABLE_COLUMNS)
+
+
+def account_replay_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of the changes a replay of the log does not apply, by kind."""
+    return AC.replay_report(_changes(spark, base_dir))
 
 
 def account_violations(spark: SparkSession, base_dir: str) -> DataFrame:

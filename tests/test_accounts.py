@@ -196,3 +196,12 @@ def test_update_batch_merges_per_column_and_rejects_bad_rows(spark):
     assert (got["a"].name, got["a"].city, got["a"].rejected) == ("A2", "X", False)
     assert got["a"].updated_at == T0 + dt.timedelta(hours=4)
     assert (got["b"].country, got["b"].rejected, got["b"].updated_at) == ("US", True, T0 + dt.timedelta(hours=1))
+
+
+def test_replay_report_kinds(spark):
+    rows = [dict(op="update", account_id="a", city="Early", set_columns=["city"]), _ins("a"), _ins("a"),
+            _ins("b", country="USA"), dict(op="update", account_id="a", name="", set_columns=["name"]),
+            dict(op="delete", account_id="nobody")]
+    got = {r.kind: r.n_changes for r in AC.replay_report(_changes(spark, rows)).collect()}
+    assert got == {"change_before_insert": 1, "repeat_insert": 1, "rejected_insert": 1, "rejected_update": 1,
+                   "change_without_account": 1}
