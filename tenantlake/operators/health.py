@@ -54,13 +54,12 @@ def health_states(probes: DataFrame, rules: DataFrame, chunk_seconds: int = 3600
         F.when(F.col("passed") & (run_length >= F.col("up")), F.lit("healthy"))
         .when(~F.col("passed") & (run_length >= F.col("down")), F.lit("unhealthy"))
     )
-    rows = ordered_scan(rows, keys, order, lasts={"set_state": event})
-    state = F.coalesce(F.col("set_state"), F.lit("initial"))
-    rows = rows.withColumn("state", state)
-    rows = ordered_scan(rows, keys, order, lags={"prev_state": "state"})
+    rows = ordered_scan(rows, keys, order, lasts={"set_state": event}, lasts_before={"prev_set_state": event})
+    rows = rows.withColumn("state", F.coalesce(F.col("set_state"), F.lit("initial"))).withColumn(
+        "prev_state", F.coalesce(F.col("prev_set_state"), F.lit("initial")))
     return rows.select(
         "probe_id", "target", "profile", "ts", "passed", "state",
-        F.coalesce(F.col("prev_state"), F.lit("initial")).alias("prev_state"),
+        "prev_state",
         "next_ts",
     )
 

@@ -12,7 +12,8 @@ joined back to carry values across chunk borders.
 * ``lags``  -- value of a column in the previous row of the key;
 * ``leads`` -- value of a column in the next row of the key;
 * ``sums``  -- running sum of an expression up to and including the row;
-* ``lasts`` -- last non-null value of an expression up to and including the row.
+* ``lasts`` -- last non-null value of an expression up to and including the row;
+* ``lasts_before`` -- last non-null value of an expression before the row.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ def ordered_scan(
     leads: Mapping[str, str] | None = None,
     sums: Mapping[str, Column] | None = None,
     lasts: Mapping[str, Column] | None = None,
+    lasts_before: Mapping[str, Column] | None = None,
     chunk: str = CHUNK,
 ) -> DataFrame:
     """Per-key scans in ``order`` (ascending columns, the first being the
@@ -59,10 +61,12 @@ def ordered_scan(
     """
     lags, leads = dict(lags or {}), dict(leads or {})
     sums, lasts = dict(sums or {}), dict(lasts or {})
+    before = dict(lasts_before or {})
     keys, order = list(keys), list(order)
     part = keys + [chunk]
     w_in = Window.partitionBy(*part).orderBy(*order)
     w_upto = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_prior = w_in.rowsBetween(Window.unboundedPreceding, -1)
 
     # One shuffle by (key, chunk). The summary and the windows below both
     # read it; Spark reuses the exchange, so upstream work runs once and the
@@ -71,7 +75,7 @@ def ordered_scan(
     pre = df
     for out, src in sums.items():
         pre = pre.withColumn(f"_v_{out}", src)
-    for out, src in lasts.items():
+    for out, src in {**lasts, **before}.items():
         pre = pre.withColumn(f"_v_{out}", src)
     pre = pre.withColumn("_pos", F.struct(*[F.col(c) for c in order])).repartition(*part)
 
@@ -83,7 +87,7 @@ def ordered_scan(
         aggs.append(F.min_by(F.struct(*[F.col(s).alias(o) for o, s in leads.items()]), "_pos").alias("_first_row"))
     for out in sums:
         aggs.append(F.sum(f"_v_{out}").alias(f"_tot_{out}"))
-    for out in lasts:
+    for out in {**lasts, **before}:
         value = F.col(f"_v_{out}")
         aggs.append(F.max_by(value, F.when(value.isNotNull(), F.col("_pos"))).alias(f"_lastnn_{out}"))
     if not aggs:
@@ -100,7 +104,7 @@ def ordered_scan(
         carried.append(F.lead("_first_row").over(w_sum).alias("_next_row"))
     for out in sums:
         carried.append(F.sum(f"_tot_{out}").over(w_before).alias(f"_carry_{out}"))
-    for out in lasts:
+    for out in {**lasts, **before}:
         carried.append(F.last(f"_lastnn_{out}", ignorenulls=True).over(w_before).alias(f"_carry_{out}"))
     summary = summary.select(*carried)
 
@@ -116,6 +120,8 @@ def ordered_scan(
         in_chunk.append(F.sum(f"_v_{out}").over(w_upto).alias(f"_in_{out}"))
     for out in lasts:
         in_chunk.append(F.last(f"_v_{out}", ignorenulls=True).over(w_upto).alias(f"_in_{out}"))
+    for out in before:
+        in_chunk.append(F.last(f"_v_{out}", ignorenulls=True).over(w_prior).alias(f"_in_{out}"))
     rows = pre.select("*", *in_chunk)
     joined = rows.join(summary, part, "left")
 
@@ -128,8 +134,8 @@ def ordered_scan(
                     .otherwise(F.col(f"_in_{out}")).alias(out))
     for out in sums:
         outs.append((F.coalesce(F.col(f"_carry_{out}"), F.lit(0)) + F.col(f"_in_{out}")).alias(out))
-    for out in lasts:
+    for out in {**lasts, **before}:
         outs.append(F.coalesce(F.col(f"_in_{out}"), F.col(f"_carry_{out}")).alias(out))
-    produced = set(lags) | set(leads) | set(sums) | set(lasts)
+    produced = set(lags) | set(leads) | set(sums) | set(lasts) | set(before)
     kept = [c for c in joined.columns if not (c.startswith("_") and c != chunk) and c not in produced]
     return joined.select(*kept, *outs)

@@ -27,7 +27,8 @@ def _plain(df):
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     return df.select("id", F.lag("v").over(w).alias("lag_v"), F.lead("ts").over(w).alias("next_ts"),
                      F.sum(F.coalesce("v", F.lit(0))).over(upto).alias("sum_v"),
-                     F.last("v", ignorenulls=True).over(upto).alias("last_v"))
+                     F.last("v", ignorenulls=True).over(upto).alias("last_v"),
+                     F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("prior_v"))
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
@@ -36,7 +37,8 @@ def test_scan_equals_plain_windows(spark, rows, width, parts):
     df = _frame(spark, rows).repartition(parts)
     got = ordered_scan(with_chunk(df, "ts", width), ["k"], ["ts", "id"],
                        lags={"lag_v": "v"}, leads={"next_ts": "ts"},
-                       sums={"sum_v": F.coalesce("v", F.lit(0))}, lasts={"last_v": F.col("v")})
-    mine = sorted(tuple(r) for r in got.select("id", "lag_v", "next_ts", "sum_v", "last_v").collect())
+                       sums={"sum_v": F.coalesce("v", F.lit(0))}, lasts={"last_v": F.col("v")},
+                       lasts_before={"prior_v": F.col("v")})
+    mine = sorted(tuple(r) for r in got.select("id", "lag_v", "next_ts", "sum_v", "last_v", "prior_v").collect())
     want = sorted(tuple(r) for r in _plain(df).collect())
     assert mine == want
