@@ -171,3 +171,16 @@ def test_registry_payloads_in_both_framings(spark):
     assert got[0].framing == "wire" and got[0].version == 2
     assert got[0].fields == {"tenant": "t1", "n": "5", "at": "2025-02-01T00:00:00Z"}
     assert got[1].type_errors == ["n"]
+
+
+def test_resolve_stack_refs_statuses(spark):
+    # Made-up stacks: n1 -> a -> b -> c -> d (stops after three moves), n2 -> gone (missing),
+    # n3 has two peers (ambiguous), n4 has none, n5 -> n4 (ok after one move).
+    refs = [("n1", "a"), ("a", "b"), ("b", "c"), ("c", "d"), ("d", "n1"), ("n2", "gone"), ("n3", "a"),
+            ("n3", "b"), ("n3", "a"), ("n5", "n4"), ("n5", "")]
+    rows = [(i, s, "network" if s.startswith("n") else "cache", "peer_stack", p, T0) for i, (s, p) in enumerate(refs)]
+    rows.append((90, "n4", "network", "nodes", "3", T0))
+    params = spark.createDataFrame(rows, "param_id long, stack_name string, stack_kind string, name string, value string, updated_at timestamp")
+    got = {r.stack_name: (r.depth, r.last_stack, r.status, r.failed_step) for r in ST.resolve_stack_refs(params).collect()}
+    assert got == {"n1": (3, "c", "ok", None), "n2": (0, "n2", "missing", 1), "n3": (0, "n3", "ambiguous", 1),
+                   "n4": (0, "n4", "ok", None), "n5": (1, "n4", "ok", None)}
