@@ -10,14 +10,23 @@ Per ``(mount, path)``, operations apply in ``op_id`` order:
 * destroy -- marks the listed existing versions destroyed, erasing their data;
 * undelete -- clears ``deleted`` on the listed existing versions.
 
-Whether a patch is accepted depends on every earlier operation of its path,
-so the numbering is a fold within a path. Operations are shuffled by path and
-sorted by ``op_id`` inside each partition; one streaming pass over the sorted
-partition (Arrow batches into pandas) keeps only the current path's version
-count, the current version's flags and its fields. It emits one row per new
-version and one row per flag change (delete, undelete, destroy) already
-resolved to a version number. The final flags of every version are then an
-ordinary Spark aggregation over those events.
+Whether a patch is accepted depends on earlier operations of its path, but
+only since the last put: a put starts a fresh current version. Each path's
+log is therefore cut into segments at its puts, and segments are folded in
+parallel (operations before a path's first put change nothing). A segment's
+outcome depends on one number from outside, the version its put creates,
+which is one more than the versions made before it: a prefix sum of earlier
+segments' accepted patch counts. Segments are folded with provisional start
+numbers, the starts are recomputed from the counts, and the fold repeats
+until no count changes; every round settles at least the earliest segment
+whose count changed, and in practice one extra round suffices. Each round is
+checkpointed to the shared folder.
+
+Within a segment, operations sorted by ``op_id`` stream through pandas
+(Arrow batches) keeping O(1) state. The fold emits one row per new version,
+one row per flag change (delete, undelete, destroy) resolved to a version
+number, and one count row per segment; the final flags of every version are
+an ordinary Spark aggregation over the flag changes.
 """
 
 from __future__ import annotations
@@ -30,43 +39,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timecols import ts_literal
+from .sequences import ordered_scan
 
 FOLD_SCHEMA = (
-    "kind string, mount string, path string, version int, op_id long, ts timestamp, made_json string"
+    "kind string, mount string, path string, seg long, version long, op_id long, ts timestamp, made_json string"
 )
+OP_CHUNK = 1 << 16
+SEG_CHUNK = 1 << 12
+PROVISIONAL_START = 1 << 40
 
 
 def _fields(text) -> dict:
     return json.loads(text) if isinstance(text, str) else {}
 
 
-def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _fold_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     key = None
-    count, deleted, destroyed, fields = 0, False, False, {}
-    ts_dtype = None
+    start = count = 0
+    deleted = destroyed = False
+    fields: dict = {}
+    accepted = 0
     for pdf in batches:
         ts_dtype = pdf["ts"].dtype
-        out = {c: [] for c in ("kind", "mount", "path", "version", "op_id", "ts", "made_json")}
+        out = {c: [] for c in ("kind", "mount", "path", "seg", "version", "op_id", "ts", "made_json")}
 
         def emit(kind, version, op_id, ts, made=None):
             out["kind"].append(kind)
             out["mount"].append(key[0])
             out["path"].append(key[1])
+            out["seg"].append(key[2])
             out["version"].append(version)
             out["op_id"].append(op_id)
             out["ts"].append(ts)
             out["made_json"].append(made)
 
-        cols = [pdf[c].tolist() for c in ("mount", "path", "op_id", "ts", "op", "data_json", "versions")]
-        for mount, path, op_id, ts, op, data_json, targets in zip(*cols):
-            if key != (mount, path):
-                key = (mount, path)
-                count, deleted, destroyed, fields = 0, False, False, {}
+        def close():
+            if key is not None:
+                emit("count", accepted, None, None)
+
+        names = ("mount", "path", "seg", "start", "op_id", "ts", "op", "data_json", "versions")
+        for mount, path, seg, first, op_id, ts, op, data_json, targets in zip(*[pdf[c].tolist() for c in names]):
+            if key != (mount, path, seg):
+                close()
+                key = (mount, path, seg)
+                start, count, accepted = int(first), 0, 0
+                deleted = destroyed = False
+                fields = {}
             if op == "put":
-                count, deleted, destroyed, fields = count + 1, False, False, _fields(data_json)
+                count, fields = start, _fields(data_json)
                 emit("put", count, op_id, ts, json.dumps(fields, sort_keys=True))
             elif op == "patch":
-                if count == 0 or deleted or destroyed:
+                if deleted or destroyed:
                     continue
                 merged = dict(fields)
                 for name, value in _fields(data_json).items():
@@ -74,15 +97,13 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         merged.pop(name, None)
                     else:
                         merged[name] = value
-                count, fields = count + 1, merged
+                count, fields, accepted = count + 1, merged, accepted + 1
                 emit("patch", count, op_id, ts, json.dumps(fields, sort_keys=True))
             elif op == "delete":
-                if count:
-                    deleted = True
-                    emit("delete", count, op_id, ts)
+                deleted = True
+                emit("delete", count, op_id, ts)
             elif op in ("destroy", "undelete"):
-                listed = [] if targets is None else list(targets)
-                for number in listed:
+                for number in [] if targets is None else list(targets):
                     if number is None or pd.isna(number) or not 1 <= int(number) <= count:
                         continue
                     number = int(number)
@@ -93,34 +114,79 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         else:
                             deleted = False
         frame = pd.DataFrame(out)
-        frame["version"] = frame["version"].astype("int32")
-        frame["op_id"] = frame["op_id"].astype("int64")
+        frame["seg"] = frame["seg"].astype("int64")
+        frame["version"] = frame["version"].astype("int64")
+        frame["op_id"] = pd.array(out["op_id"], dtype="Int64")
         frame["ts"] = pd.Series(out["ts"], dtype=ts_dtype)
         yield frame
+    if key is not None:
+        yield pd.DataFrame({"kind": ["count"], "mount": [key[0]], "path": [key[1]], "seg": [key[2]],
+                            "version": [accepted], "op_id": pd.array([None], dtype="Int64"),
+                            "ts": pd.Series([None], dtype="datetime64[us]"), "made_json": [None]})
 
 
-def version_history(ops: DataFrame) -> DataFrame:
-    """Every version of every path, with final ``deleted`` and ``destroyed``
-    flags, ``data`` (NULL once destroyed) and ``made_data`` (the fields the
-    version was written with)."""
+def _segments(ops: DataFrame) -> DataFrame:
+    """Operations after each path's first put, with their segment number
+    (the count of puts so far)."""
     slim = ops.select(
         "mount", "path", "op_id", "ts", "op",
-        F.when(F.col("data").isNotNull(), F.to_json("data")).alias("data_json"),
-        "versions",
+        F.when(F.col("data").isNotNull(), F.to_json("data")).alias("data_json"), "versions",
+        F.floor(F.col("op_id") / OP_CHUNK).alias("_chunk"),
     )
-    folded = (
-        slim.repartition("mount", "path")
-        .sortWithinPartitions("mount", "path", "op_id")
-        .mapInPandas(_fold_partition, FOLD_SCHEMA)
+    seg = ordered_scan(slim, ["mount", "path"], ["op_id"], sums={"seg": (F.col("op") == "put").cast("long")})
+    return seg.filter(F.col("seg") > 0)
+
+
+def _fold(segs: DataFrame, starts: DataFrame | None) -> DataFrame:
+    if starts is None:
+        rows = segs.withColumn("start", F.lit(PROVISIONAL_START))
+    else:
+        rows = segs.join(starts, ["mount", "path", "seg"], "left").withColumn(
+            "start", F.coalesce(F.col("start"), F.lit(PROVISIONAL_START)))
+    return (
+        rows.repartition("mount", "path", "seg")
+        .sortWithinPartitions("mount", "path", "seg", "op_id")
+        .mapInPandas(_fold_segments, FOLD_SCHEMA)
     )
+
+
+def _starts(counts: DataFrame) -> DataFrame:
+    """Start version of every segment: its number plus earlier accepted patches."""
+    summary = counts.select("mount", "path", "seg", F.col("version").cast("long").alias("n"),
+                            F.floor(F.col("seg") / SEG_CHUNK).alias("_chunk"))
+    scanned = ordered_scan(summary, ["mount", "path"], ["seg"], sums={"through": F.col("n")})
+    return scanned.select("mount", "path", "seg", (F.col("seg") + F.col("through") - F.col("n")).alias("start"))
+
+
+def fold_versions(ops: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """The fold's rows (versions, flag changes, counts) with settled starts."""
+    segs = _segments(ops).checkpoint()
+    folded = _fold(segs, None).checkpoint()
+    counts = folded.filter(F.col("kind") == "count").select("mount", "path", "seg", "version")
+    for _ in range(max_rounds):
+        folded = _fold(segs, _starts(counts)).checkpoint()
+        new_counts = folded.filter(F.col("kind") == "count").select("mount", "path", "seg", "version")
+        changed = new_counts.join(counts.withColumnRenamed("version", "_old"), ["mount", "path", "seg"]).filter(
+            F.col("version") != F.col("_old")).limit(1).count()
+        if changed == 0:
+            return folded
+        counts = new_counts
+    raise RuntimeError(f"secret versions did not settle in {max_rounds} rounds")
+
+
+def version_history(ops: DataFrame) -> DataFrame:
+    """Every version of every path, with final ``deleted`` and ``destroyed``
+    flags, ``data`` (NULL once destroyed) and ``made_data`` (the fields the
+    version was written with)."""
+    folded = fold_versions(ops)
     made = F.from_json("made_json", "map<string,string>")
     versions = folded.filter(F.col("kind").isin("put", "patch")).select(
-        "mount", "path", "version", F.col("ts").alias("created_ts"),
+        "mount", "path", F.col("version").cast("int").alias("version"), F.col("ts").alias("created_ts"),
         F.col("op_id").alias("created_op_id"), F.col("kind").alias("created_by"), made.alias("made_data"))
     flag_change = F.col("kind").isin("delete", "undelete")
     flags = (
         folded.filter(F.col("kind").isin("delete", "undelete", "destroy"))
-        .groupBy("mount", "path", "version")
+        .groupBy("mount", "path", F.col("version").cast("int").alias("version"))
         .agg(F.max_by(F.col("kind") == "delete", F.when(flag_change, F.col("op_id"))).alias("deleted"),
              F.max(F.col("kind") == "destroy").alias("destroyed"))
     )
