@@ -262,6 +262,21 @@ def replay_report(changes: DataFrame, prefix: str = SCHEMA_PREFIX) -> DataFrame:
     return kinds.filter(F.col("kind").isNotNull()).groupBy("kind").agg(F.count(F.lit(1)).alias("n_changes"))
 
 
+def soft_delete(table: DataFrame, keys: DataFrame, now: str, key: str = "account_id") -> DataFrame:
+    """Mark the rows whose ``key`` is in ``keys`` deleted at ``now``. Being an
+    update, it moves ``updated_at`` too. ``keys`` is reduced to distinct
+    values first, so the join never repeats a row."""
+    hit = keys.select(key).distinct().withColumn("_hit", F.lit(True))
+    at = ts_literal(now)
+    marked = table.join(hit, key, "left")
+    on = F.coalesce(F.col("_hit"), F.lit(False))
+    return marked.select(*[
+        (F.when(on, F.lit(True)).otherwise(F.col(c)) if c == "deleted"
+         else F.when(on, at).otherwise(F.col(c)) if c in ("deleted_at", "updated_at")
+         else F.col(c)).alias(c)
+        for c in table.columns])
+
+
 def live(table: DataFrame) -> DataFrame:
     """Rows not soft-deleted (a NULL ``deleted`` counts as live)."""
     return table.filter(~F.col("deleted").eqNullSafe(True))

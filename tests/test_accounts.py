@@ -205,3 +205,11 @@ def test_replay_report_kinds(spark):
     got = {r.kind: r.n_changes for r in AC.replay_report(_changes(spark, rows)).collect()}
     assert got == {"change_before_insert": 1, "repeat_insert": 1, "rejected_insert": 1, "rejected_update": 1,
                    "change_without_account": 1}
+
+
+def test_soft_delete_marks_and_moves_updated_at(spark):
+    table = AC.replay(_changes(spark, [_ins("a"), _ins("b")]))
+    keys = spark.createDataFrame([("b",), ("b",), ("zz",)], "account_id string")
+    got = {r.account_id: r for r in AC.soft_delete(table, keys, "2025-03-01 00:00:00").collect()}
+    assert len(got) == 2 and got["a"].deleted is False
+    assert got["b"].deleted and got["b"].deleted_at == got["b"].updated_at == dt.datetime(2025, 3, 1)
