@@ -12,7 +12,7 @@ from ..functions import json as J
 from ..functions.patterns import matches_collector
 from ..functions.timecols import event_time, utc_day
 from ..operators.logs import index_name
-from .runtime import read_batches, run_to_end, start, write_batch
+from .runtime import run_to_end, start, write_batch
 
 STORE_COLUMNS = ["record_id", "received_at", "event_ts", "tag", "container", "record", "corrupt",
                  "log_name", "log_type", "log_date", "index_name"]
@@ -87,24 +87,31 @@ DEDUP_SCHEMA = "record_id long, received_at timestamp, ts timestamp, tag string,
 
 def dedup_stream(stream: DataFrame, out: str, checkpoint: str, once: bool = True):
     """Store each forwarder record id once: the first copy to arrive (among
-    copies arriving together: earliest ``received_at``, then smallest ``ts``,
-    tag and record).
-
-    Each micro-batch keeps its best copy per id, drops ids already stored by
-    earlier batches, and writes the rest to its own batch folder.
+    copies arriving together: earliest ``received_at``, then smallest ``ts``
+    with NULL last, then tag, then record bytes).
+
+    A streaming aggregation keyed by record id keeps, in Spark's state store,
+    each id's best copy and the first and last micro-batch that saw it (the
+    micro-batch time, which ``current_timestamp`` fixes per batch). Each
+    micro-batch writes, to a folder named by its id, only the ids it saw for
+    the first time; lookups cost O(1) per record however large the store
+    grows, and a replayed batch overwrites its own folder.
     """
+    order = F.struct(F.col("received_at"), F.col("ts").isNull(), F.col("ts"), F.col("tag"),
+                     F.col("record").cast("binary"))
+    best = (
+        stream.select("record_id", "received_at", "ts", "tag", "container", "record",
+                      F.current_timestamp().alias("_seen"))
+        .groupBy("record_id")
+        .agg(F.min_by(F.struct("received_at", "ts", "tag", "container", "record"), order).alias("_r"),
+             F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
+    )
+
     def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        order = F.struct(F.col("received_at"), F.col("ts").isNull(), F.col("ts"), F.col("tag"),
-                         F.col("record").cast("binary"))
-        best = df.groupBy("record_id").agg(
-            F.min_by(F.struct("received_at", "ts", "tag", "container", "record"), order).alias("_r")
-        ).select("record_id", "_r.*")
-        seen = read_batches(spark, out, DEDUP_SCHEMA, before=batch_id).select("record_id")
-        write_batch(best.join(seen, "record_id", "left_anti"), out, batch_id)
-
-    query = start(stream.select("record_id", "received_at", "ts", "tag", "container", "record")
-                  .writeStream.foreachBatch(write), checkpoint, once)
+        fresh = df.filter(F.col("_first") == F.col("_last")).select("record_id", "_r.*")
+        write_batch(fresh, out, batch_id)
+
+    query = start(best.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
     if once:
         run_to_end(query)
     return query
