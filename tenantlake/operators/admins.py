@@ -49,13 +49,27 @@ def check_logins(logins: DataFrame, emails: DataFrame) -> DataFrame:
 
 
 def admins_by_domain(emails: DataFrame) -> DataFrame:
-    """Per email domain, its distinct emails sorted and joined by spaces."""
-    distinct = emails.select("email").distinct()
+    """Per email domain, its distinct emails sorted (code point order) and
+    joined by spaces.
+
+    The sort is spread out: emails are range-partitioned by (domain, email),
+    each partition sorts and joins its own run of a domain, and a domain's
+    list is then the concatenation of its runs in partition order, so a
+    domain holding most emails is sorted by many tasks, not one.
+    """
     at = F.instr("email", "@")
     domain = F.when(at > 0, F.substring_index("email", "@", -1)).otherwise(F.lit(""))
-    return distinct.groupBy(domain.alias("domain")).agg(
-        F.array_join(F.array_sort(F.collect_list("email")), " ").alias("members"),
-        F.count(F.lit(1)).alias("n_members"),
+    distinct = emails.select(domain.alias("domain"), "email").distinct()
+    n = max(1, distinct.sparkSession.sparkContext.defaultParallelism)
+    ranged = distinct.repartitionByRange(n, "domain", "email").select(
+        "domain", "email", F.spark_partition_id().alias("_part"))
+    runs = ranged.groupBy("domain", "_part").agg(
+        F.array_join(F.array_sort(F.collect_list("email")), " ").alias("_run"),
+        F.count(F.lit(1)).alias("_n"))
+    return runs.groupBy("domain").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_part", "_run"))), lambda r: r["_run"]),
+                     " ").alias("members"),
+        F.sum("_n").alias("n_members"),
     )
 
 

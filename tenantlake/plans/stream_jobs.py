@@ -7,7 +7,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.compaction import compact_days
 from ..session import configure, run_dir

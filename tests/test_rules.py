@@ -184,3 +184,16 @@ def test_resolve_stack_refs_statuses(spark):
     got = {r.stack_name: (r.depth, r.last_stack, r.status, r.failed_step) for r in ST.resolve_stack_refs(params).collect()}
     assert got == {"n1": (3, "c", "ok", None), "n2": (0, "n2", "missing", 1), "n3": (0, "n3", "ambiguous", 1),
                    "n4": (0, "n4", "ok", None), "n5": (1, "n4", "ok", None)}
+
+
+def test_admins_by_domain_orders_across_partitions(spark):
+    from tenantlake.operators.admins import admins_by_domain
+    # Made-up addresses: many in one domain so its run spans several partitions.
+    emails = [f"user{i:04d}@big.example" for i in range(500)] + ["Zed@small.example", "amy@small.example",
+                                                                   "no-at-sign", "b@small.example"]
+    df = spark.createDataFrame([(e,) for e in emails * 2], "email string")
+    got = {r.domain: (r.members, r.n_members) for r in admins_by_domain(df).collect()}
+    big = sorted(e for e in emails if e.endswith("@big.example"))
+    assert got["big.example"] == (" ".join(big), 500)
+    assert got["small.example"] == ("Zed@small.example amy@small.example b@small.example", 3)
+    assert got[""] == ("no-at-sign", 1)
