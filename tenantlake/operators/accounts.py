@@ -141,23 +141,27 @@ def decide_inserts(changes: DataFrame, origin: int | None, prefix: str = SCHEMA_
 
 
 def insert_batch(changes: DataFrame, prefix: str = SCHEMA_PREFIX) -> DataFrame:
-    """All insert rows into an empty table: accepted rows and rejects, each
-    with the sorted rules it breaks (value rules, then repeated keys)."""
+    """All insert rows into an empty table: accepted rows and rejects. A
+    reject lists the value rules it breaks, sorted; a row passing them but
+    rejected for a key names the first key, in declared order, that an
+    earlier accepted row holds."""
     decided = decide_inserts(changes, first_insert_seq(changes), prefix)
     winners = decided.filter("accepted").select("change_seq", "account_id", "schema_name")
     by_id = winners.select("account_id", F.col("change_seq").alias("_id_seq"))
     by_name = winners.select("schema_name", F.col("change_seq").alias("_name_seq"))
     out = decided.join(by_id, "account_id", "left").join(by_name, "schema_name", "left")
-    dup_id = F.col("_id_seq") < F.col("change_seq")
-    dup_name = F.col("_name_seq") < F.col("change_seq")
-    extra = F.array_compact(F.array(F.when(dup_id, F.lit("duplicate_id")),
-                                    F.when(dup_name, F.lit("duplicate_schema_name"))))
-    accepted = F.col("accepted")
+    # Keys are checked in declared order, only for rows passing the value
+    # rules: a repeated id first, then a repeated schema name.
+    dup_id = F.coalesce(F.col("_id_seq") < F.col("change_seq"), F.lit(False))
+    dup_name = F.coalesce(F.col("_name_seq") < F.col("change_seq"), F.lit(False))
+    key_rule = F.when(dup_id, F.lit("duplicate_id")).when(dup_name, F.lit("duplicate_schema_name"))
+    passes_values = F.size("violations") == 0
+    found = F.when(passes_values & ~F.col("accepted") & key_rule.isNotNull(), F.array(key_rule)).otherwise(
+        F.col("violations"))
     return out.select(
         "change_seq", "account_id", "name", "country", "state", "city", "schema_id", "schema_name",
         "created_at", "updated_at", "deleted", "deleted_at", "details", "accepted",
-        F.array_sort(F.concat(F.col("violations"), F.when(accepted, F.array().cast("array<string>"))
-                              .otherwise(extra))).alias("violations"),
+        F.array_sort(found).alias("violations"),
     )
 
 

@@ -27,14 +27,17 @@ def _changes(spark, rows):
 
 
 def _ins(aid, name="Acme", country="US", schema_name=None, **kw):
-    return dict(op="insert", account_id=aid, name=name, country=country, state="S", city="C",
-                schema_name=schema_name, **kw)
+    row = dict(op="insert", account_id=aid, name=name, country=country, state="S", city="C",
+               schema_name=schema_name)
+    row.update(kw)
+    return row
 
 
 def test_insert_defaults_and_rules(spark):
     rows = [_ins("a1"), _ins("a2", country="U"), _ins("a3", country="US "), _ins("a4", schema_name="ACCOUNT_9"),
             _ins("a5", schema_name="account_9\n"), _ins("a6", deleted=True, deleted_at=T0),
-            _ins("a1", schema_name="account_77"), _ins("a7", schema_name="account_1"), _ins(None, name="")]
+            _ins("a1", schema_name="account_77"), _ins("a7", schema_name="account_1"), _ins(None, name=""),
+            _ins("a1", schema_name="account_1"), _ins("a8", city="", schema_name="account_1")]
     got = {r.change_seq: r for r in AC.insert_batch(_changes(spark, rows)).collect()}
     assert got[1].schema_name == "account_1" and got[1].accepted and got[1].violations == []
     assert got[2].violations == ["country"]
@@ -45,6 +48,10 @@ def test_insert_defaults_and_rules(spark):
     assert got[7].violations == ["duplicate_id"]
     assert got[8].violations == ["duplicate_schema_name"]
     assert got[9].violations == ["name"] and re.fullmatch(r"[0-9a-f-]{36}", got[9].account_id)
+    # Both keys repeated: the id is checked first. A row breaking a value
+    # rule is not checked for keys.
+    assert got[10].violations == ["duplicate_id"]
+    assert got[11].violations == ["city"]
 
 
 def test_key_conflicts_resolve_in_sequence_order(spark):
