@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import accounts as AC
 from ..operators import requests as R
@@ -37,7 +36,7 @@ def account_insert_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     batch = AC.insert_batch(_changes(spark, base_dir))
     root = run_dir(spark, "account_insert_batch")
     write_partitioned(batch, root, ["accepted"])
-    stored = spark.read.parquet(root).withColumn("accepted", F.col("accepted").cast("boolean"))
+    stored = spark.read.schema(batch.schema).parquet(root)
     return stored.select("change_seq", "account_id", "name", "country", "state", "city", "schema_id",
                          "schema_name", "created_at", "updated_at", "deleted", "deleted_at", "details",
                          "accepted", "violations")

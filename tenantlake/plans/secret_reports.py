@@ -90,8 +90,9 @@ def audit_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     audit = _table(spark, base_dir, "audit_log").select("audit_id", "ts", "holder", "operation", "path")
     kept = A.retention_filter(audit, AS_OF, 7)
     out = os.path.join(run_dir(spark, "audit_retention"), "audit")
-    write_partitioned(kept.withColumn("day", F.to_date("ts")), out, ["day"])
-    stored = spark.read.parquet(out)
+    by_day = kept.withColumn("day", F.to_date("ts"))
+    write_partitioned(by_day, out, ["day"])
+    stored = spark.read.schema(by_day.schema).parquet(out)
     first_day = F.to_date(F.lit(AS_OF)) - F.expr("INTERVAL 7 DAYS")
     return A.retention_filter(stored.filter(F.col("day") >= first_day), AS_OF, 7).select(
         "audit_id", "ts", "holder", "operation", "path")

@@ -49,7 +49,7 @@ def log_day_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     compact_days(SL.read_store(spark, store), COMPACTION_CUTOFF, out)
     cols = ["record_id", "received_at", "event_ts", "tag", "container", "record", "corrupt", "log_date",
             "index_name"]
-    return spark.read.parquet(out).select(*cols)
+    return SL.read_store(spark, out).select(*cols)
 
 
 def stream_log_volume(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -51,9 +51,15 @@ def ingest_daily(stream: DataFrame, store: str, echo: str, checkpoint: str, pref
     return store_q, echo_q
 
 
+STORE_SCHEMA = (
+    "record_id long, received_at timestamp, event_ts timestamp, tag string, container string, record string, "
+    "corrupt boolean, log_name string, log_type string, index_name string, log_date date"
+)
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The daily store as written by ``ingest_daily``."""
-    return spark.read.parquet(store).select(*STORE_COLUMNS)
+    """The daily store as written by ``ingest_daily`` (or a compacted copy)."""
+    return spark.read.schema(STORE_SCHEMA).parquet(store).select(*STORE_COLUMNS)
 
 
 VOLUME_SCHEMA = "window_start timestamp, window_end timestamp, tag string, n_records bigint"
