@@ -265,3 +265,16 @@ def stale_secrets(versions: DataFrame, as_of: str, limit_days: int = 14) -> Data
         "mount", "path", "version", "created_ts",
         F.floor((F.unix_micros(ts_literal(as_of)) - F.unix_micros("created_ts")) / F.lit(86_400_000_000)).cast("int").alias("age_days"),
     )
+
+
+def orphaned_tenant_secrets(versions: DataFrame, live_accounts: DataFrame, prefix: str = "tenants/") -> DataFrame:
+    """Readable current secrets kept for a tenant (``<prefix><schema name>/...``)
+    whose tenant is not a live account. The live names are deduplicated
+    before the join, so it cannot repeat a secret."""
+    rest = F.substring(F.col("path"), len(prefix) + 1, 1 << 30)
+    tenant = F.when(F.col("path").startswith(prefix) & (F.instr(rest, "/") > 1),
+                    F.substring_index(rest, "/", 1))
+    current = readable(current_versions(versions)).select(
+        "mount", "path", tenant.alias("tenant"), "version", "created_ts").filter(F.col("tenant").isNotNull())
+    names = live_accounts.select(F.col("schema_name").alias("tenant")).distinct()
+    return current.join(names, "tenant", "left_anti").select("mount", "path", "tenant", "version", "created_ts")

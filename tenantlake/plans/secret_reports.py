@@ -159,3 +159,14 @@ SELECT mount, child, count(*) AS n_paths FROM (
   FROM secret_ops WHERE op = 'put' AND starts_with(path, 'tenants/'))
 WHERE child <> '' GROUP BY 1, 2
 """
+
+
+def orphaned_tenant_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current tenant secrets whose tenant is not a live account: candidates
+    for clean-up after a tenant is deleted."""
+    from ..operators import accounts as AC
+    from ..session import shared_root
+    versions = _versions(spark, base_dir)
+    shared_root(spark)
+    live = AC.live(AC.replay(read_table(spark, base_dir, "account_changes")))
+    return S.orphaned_tenant_secrets(versions, live)

@@ -197,3 +197,16 @@ def test_admins_by_domain_orders_across_partitions(spark):
     assert got["big.example"] == (" ".join(big), 500)
     assert got["small.example"] == ("Zed@small.example amy@small.example b@small.example", 3)
     assert got[""] == ("no-at-sign", 1)
+
+
+def test_orphaned_tenant_secrets(spark):
+    ops = spark.createDataFrame(
+        [(1, T0, "user", "tenants/account_1/db", "put", {"p": "x"}, None),
+         (2, T0, "user", "tenants/account_2/db", "put", {"p": "y"}, None),
+         (3, T0, "user", "tenants/account_3/db", "put", {"p": "z"}, None),
+         (4, T0, "user", "tenants/account_3/db", "delete", None, None),
+         (5, T0, "ops", "service/db", "put", {"p": "w"}, None)],
+        "op_id long, ts timestamp, mount string, path string, op string, data map<string,string>, versions array<int>")
+    live = spark.createDataFrame([("account_1",)], "schema_name string")
+    got = [(r.path, r.tenant) for r in S.orphaned_tenant_secrets(S.version_history(ops), live).collect()]
+    assert got == [("tenants/account_2/db", "account_2")]
