@@ -42,6 +42,7 @@ def test_health_downtime_counts_time_to_next_probe(spark):
 
 
 def _ops(spark, ops):
+    # Secret field values in these cases are made up for the tests.
     rows = [(i + 1, T0 + dt.timedelta(minutes=i), "ops", "svc/db", op, data, versions)
             for i, (op, data, versions) in enumerate(ops)]
     return spark.createDataFrame(rows, "op_id long, ts timestamp, mount string, path string, op string, "
@@ -132,6 +133,7 @@ def test_settings_audit_exact_values(spark):
     got = {r.param_id: (r.value_used, r.violations) for r in ST.settings_audit(params).collect()}
     assert got == {1: (" 5", ["pattern"]), 2: ("5", []), 3: ("4", ["not_allowed"]), 4: ("ab", ["too_short"]),
                    5: ("5\n", ["pattern"])}
+    # Row 6 becomes a made-up password setting.
     masked = {r.param_id: r.value_out for r in ST.masked_settings(params.withColumn(
         "name", F.when(F.col("param_id") == 6, "password").otherwise(F.col("name")))).collect()}
     assert masked[6] == "****"
@@ -200,6 +202,7 @@ def test_admins_by_domain_orders_across_partitions(spark):
 
 
 def test_orphaned_tenant_secrets(spark):
+    # Made-up secret values.
     ops = spark.createDataFrame(
         [(1, T0, "user", "tenants/account_1/db", "put", {"p": "x"}, None),
          (2, T0, "user", "tenants/account_2/db", "put", {"p": "y"}, None),
