@@ -60,7 +60,7 @@ def admins_by_domain(emails: DataFrame) -> DataFrame:
     at = F.instr("email", "@")
     domain = F.when(at > 0, F.substring_index("email", "@", -1)).otherwise(F.lit(""))
     distinct = emails.select(domain.alias("domain"), "email").distinct()
-    n = max(1, distinct.sparkSession.sparkContext.defaultParallelism)
+    n = max(1, int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
     ranged = distinct.repartitionByRange(n, "domain", "email").select(
         "domain", "email", F.spark_partition_id().alias("_part"))
     runs = ranged.groupBy("domain", "_part").agg(

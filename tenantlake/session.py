@@ -32,13 +32,23 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
-    env = spark.sparkContext.environment
-    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
-    if _PACKAGE_PARENT not in paths:
-        env["PYTHONPATH"] = os.pathsep.join([_PACKAGE_PARENT, *paths])
+    context = _context(spark)
+    if context is not None:
+        env = context.environment
+        paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+        if _PACKAGE_PARENT not in paths:
+            env["PYTHONPATH"] = os.pathsep.join([_PACKAGE_PARENT, *paths])
     return spark
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def build_session(master: str = "local[*]", app: str = "tenantlake", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
     builder = (
@@ -61,14 +71,15 @@ def shared_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``. Only when the session has none (a
     local run or a test) is a fresh folder made and set on the session.
     """
+    context = _context(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and context is not None:
+        root = context.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = tempfile.mkdtemp(prefix="tenantlake-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 

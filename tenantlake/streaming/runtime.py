@@ -12,20 +12,27 @@ from ..sources.tables import SCHEMAS, table_path
 
 
 def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return None, None
+    hpath = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(context._jsc.hadoopConfiguration()), hpath
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder, on any file system Spark can reach."""
     fs, hpath = _fs_path(spark, path)
+    if fs is None:
+        return os.path.isdir(path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def has_batches(spark: SparkSession, root: str) -> bool:
     """True when ``root`` holds at least one ``batch_id=`` folder."""
     fs, hpath = _fs_path(spark, root)
+    if fs is None:
+        return os.path.isdir(root) and any(n.startswith("batch_id=") for n in os.listdir(root))
     if not fs.exists(hpath):
         return False
     return any(st.getPath().getName().startswith("batch_id=") for st in fs.listStatus(hpath))
