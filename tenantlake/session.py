@@ -9,14 +9,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC calendar days, JSON objects with repeated
-# keys parsed (last value wins) instead of being treated as broken, and
-# adaptive execution for skewed joins and partition coalescing.
+# keys parsed (last value wins) instead of being treated as broken, adaptive
+# execution for skewed joins and partition coalescing, and streaming state
+# kept in RocksDB (on local disk, checkpointed) rather than in the JVM heap.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
