@@ -79,6 +79,12 @@ def shared_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.conf.get("spark.master", None)
+        if master is None and context is not None:
+            master = context.master
+        if master and not master.startswith("local"):
+            # A folder on this machine is not visible to executors elsewhere.
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tenantlake-")
         spark.conf.set("spark.checkpoint.dir", root)
     if context is not None and context.getCheckpointDir() is None:
