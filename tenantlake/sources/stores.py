@@ -2,23 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_FILE = 2_000_000
 
+_COALESCE = "spark.sql.adaptive.coalescePartitions.enabled"
+
+
+@contextmanager
+def _without_coalescing(spark: SparkSession) -> Iterator[None]:
+    """Adaptive partition coalescing switched off for the enclosed actions."""
+    before = spark.conf.get(_COALESCE, None)
+    spark.conf.set(_COALESCE, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_COALESCE)
+        else:
+            spark.conf.set(_COALESCE, before)
+
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], rows_per_file: int = ROWS_PER_FILE,
                       mode: str = "errorifexists") -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_by``, in one pass.
 
-    The rows are rebalanced by the partition columns first: adaptive
-    execution splits the shuffle partition of a value holding a large share
-    of the rows over several tasks and merges small values' partitions, so a
-    hot value is written in parallel and a small value makes one file rather
-    than one per task. Files hold at most ``rows_per_file`` rows.
+    The rows are rebalanced by the partition columns first, so each value's
+    rows meet in one shuffle partition and a small value makes one file
+    rather than one per task; adaptive execution splits the partition of a
+    value holding a large share of the rows over several tasks, so a hot
+    value is written in parallel. Coalescing is off for the write: hash
+    partitions hold disjoint values, so merging them would not save a single
+    file, only serialise the per-file work of many small values into a few
+    tasks. Files hold at most ``rows_per_file`` rows.
     """
-    (df.hint("rebalance", *partition_by)
-     .write.mode(mode).option("maxRecordsPerFile", rows_per_file)
-     .partitionBy(*partition_by).parquet(path))
+    with _without_coalescing(df.sparkSession):
+        (df.hint("rebalance", *partition_by)
+         .write.mode(mode).option("maxRecordsPerFile", rows_per_file)
+         .partitionBy(*partition_by).parquet(path))
