@@ -25,6 +25,7 @@ from ..functions import json as J
 from ..functions import validation as V
 from ..functions.timecols import ts_literal, utc_day
 from .documents import extract_fields, select_entries
+from .lineage import cut
 
 SCHEMA_PREFIX = "account_"
 ID_NAMESPACE = "account_changes"
@@ -99,7 +100,7 @@ def accept_unique(rows: DataFrame, keys=("account_id", "schema_name"), seq: str
     earliest undecided row; each round's remainder is checkpointed.
     """
     keys = list(keys)
-    undecided = rows.select(seq, *keys).checkpoint()
+    undecided = cut(rows.select(seq, *keys))
     accepted_parts = []
     while undecided.limit(1).count() > 0:
         firsts = undecided
@@ -109,12 +110,12 @@ def accept_unique(rows: DataFrame, keys=("account_id", "schema_name"), seq: str
         for k in keys:
             c = F.col(seq) == F.col(f"_min_{k}")
             cond = c if cond is None else cond & c
-        newly = firsts.filter(cond).select(seq, *keys).checkpoint()
+        newly = cut(firsts.filter(cond).select(seq, *keys))
         accepted_parts.append(newly)
         rest = undecided.join(newly.select(seq), seq, "left_anti")
         for k in keys:
             rest = rest.join(newly.select(k), k, "left_anti")
-        undecided = rest.checkpoint()
+        undecided = cut(rest)
     if accepted_parts:
         accepted = accepted_parts[0]
         for part in accepted_parts[1:]:

@@ -39,6 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timecols import ts_literal
+from .lineage import cut
 from .sequences import ordered_scan
 
 FOLD_SCHEMA = (
@@ -160,11 +161,11 @@ def _starts(counts: DataFrame) -> DataFrame:
 
 def fold_versions(ops: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """The fold's rows (versions, flag changes, counts) with settled starts."""
-    segs = _segments(ops).checkpoint()
-    folded = _fold(segs, None).checkpoint()
+    segs = cut(_segments(ops))
+    folded = cut(_fold(segs, None))
     counts = folded.filter(F.col("kind") == "count").select("mount", "path", "seg", "version")
     for _ in range(max_rounds):
-        folded = _fold(segs, _starts(counts)).checkpoint()
+        folded = cut(_fold(segs, _starts(counts)))
         new_counts = folded.filter(F.col("kind") == "count").select("mount", "path", "seg", "version")
         changed = new_counts.join(counts.withColumnRenamed("version", "_old"), ["mount", "path", "seg"]).filter(
             F.col("version") != F.col("_old")).limit(1).count()

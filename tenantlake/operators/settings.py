@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .lineage import cut
+
 # Parameter rules by setting name: default, allowed values, whole-value
 # pattern, minimum and maximum length. None means no such rule.
 SETTING_RULES = {
@@ -148,7 +150,7 @@ def peering_groups(params: DataFrame, max_rounds: int = 64) -> DataFrame:
         refs.select(F.col("peer").alias("src"), F.col("stack_name").alias("dst"))).distinct()
     nodes = params.select(F.col("stack_name").alias("node")).unionByName(
         refs.select(F.col("peer").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    labels = cut(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label")
@@ -157,8 +159,8 @@ def peering_groups(params: DataFrame, max_rounds: int = 64) -> DataFrame:
         # too; this pointer jump halves the distance to the group's least
         # name each round.
         hop = best.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        best = best.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")).checkpoint()
+        best = cut(best.join(hop, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")))
         changed = best.join(labels.withColumnRenamed("label", "old"), "node").filter(
             F.col("label") != F.col("old")).limit(1).count()
         labels = best
