@@ -55,8 +55,9 @@ def mix(documents: DataFrame, weights: list[float], share: float = 1.0, most: fl
     words stay exactly as they were and every document keeps its expected
     number. Groups of documents are rounded in parallel, each leaving one
     document at most; those are rounded among themselves, and so on up to a
-    single one for each source, which goes to the nearer whole number. A
-    source is thus off its target by half a document at most.
+    single one for each source. That one goes to the nearer whole number, and
+    smaller documents of the last group make up for the words this adds or
+    takes, so that a source is off its target by less than half a document.
 
     Null texts have no words. Documents without words are taken as often as
     the whole part says. The same input and ``seed`` give the same mix.
@@ -99,6 +100,7 @@ def _rounding(seed: int, last: bool):
         words = np.multiply(table["size"].to_numpy(), table["rows"].to_numpy()).astype(float)
         part, copies = table["part"].to_numpy().copy(), table["copies"].to_numpy().copy()
         part[words == 0] = 0
+        rounded_down, open_ = copies.copy(), part > 0
         group = table["group"][0].as_py()
         chance = np.random.default_rng([seed, group, table["digest"][0].as_py() % 2**32]).random(len(part))
         i = -1
@@ -116,8 +118,13 @@ def _rounding(seed: int, last: bool):
             if part[i] == 0:
                 i = -1
         if last and i >= 0:
-            copies[i] += part[i] >= 0.5
-            part[i] = 0
+            up = part[i] >= 0.5
+            left, copies[i], part[i] = words[i] * (part[i] - up), copies[i] + up, 0
+            # Words still missing (or too many): other documents, large ones first, go the other way.
+            for k in np.flatnonzero(open_ & (np.arange(len(words)) != i)):
+                if words[k] < 2 * abs(left) and (copies[k] > rounded_down[k]) == (left < 0):
+                    copies[k] += np.sign(left)
+                    left -= np.sign(left) * words[k]
         for name, values in (("part", part), ("copies", copies)):
             at = table.schema.get_field_index(name)
             table = table.set_column(at, table.schema.field(at), pa.array(values, table.schema.field(at).type))

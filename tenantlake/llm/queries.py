@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlake.llm import mixing, packing, quality, sharding, substrings, token_files, warc
+from tenantlake.llm import mixing, near_copies, neighbours, packing, quality, sharding, substrings, token_files, toxicity, warc
 from tenantlake.llm.tokens import tokenizer_text
 from tenantlake.session import configure
 
@@ -81,3 +81,20 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents in sequences of 2048 tokens, near ones together."""
     pieces = packing.pack(_table(spark, base_dir, "documents"), tokenizer_text("word_bpe_49k.json"), end_id=1)
     return pieces.withColumnRenamed("id", "doc_id")
+
+
+def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of near copies that each document belongs to."""
+    groups = near_copies.near_copy_groups(_table(spark, base_dir, "documents"))
+    return groups.withColumnRenamed("id", "doc_id")
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that each document is toxic, and the verdict."""
+    return toxicity.toxic_documents(
+        _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"), ["quality", "toxic"])
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
