@@ -124,8 +124,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id: str = "vec_id
         given.withColumn("at", F.row_number().over(by_id)).where(F.col("at") <= k + 1)
         .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")), "distinct-vectors")
     n = distinct.count()
-    chosen = distinct.where(F.pmod(F.xxhash64("vector"), F.lit(n)) < sample).select("vector").toPandas()["vector"]
-    rows = np.stack(sorted(chosen, key=lambda v: v.tobytes())) if len(chosen) else np.ones((1, sizes["n"]), np.float32)
+    chosen = distinct.where(F.pmod(F.xxhash64("vector"), F.lit(n)) < sample).select("vector").toArrow()["vector"]
+    rows = _matrix(chosen) if len(chosen) else np.ones((1, sizes["n"]))
+    rows = rows[np.lexsort(rows.T)]
     router = Router(rows, parts=min(max(1, n // part_size), max(1, len(rows) // 32)))
     shared = spark.sparkContext.broadcast(router)
 

@@ -2,109 +2,144 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = 1 << 17
+from tenantlake.llm.hashing import text_slices, word_hashes
 
+WORDS = 2000  # most frequent words that the models know
+LEAST_SHARE = 0.005  # of the labelled texts that hold a known word
+STEPS = 300  # of the gradient descent
+_NO_WORD = re.compile(r"[\W_]+")
 
-@dataclass
-class Chain:
-    """Models of ``categories`` in order; each also reads the probabilities that
-    the models before it gave."""
-
-    categories: list[str]
-    models: list[LogisticRegressionModel]
-
-    def score(self, texts: DataFrame, text: str = "text") -> DataFrame:
-        """``texts`` with a column ``p_<category>`` for each category. A null
-        text counts as an empty one."""
-        scored = _words(texts, text)
-        for i, model in enumerate(self.models):
-            scored = _probability(scored, model, self.categories, i)
-        return scored.drop("words", "counts")
-
-
-def _words(texts: DataFrame, text: str) -> DataFrame:
-    """The distinct words of each whole text as a sparse vector."""
-    filled = texts.withColumn("whole", F.coalesce(text, F.lit("")))
-    split = RegexTokenizer(inputCol="whole", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False)
-    count = HashingTF(inputCol="words", outputCol="counts", numFeatures=FEATURES, binary=True)
-    return count.transform(split.transform(filled)).drop("whole", "words")
 
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the distinct words (runs of letters and digits, in lower case) of
+    each whole text, and the places of their texts."""
+    plain = pa.array([_NO_WORD.sub(" ", t).lower() for t in texts.fill_null("").to_pylist()], pa.large_string())
+    hashes, ends = word_hashes(plain)
+    doc = np.repeat(np.arange(len(texts)), np.diff(ends))
+    order = np.lexsort((hashes, doc))
+    hashes, doc = hashes[order], doc[order]
+    new = np.r_[True, (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1])][: len(doc)]
+    return hashes[new], doc[new]
 
-def _inputs(rows: DataFrame, categories: list[str], i: int) -> DataFrame:
-    earlier = [f"p_{c}" for c in categories[:i]]
-    return VectorAssembler(inputCols=["counts", *earlier], outputCol="inputs").transform(rows)
 
-
-def _probability(rows: DataFrame, model: LogisticRegressionModel, categories: list[str], i: int) -> DataFrame:
-    found = model.transform(_inputs(rows, categories, i))
-    return found.withColumn(f"p_{categories[i]}", vector_to_array("probability")[1]).drop(
-        "inputs", "rawPrediction", "probability", "prediction")
-
-
-def train_chain(labelled: DataFrame, categories: list[str], text: str = "text", id: str = "doc_id", folds: int = 3,
-                regularisation: float = 1e-3) -> Chain | None:
-    """A chain trained on rows with a text and a label, 0 or 1, for each of
-    ``categories``; None if there are no such rows.
+@dataclass
+class Chain:
+    """Linear models of several categories, in order. Each weighs the known
+    ``words`` (sorted hashes) and the probabilities that the models before it
+    gave; the last weight is the constant."""
+
+    words: np.ndarray
+    models: list[np.ndarray]
+
+    def inputs(self, hashes: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
+        """A row for each of ``n`` texts, a column for each known word: 1 if held."""
+        rows = np.zeros((n, len(self.words)), np.float32)
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+            known = self.words[at] == hashes
+            rows[doc[known], at[known]] = 1
+        return rows
+
+    def probabilities(self, rows: np.ndarray) -> np.ndarray:
+        """A column for each category."""
+        found = np.empty((len(rows), 0), np.float32)
+        for weights in self.models:
+            found = np.c_[found, _probability(np.c_[rows, found], weights)]
+        return found
+
+
+def _probability(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(rows @ weights[:-1] + weights[-1], -50, 50)))
+
+
+def _fit(rows: np.ndarray, wanted: np.ndarray, penalty: float) -> np.ndarray:
+    """Logistic regression with an L1 penalty, by accelerated proximal steps."""
+    inputs = np.c_[rows, np.ones(len(rows), np.float32)].astype(np.float32)
+    weights = np.zeros(inputs.shape[1], np.float32)
+    ahead, pace = weights, 1.0
+    v = np.ones(inputs.shape[1], np.float32)
+    for _ in range(20):  # largest curvature, by power iteration
+        v = inputs.T @ (inputs @ v)
+        size = np.linalg.norm(v)
+        v /= size
+    step = 4 * len(inputs) / size / 1.05
+    for _ in range(STEPS):
+        slope = inputs.T @ (_probability(rows, ahead) - wanted) / len(inputs)
+        new = ahead - step * slope
+        new[:-1] = np.sign(new[:-1]) * np.maximum(np.abs(new[:-1]) - step * penalty, 0)
+        pace, last = (1 + np.sqrt(1 + 4 * pace**2)) / 2, pace
+        ahead, weights = new + np.float32((last - 1) / pace) * (new - weights), new
+    return weights
+
+
+def train_chain(texts: pa.Array, labels: np.ndarray, folds: int = 3, penalty: float = 5e-4) -> Chain:
+    """A chain for ``labels``: a row for each text, a column of 0 and 1 for each
+    category.
 
     What a later model learns to make of an earlier one's probabilities must
-    hold for new texts. So it is trained on probabilities that come from
-    models which didn't see the row: those of the other ``folds``. An L1
-    penalty keeps few words, so that long texts don't add up noise.
+    hold for new texts. So it is trained on probabilities from models that
+    didn't see the row: those of the other ``folds``. Only frequent words are
+    known, and the penalty keeps few of them, so that long texts don't add up
+    noise.
     """
-    known = labelled.dropna(subset=categories).select(
-        F.pmod(F.xxhash64(id), F.lit(folds)).alias("fold"), F.col(text).alias("text"),
-        *[F.col(c).cast("double") for c in categories])
-    rows = _words(known, "text").drop("text").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if rows.isEmpty():
-            return None
-        models, seen = [], rows
-        for i, category in enumerate(categories):
-            fit = LogisticRegression(featuresCol="inputs", labelCol=category, regParam=regularisation,
-                                     elasticNetParam=1.0, maxIter=60, standardization=False).fit
-            models.append(fit(_inputs(seen, categories, i)))
-            if i + 1 < len(categories):
-                parts = []
-                for fold in range(folds):
-                    others, own = seen.where(F.col("fold") != fold), seen.where(F.col("fold") == fold)
-                    model = models[-1] if others.isEmpty() else fit(_inputs(others, categories, i))
-                    parts.append(_probability(own, model, categories, i))
-                seen = parts[0]
-                for part in parts[1:]:
-                    seen = seen.union(part)
-        return Chain(categories, models)
-    finally:
-        rows.unpersist()
-
-
-def label_sample(documents: DataFrame, labels: DataFrame, categories: list[str], id: str = "doc_id",
-                 text: str = "text", most: int = 20_000) -> DataFrame:
-    """Texts with their labels, about ``most`` of them at most, chosen by a hash of
-    the id. Of several labels for one id the largest counts."""
-    known = labels.groupBy(id).agg(*[F.max(c).alias(c) for c in categories]).dropna(subset=[id, *categories])
-    n = max(1, known.count())
-    chosen = known.where(F.pmod(F.xxhash64(id), F.lit(n)) < most)
-    # At most about ``most`` short rows, so every task can hold them.
-    return documents.select(id, text).join(F.broadcast(chosen), id)
+    hashes, doc = distinct_words(texts)
+    words, n = np.unique(hashes, return_counts=True)
+    often = np.argsort(-n, kind="stable")[:WORDS]
+    chain = Chain(np.sort(words[often[n[often] >= LEAST_SHARE * len(texts)]]), [])
+    rows, fold = chain.inputs(hashes, doc, len(texts)), np.arange(len(texts)) % folds
+    for i, wanted in enumerate(labels.T.astype(np.float32)):
+        chain.models.append(_fit(rows, wanted, penalty))
+        if i + 1 < labels.shape[1]:
+            unseen = np.zeros(len(rows), np.float32)
+            for k in range(folds):
+                if (fold != k).any():
+                    unseen[fold == k] = _probability(rows[fold == k], _fit(rows[fold != k], wanted[fold != k], penalty))
+            rows = np.c_[rows, unseen]
+    return chain
 
 
 def toxic_documents(documents: DataFrame, labels: DataFrame, categories: list[str], id: str = "doc_id",
-                    text: str = "text", threshold: float = 0.5, most: int = 20_000) -> DataFrame:
-    """``id``, the probability of each of ``categories`` and ``toxic`` for each
-    document: whether that of the last category reaches ``threshold``. Without
-    any labelled text the probabilities are null and nothing is toxic."""
-    chain = train_chain(label_sample(documents, labels, categories, id, text, most), categories, text, id)
-    texts = documents.select(F.col(id), F.col(text))
-    if chain is None:
-        return texts.select(id, *[F.lit(None).cast("double").alias(f"p_{c}") for c in categories], F.lit(False).alias("toxic"))
-    scored = chain.score(texts, text)
-    return scored.select(id, *[f"p_{c}" for c in categories], (F.col(f"p_{categories[-1]}") >= threshold).alias("toxic"))
+                    text: str = "text", threshold: float = 0.5, most: int = 8000) -> DataFrame:
+    """``id``, the probability ``p_<category>`` of each of ``categories`` and
+    ``toxic`` for each document: whether that of the last category reaches
+    ``threshold``.
+
+    ``labels`` says 0 or 1 by id; rows with a null are left out, and of several
+    for one id the largest counts. About ``most`` labelled texts at most,
+    chosen by a hash of the id, are fetched to train the chain; all documents
+    are scored. Without labelled texts the probabilities are null and nothing
+    is toxic. A null text is an empty one.
+    """
+    spark = documents.sparkSession
+    known = labels.dropna(subset=[id, *categories]).groupBy(id).agg(*[F.max(c).alias(c) for c in categories])
+    chosen = known.where(F.pmod(F.xxhash64(id), F.lit(max(1, known.count()))) < most)
+    # About ``most`` short rows at most, so every task can hold them.
+    sample = documents.select(id, text).join(F.broadcast(chosen), id).toArrow().sort_by(id)
+    scored = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    names = [f"p_{c}" for c in categories]
+    if not sample.num_rows:
+        return scored.select(F.col("id").alias(id), *[F.lit(None).cast("double").alias(p) for p in names], F.lit(False).alias("toxic"))
+    wanted = np.column_stack([sample[c].to_numpy() for c in categories])
+    shared = spark.sparkContext.broadcast(train_chain(sample[text].combine_chunks(), wanted))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chain = shared.value
+        for batch in batches:
+            for i, texts in text_slices(batch["text"]):
+                found = chain.probabilities(chain.inputs(*distinct_words(texts), len(texts))).astype(float)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"].slice(i, len(texts)), *[pa.array(p) for p in found.T], pa.array(found[:, -1] >= threshold)],
+                    ["id", *names, "toxic"])
+
+    kind = scored.schema["id"].dataType.simpleString()
+    fields = "".join(f"`{p}` double, " for p in names)
+    return scored.mapInArrow(score, f"id {kind}, {fields}toxic boolean").withColumnRenamed("id", id)
