@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 
 from tenantlake.llm.hashing import text_slices, word_hashes
 
-WORDS = 2000  # most frequent words that the models know
-LEAST_SHARE = 0.005  # of the labelled texts that hold a known word
+KNOWN = 2000  # words and word beginnings that the models know
+LEAST_SHARE = 0.001  # of the labelled texts that hold a known word
+BEGINNINGS = (3, 5, 7)  # letters of word beginnings, for languages that inflect or compound
 STEPS = 300  # of the gradient descent
 _NO_WORD = re.compile(r"[\W_]+")
 
 
 def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the distinct words (runs of letters and digits, in lower case) of
-    each whole text, and the places of their texts."""
-    plain = pa.array([_NO_WORD.sub(" ", t).lower() for t in texts.fill_null("").to_pylist()], pa.large_string())
-    hashes, ends = word_hashes(plain)
-    doc = np.repeat(np.arange(len(texts)), np.diff(ends))
-    order = np.lexsort((hashes, doc))
-    hashes, doc = hashes[order], doc[order]
-    new = np.r_[True, (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1])][: len(doc)]
-    return hashes[new], doc[new]
+    """Hashes of the distinct words (runs of letters and digits, in lower case)
+    and word beginnings of each whole text, and the places of their texts."""
+    found = []
+    for text in texts.fill_null("").to_pylist():
+        words = set(_NO_WORD.sub(" ", text).lower().split())
+        found.append(" ".join(words.union(*[{w[:n] + "-" for w in words if len(w) > n} for n in BEGINNINGS])))
+    hashes, ends = word_hashes(pa.array(found, pa.large_string()))
+    return hashes, np.repeat(np.arange(len(texts)), np.diff(ends))
 
 
 @dataclass
@@ -81,20 +81,26 @@ def _fit(rows: np.ndarray, wanted: np.ndarray, penalty: float) -> np.ndarray:
     return weights
 
 
-def train_chain(texts: pa.Array, labels: np.ndarray, folds: int = 3, penalty: float = 5e-4) -> Chain:
+def train_chain(texts: pa.Array, labels: np.ndarray, folds: int = 3, penalty: float = 3e-4) -> Chain:
     """A chain for ``labels``: a row for each text, a column of 0 and 1 for each
     category.
 
     What a later model learns to make of an earlier one's probabilities must
     hold for new texts. So it is trained on probabilities from models that
-    didn't see the row: those of the other ``folds``. Only frequent words are
-    known, and the penalty keeps few of them, so that long texts don't add up
-    noise.
+    didn't see the row: those of the other ``folds``. Only words that some
+    category's texts hold more or less often than others are known, and the
+    penalty keeps few of them, so that long texts don't add up noise.
     """
     hashes, doc = distinct_words(texts)
-    words, n = np.unique(hashes, return_counts=True)
-    often = np.argsort(-n, kind="stable")[:WORDS]
-    chain = Chain(np.sort(words[often[n[often] >= LEAST_SHARE * len(texts)]]), [])
+    words, which, n = np.unique(hashes, return_inverse=True, return_counts=True)
+    telling = np.zeros(len(words))
+    for wanted in labels.T:
+        share = wanted.mean()
+        found = np.bincount(which, wanted[doc], len(words))
+        telling = np.maximum(telling, np.abs(found - n * share) / np.sqrt(n * share * (1 - share) + 1))
+    telling[n < max(3, LEAST_SHARE * len(texts))] = -1
+    best = np.argsort(-telling, kind="stable")[:KNOWN]
+    chain = Chain(np.sort(words[best[telling[best] >= 0]]), [])
     rows, fold = chain.inputs(hashes, doc, len(texts)), np.arange(len(texts)) % folds
     for i, wanted in enumerate(labels.T.astype(np.float32)):
         chain.models.append(_fit(rows, wanted, penalty))
@@ -108,7 +114,7 @@ def train_chain(texts: pa.Array, labels: np.ndarray, folds: int = 3, penalty: fl
 
 
 def toxic_documents(documents: DataFrame, labels: DataFrame, categories: list[str], id: str = "doc_id",
-                    text: str = "text", threshold: float = 0.5, most: int = 8000) -> DataFrame:
+                    text: str = "text", threshold: float = 0.4, most: int = 6000) -> DataFrame:
     """``id``, the probability ``p_<category>`` of each of ``categories`` and
     ``toxic`` for each document: whether that of the last category reaches
     ``threshold``.
