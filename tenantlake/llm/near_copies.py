@@ -185,9 +185,11 @@ def divide_skip(sets: list[np.ndarray], percent: int, first: int | None = None)
 
 
 def one_of_each(documents: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``documents`` without near copies: of each group the rows with the least id
-    stay (of rows equal in id, one)."""
+    """``documents`` without near copies: of each group the document with the
+    least id stays. Rows equal in id and text are one document; rows with a
+    null id are in no group and stay."""
     firsts = near_copy_groups(documents, id, text, **options).where("id is null or id = component_id").select(
-        F.col("id").alias("first")).distinct()
-    kept = documents.join(firsts, documents[id].eqNullSafe(F.col("first"))).drop("first")
-    return kept.dropDuplicates([id]) if id in kept.columns else kept
+        F.col("id").alias("first_id")).distinct()
+    rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"), F.col(id).alias("id"))
+    kept = rows.join(firsts, F.col("id").eqNullSafe(F.col("first_id"))).select("row.*")
+    return kept.dropDuplicates([id, text])
