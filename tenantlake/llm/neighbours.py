@@ -52,8 +52,8 @@ class Router:
     @staticmethod
     def _nearest(rows: np.ndarray, near: int) -> np.ndarray:
         found = []
-        for i in range(0, len(rows), 1024):
-            scores = rows[i : i + 1024] @ rows.T
+        for i in range(0, len(rows), 256):
+            scores = rows[i : i + 256] @ rows.T
             scores[np.arange(len(scores)), np.arange(i, i + len(scores))] = -np.inf
             found.append(np.argpartition(-scores, near - 1, axis=1)[:, :near] if near else np.empty((len(scores), 0), int))
         return np.concatenate(found)
