@@ -66,10 +66,16 @@ class Encoder:
         if len(self._kept) + len(new) > MOST_KEPT:
             self._kept = {"": b""}
             new = list(set().union(*pieces) - {""})
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for piece, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self._kept[piece] = np.array(found.ids, self.dtype).tobytes()
+        whole = not (self._opening or self._dropped)
+        parts = [[x] if whole or not _PLAIN.fullmatch(x) else _PART.findall(x) for x in new]
+        unknown = list(set().union(*parts).difference(self._kept))
+        for i in range(0, len(unknown), 10_000):
+            some = unknown[i : i + 10_000]
+            for part, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self._kept[part] = np.array(found.ids, self.dtype).tobytes()
+        for piece, own in zip(new, parts, strict=True):
+            if len(own) > 1:
+                self._kept[piece] = b"".join([self._kept[x] for x in own])
         ids = self._kept.__getitem__
         return [b"".join(map(ids, p)) for p in pieces]
 
@@ -87,3 +93,8 @@ class Encoder:
 # A space with white space on both sides may be the middle of one pre-token.
 _WITHIN_SPACES = re.compile(r"\s (?:\s|\Z)")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
+# Words and ASCII punctuation (but apostrophes, which may open a pre-token with
+# letters) are always separate pre-tokens, and so is a line feed between them.
+_WORD, _MARKS = r"[^\W_]++", r"[!-&(-/:-@\[-^`{-~]++"
+_PLAIN = re.compile(rf"(?: (?=\S))?(?:{_WORD}|{_MARKS}|\n(?=\S))++")
+_PART = re.compile(rf" ?{_WORD}| ?{_MARKS}|\n")
