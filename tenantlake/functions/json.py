@@ -1,8 +1,8 @@
 """JSON helpers built on Spark's variant type.
 
-``try_parse_json`` accepts a document followed by trailing text, so a value is
-treated as one JSON object only when it parses *and* its first and last
-non-blank characters are the braces of that object.
+``try_parse_json`` ignores whatever follows the first value of a text. Texts are
+therefore parsed as the first element of an array that ends with a marker: only
+if the text is exactly one value is the marker the second element.
 """
 
 from __future__ import annotations
@@ -16,36 +16,26 @@ JSON_BLANKS = " \t\n\r"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+_MARKER = "end-of-document"
+
+
 def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a variant; NULL when it is not exactly one valid JSON
+    value."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
+    alone = F.try_variant_get(wrapped, "$[1]", "string") == _MARKER
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_object(text: Column, doc: Column | None = None) -> Column:
     """True when ``text`` is exactly one syntactically valid JSON object."""
     doc = parse(text) if doc is None else doc
-    trimmed_left = F.ltrim(text, F.lit(JSON_BLANKS))
-    trimmed_right = F.rtrim(text, F.lit(JSON_BLANKS))
-    return F.coalesce(
-        doc.isNotNull() & trimmed_left.startswith("{") & trimmed_right.endswith("}"),
-        F.lit(False),
-    )
+    return F.coalesce(doc.isNotNull() & F.ltrim(text, F.lit(JSON_BLANKS)).startswith("{"), F.lit(False))
 
 
 def is_valid(text: Column, doc: Column | None = None) -> Column:
     """True when ``text`` is one syntactically valid JSON value of any kind."""
-    doc = parse(text) if doc is None else doc
-    first = F.substring(F.ltrim(text, F.lit(JSON_BLANKS)), 1, 1)
-    last = F.substring(F.rtrim(text, F.lit(JSON_BLANKS)), -1, 1)
-    # A value ends where its kind says it must: a closing brace or bracket,
-    # a closing quote, or the last character of a literal or number.
-    ends_right = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .otherwise(last.rlike("[0-9a-z]"))
-    )
-    return F.coalesce(doc.isNotNull() & ends_right, F.lit(False))
+    return (parse(text) if doc is None else doc).isNotNull()
 
 
 def field(doc: Column, path: str) -> Column:

@@ -43,6 +43,15 @@ def test_json_object_check(spark):
     assert got == [True, True, False, False, False, False, True, False, False]
 
 
+def test_more_than_one_json_value_is_not_valid(spark):
+    # Made-up texts: two values, a stray closer, text after the value; then whole values of each kind.
+    broken = ['{"a":1}{"b":2}', '{"a":1}}', '{"a":1} x }', "[1][2]", "1 2", "1,2", "1],[2", "", " ", '"a', None]
+    whole = ['{"a":[1]} ', "[1]", "1.5", '"x"', "true", "null", "[]"]
+    df = _one_col(spark, broken + whole)
+    assert [r[0] for r in df.select(J.is_valid(F.col("v"))).collect()] == [False] * len(broken) + [True] * len(whole)
+    assert [r[0] for r in df.select(J.is_object(F.col("v"))).collect()] == [False] * len(broken) + [True] + [False] * 6
+
+
 def test_json_string_and_integer_fields(spark):
     df = _one_col(spark, ['{"s":"x","n":5,"f":1.5,"b":true,"o":{"k":"v"}}'])
     doc = J.parse(F.col("v"))
