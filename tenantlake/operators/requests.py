@@ -31,7 +31,8 @@ def request_path(uri: Column) -> Column:
 
 
 def route_of(path: Column, routes=REQUEST_ROUTES) -> tuple[Column, Column]:
-    """(route, upgrade) for ``path``: regex routes first, then longest prefix."""
+    """(route, upgrade) for ``path``: regex routes first, then longest prefix; a
+    path that no route fits, such as ``*``, is served by the default."""
     ordered = [r for r in routes if r[1] == "regex"] + sorted(
         (r for r in routes if r[1] == "prefix"), key=lambda r: -len(r[2]))
     route = upgrade = None
@@ -39,7 +40,7 @@ def route_of(path: Column, routes=REQUEST_ROUTES) -> tuple[Column, Column]:
         cond = path.rlike(pattern) if kind == "regex" else path.startswith(pattern)
         route = (F.when(cond, F.lit(name)) if route is None else route.when(cond, F.lit(name)))
         upgrade = (F.when(cond, F.lit(upgrades)) if upgrade is None else upgrade.when(cond, F.lit(upgrades)))
-    return route, upgrade
+    return route.otherwise("default"), upgrade.otherwise(False)
 
 
 def classify_requests(requests: DataFrame, routes=REQUEST_ROUTES) -> DataFrame:

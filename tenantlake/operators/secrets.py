@@ -159,12 +159,12 @@ def _starts(counts: DataFrame) -> DataFrame:
     return scanned.select("mount", "path", "seg", (F.col("seg") + F.col("through") - F.col("n")).alias("start"))
 
 
-def fold_versions(ops: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def fold_versions(ops: DataFrame) -> DataFrame:
     """The fold's rows (versions, flag changes, counts) with settled starts."""
     segs = cut(_segments(ops))
     folded = cut(_fold(segs, None))
     counts = folded.filter(F.col("kind") == "count").select("mount", "path", "seg", "version")
-    for _ in range(max_rounds):
+    while True:
         folded = cut(_fold(segs, _starts(counts)))
         new_counts = folded.filter(F.col("kind") == "count").select("mount", "path", "seg", "version")
         changed = new_counts.join(counts.withColumnRenamed("version", "_old"), ["mount", "path", "seg"]).filter(
@@ -172,7 +172,6 @@ def fold_versions(ops: DataFrame, max_rounds: int = 1000) -> DataFrame:
         if changed == 0:
             return folded
         counts = new_counts
-    raise RuntimeError(f"secret versions did not settle in {max_rounds} rounds")
 
 
 def version_history(ops: DataFrame) -> DataFrame:

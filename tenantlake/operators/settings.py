@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .lineage import cut
+from .components import connected_components
 
 # Parameter rules by setting name: default, allowed values, whole-value
 # pattern, minimum and maximum length. None means no such rule.
@@ -136,38 +136,14 @@ def resolve_stack_refs(params: DataFrame, start_kind: str = "network", max_moves
                         failed.cast("int").alias("failed_step"))
 
 
-def peering_groups(params: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Connected groups of stacks linked by peer references in either direction.
-
-    Labels start as the node's own name and repeatedly take the least label
-    among neighbours, then the label's own label, until none changes; the
-    number of rounds grows with the logarithm of a group's diameter. Each
-    round's labels are checkpointed to the shared folder, so the plan does not
-    grow with the rounds.
-    """
-    refs = peer_references(params)
-    edges = refs.select(F.col("stack_name").alias("src"), F.col("peer").alias("dst")).unionByName(
-        refs.select(F.col("peer").alias("src"), F.col("stack_name").alias("dst"))).distinct()
-    nodes = params.select(F.col("stack_name").alias("node")).unionByName(
-        refs.select(F.col("peer").alias("node"))).distinct()
-    labels = cut(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        # A label is a node of the same group, so its own label may be taken
-        # too; this pointer jump halves the distance to the group's least
-        # name each round.
-        hop = best.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        best = cut(best.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")))
-        changed = best.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = best
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"peering groups did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("stack_name"), F.col("label").alias("component"), "size")
+def peering_groups(params: DataFrame) -> DataFrame:
+    """Connected groups of stacks linked by peer references in either direction,
+    each named after its least stack, with their sizes. Chains may be of any
+    length."""
+    refs = peer_references(params).select("stack_name", "peer")
+    nodes = params.select("stack_name").union(refs.select("peer")).where("stack_name is not null").distinct()
+    groups = connected_components(refs, "stack_name", "peer")
+    labels = nodes.join(groups, nodes["stack_name"] == groups["node"], "left").select(
+        "stack_name", F.coalesce("component", "stack_name").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("stack_name", "component", "size")

@@ -25,16 +25,16 @@ def decode_stream(stream: DataFrame, registry: DataFrame, out: str, checkpoint:
 USAGE_SCHEMA = "tenant string, day date, bytes bigint, records bigint, n_messages bigint"
 
 
-def usage_stream(stream: DataFrame, out: str, checkpoint: str, retry_window: str = "30 days",
-                 once: bool = True):
+def usage_stream(stream: DataFrame, out: str, checkpoint: str, once: bool = True):
     """Daily bytes and records per tenant, counting producer retries once.
 
-    Retries (equal key and value) are dropped while within ``retry_window``
-    of each other in message time; the daily sums are kept current in update
-    mode, each micro-batch writing its changed rows to a folder of its own.
+    Retries (equal key and value) are dropped however late they come, so the
+    state store keeps every message's key and value digest. The daily sums are
+    kept current in update mode, each micro-batch writing its changed rows to
+    a folder of its own.
     """
-    usage = M.usage_records(stream).withWatermark("timestamp", retry_window)
-    unique = usage.dropDuplicatesWithinWatermark(["key", "value"])
+    usage = M.usage_records(stream).withColumn("message", F.sha2(F.to_json(F.struct("key", "value")), 256))
+    unique = usage.dropDuplicates(["message"])
     daily = unique.groupBy("tenant", F.to_date("timestamp").alias("day")).agg(
         F.sum("bytes").alias("bytes"), F.sum("records").alias("records"),
         F.count(F.lit(1)).alias("n_messages"))

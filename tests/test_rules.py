@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tenantlake.operators import access as A
 from tenantlake.operators import health as H
 from tenantlake.operators import network as N
+from tenantlake.operators import requests as R
 from tenantlake.operators import secrets as S
 from tenantlake.operators import settings as ST
 
@@ -149,6 +150,19 @@ def test_peering_groups_follow_references_both_ways(spark, scratch):
     assert got == {**{n: ("a", 5) for n in "abcde"}, "x": ("x", 2), "y": ("x", 2), "z": ("z", 1)}
 
 
+def test_long_peering_chain_is_one_group(spark):
+    # Least name at one end, second least at the other: names travel the whole chain.
+    names = ["a", *[f"m{i:03}" for i in range(198)], "b"]
+    rows = [(i, s, "network", "peer_stack", p, T0) for i, (s, p) in enumerate(zip(names, names[1:], strict=False))]
+    params = spark.createDataFrame(rows, "param_id long, stack_name string, stack_kind string, name string, value string, updated_at timestamp")
+    assert {(r.component, r.size) for r in ST.peering_groups(params).collect()} == {("a", 200)}
+
+
+def test_uris_outside_all_routes_go_to_the_default(spark):
+    requests = spark.createDataFrame([(1, "*"), (2, "http://host/x")], "request_id long, uri string")
+    assert {(r.route, r.upgrade) for r in R.classify_requests(requests).collect()} == {("default", False)}
+
+
 def test_registry_payloads_in_both_framings(spark):
     import json
 
