@@ -10,7 +10,7 @@ from functools import cache
 import numpy as np
 from pyspark.sql import SparkSession
 
-MOST_KEPT = 500_000  # pieces of text whose ids a worker keeps; bounds its memory
+MOST_KEPT = 1_000_000  # pieces of text whose ids a worker keeps; bounds its memory
 
 
 def tokenizer_text(name_or_path: str, folder: str | None = None) -> str:
