@@ -52,7 +52,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, length: int = 2048,
         end = np.array([end_id], encode.dtype).tobytes()
         ids = [
             np.frombuffer(x + end, encode.dtype)
-            for _, texts in text_slices(table["text"].combine_chunks(), 1 << 20) for x in encode.encode(texts.to_pylist())
+            for _, texts in text_slices(table["text"].combine_chunks(), 1 << 23) for x in encode.encode(texts.to_pylist())
         ]
         rows = _packed(table["id"].to_pylist(), ids, length, table["shard"][0].as_py() << 32)
         return pa.Table.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)],

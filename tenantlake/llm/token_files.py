@@ -53,7 +53,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, length:
         end = np.array([end_id], encode.dtype).tobytes()
         file = None
         for batch in batches:
-            for i, texts in text_slices(batch["text"], 1 << 20):
+            for i, texts in text_slices(batch["text"], 1 << 23):
                 if file is None:
                     file = _Writer(folder, length, encode.dtype)
                 for key, ids in zip(batch["id"].slice(i, len(texts)).to_pylist(), encode.encode(texts.to_pylist()), strict=True):

@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 MOST_KEPT = 1_000_000  # pieces of text whose ids a worker keeps; bounds its memory
@@ -47,6 +50,7 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         parts = json.loads(definition)
         splitter = parts.get("pre_tokenizer") or {}
@@ -61,35 +65,65 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian integers of ``dtype``."""
-        pieces = [self._pieces(t) for t in texts]
-        new = list(set().union(*pieces).difference(self._kept))
-        if len(self._kept) + len(new) > MOST_KEPT:
+        pieces = self._pieces(texts)
+        ends = pieces.offsets.to_numpy()
+        coded = pieces.flatten().dictionary_encode()
+        ids = self._ids(coded.dictionary.to_pylist())
+        data, sizes = np.frombuffer(b"".join(ids), self.dtype), np.fromiter(map(len, ids), np.int64, len(ids))
+        sizes //= self.dtype.itemsize
+        places, codes = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        after = np.r_[0, np.cumsum(sizes[codes])]
+        found = data[np.repeat(places[codes] - after[:-1], sizes[codes]) + np.arange(after[-1])]
+        bounds = after[ends - ends[0]]
+        return [found[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of distinct pieces; those not yet kept are encoded."""
+        if len(self._kept) > MOST_KEPT:
             self._kept = {"": b""}
-            new = list(set().union(*pieces) - {""})
-        whole = not (self._opening or self._dropped)
-        parts = [[x] if whole or not _PLAIN.fullmatch(x) else _PART.findall(x) for x in new]
-        unknown = list(set().union(*parts).difference(self._kept))
-        for i in range(0, len(unknown), 10_000):
-            some = unknown[i : i + 10_000]
-            for part, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self._kept[part] = np.array(found.ids, self.dtype).tobytes()
-        for piece, own in zip(new, parts, strict=True):
-            if len(own) > 1:
-                self._kept[piece] = b"".join([self._kept[x] for x in own])
-        ids = self._kept.__getitem__
-        return [b"".join(map(ids, p)) for p in pieces]
-
-    def _pieces(self, text: str) -> list[str]:
+        kept, found = self._kept, []
+        cut = self._opening or self._dropped
+        for piece in pieces:
+            ids = kept.get(piece)
+            if ids is None:
+                parts = _PART.findall(piece) if cut and _PLAIN.fullmatch(piece) else [piece]
+                if len(parts) > 1:
+                    ids = b"".join([kept.get(x) or self._encoded(x) for x in parts])
+                else:
+                    ids = self._encoded(piece)
+            found.append(ids)
+        return found
+
+    def _encoded(self, part: str) -> bytes:
+        if self._opening and part[part[0] == " " :].isalpha() and max(part) < "\u0250":
+            # A Latin word is one pre-token, so that the model alone is enough.
+            ids = [x.id for x in self._model.tokenize(part.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+        else:
+            ids = self._tokenizer.encode(part, add_special_tokens=False).ids
+        self._kept[part] = data = array(self.dtype.char, ids).tobytes()
+        return data
+
+    def _pieces(self, texts: list[str]) -> pa.LargeListArray:
+        """Each text's pieces, in order."""
         if self._dropped:
-            return text.replace("\n", " ").split(" ")
+            return pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
         if not self._opening:
-            return [text]
-        if _WITHIN_SPACES.search(text):
-            return _BEFORE_WORD.split(text)
-        head, *rest = text.split(" ")
-        return [head, *[" " + x for x in rest]]
-
-
+            return pa.array([[x] for x in texts], pa.large_list(pa.large_string()))
+        # A character that no text has marks the borders, each before a space.
+        given = pa.array(texts, pa.large_string())
+        mark = next(c for c in map(chr, range(1, 0xD800)) if not pc.any(pc.match_substring(given, c)).as_py())
+        marked = pc.replace_substring(given, " ", mark + " ")
+        within = [_WITHIN_SPACES.search(x) is not None for x in texts]
+        if any(within):
+            own = [_BEFORE_WORD.sub(mark, x) for x, inside in zip(texts, within, strict=True) if inside]
+            marked = pc.replace_with_mask(marked, pa.array(within), pa.array(own, pa.large_string()))
+        return pc.split_pattern(marked, mark)
+
+
+# Byte-level models write each byte as a letter: visible ones as themselves, the
+# others as the letters from U+0100 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 # A space with white space on both sides may be the middle of one pre-token.
 _WITHIN_SPACES = re.compile(r"\s (?:\s|\Z)")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
