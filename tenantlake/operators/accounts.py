@@ -26,6 +26,7 @@ from ..functions import validation as V
 from ..functions.timecols import ts_literal, utc_day
 from .documents import extract_fields, select_entries
 from .lineage import cut
+from .sequences import CHUNK, ordered_scan
 
 SCHEMA_PREFIX = "account_"
 ID_NAMESPACE = "account_changes"
@@ -189,6 +190,27 @@ def update_is_valid() -> Column:
     return ok
 
 
+def applied_changes(changes: DataFrame, created: DataFrame) -> DataFrame:
+    """Updates and deletes that take effect: those after their account's
+    creating insert (``insert_seq`` of ``created``) that keep the value rules."""
+    changed = changes.filter(F.col("op").isin("update", "delete") & F.col("account_id").isNotNull())
+    changed = cut_values(changed.drop("schema_id", "schema_name", "created_at")
+                         .withColumn("schema_name", F.lit(None).cast("string")))
+    later = changed.join(created.select("account_id", "insert_seq"), "account_id").filter(
+        F.col("insert_seq").isNull() | (F.col("change_seq") > F.col("insert_seq")))
+    return later.filter((F.col("op") == "delete") | update_is_valid())
+
+
+def _new_values() -> dict[str, tuple[Column, Column]]:
+    """Per settable column: the value an applied change gives it, and whether
+    the change sets it."""
+    is_delete = F.col("op") == "delete"
+    new = {c: (F.col(c), ~is_delete & _sets(c)) for c in SETTABLE}
+    new["deleted"] = F.when(is_delete, F.lit(True)).otherwise(F.col("deleted")), is_delete | _sets("deleted")
+    new["deleted_at"] = F.when(is_delete, F.col("ts")).otherwise(F.col("deleted_at")), is_delete | _sets("deleted_at")
+    return new
+
+
 def replay(changes: DataFrame, prefix: str = SCHEMA_PREFIX, base: DataFrame | None = None,
            origin: int | None = None) -> DataFrame:
     """Fold a change log into the current table (deleted rows included).
@@ -206,23 +228,11 @@ def replay(changes: DataFrame, prefix: str = SCHEMA_PREFIX, base: DataFrame | No
     created = decided.filter("accepted").select(*TABLE_COLUMNS, F.col("change_seq").alias("insert_seq"))
     if base is not None:
         created = created.unionByName(base.select(*TABLE_COLUMNS, F.lit(None).cast("long").alias("insert_seq")))
-    changed = changes.filter(F.col("op").isin("update", "delete") & F.col("account_id").isNotNull())
-    changed = cut_values(changed.drop("schema_id", "schema_name", "created_at")
-                         .withColumn("schema_name", F.lit(None).cast("string")))
-    applied = changed.join(created.select("account_id", "insert_seq"), "account_id").filter(
-        F.col("insert_seq").isNull() | (F.col("change_seq") > F.col("insert_seq")))
-    is_delete = F.col("op") == "delete"
-    applied = applied.filter(is_delete | update_is_valid())
     seq = F.col("change_seq")
     aggs = [F.max_by(F.col("ts"), seq).alias("_updated_at")]
-    for c in SETTABLE:
-        if c == "deleted":
-            value, sets = F.when(is_delete, F.lit(True)).otherwise(F.col(c)), is_delete | _sets(c)
-        elif c == "deleted_at":
-            value, sets = F.when(is_delete, F.col("ts")).otherwise(F.col(c)), is_delete | _sets(c)
-        else:
-            value, sets = F.col(c), ~is_delete & _sets(c)
+    for c, (value, sets) in _new_values().items():
         aggs.append(F.max_by(F.struct(value.alias("v")), F.when(sets, seq)).alias(f"_set_{c}"))
+    applied = applied_changes(changes, created)
     latest = applied.groupBy("account_id").agg(*aggs)
     table = created.join(latest, "account_id", "left")
     cols = []
@@ -237,6 +247,37 @@ def replay(changes: DataFrame, prefix: str = SCHEMA_PREFIX, base: DataFrame | No
     return table.select(*cols)
 
 
+def history(changes: DataFrame, prefix: str = SCHEMA_PREFIX, chunk_changes: int = 1_000_000) -> DataFrame:
+    """Every version of every account: one row per change that a replay of the
+    log applies, with the account's values after it and the time until the
+    account's next version.
+
+    A column keeps the value of the last change that set it. The log is scanned
+    in chunks of ``chunk_changes`` numbers, so a busy account's versions spread
+    over many tasks.
+    """
+    decided = decide_inserts(changes, first_insert_seq(changes), prefix).filter("accepted")
+    created = cut(decided.select(*TABLE_COLUMNS, F.col("change_seq").alias("insert_seq")))
+    columns = ["schema_id", "schema_name", *SETTABLE]
+
+    def boxed(value: Column) -> Column:
+        return F.struct(value.alias("v"))
+
+    first = created.select("account_id", F.col("insert_seq").alias("change_seq"), F.col("created_at").alias("valid_from"),
+                           *[boxed(F.col(c)).alias(c) for c in columns])
+    later = applied_changes(changes, created).select(
+        "account_id", "change_seq", F.col("ts").alias("valid_from"),
+        *[F.when(sets, boxed(value)).alias(c) for c, (value, sets) in _new_values().items()])
+    rows = first.unionByName(later, allowMissingColumns=True).withColumn(
+        CHUNK, F.floor(F.col("change_seq") / chunk_changes).cast("long"))
+    rows = ordered_scan(
+        rows, ["account_id"], ["change_seq"], sums={"version": F.lit(1)}, lasts={c: F.col(c) for c in columns},
+        leads={"next_seq": "change_seq", "valid_to": "valid_from"})
+    return rows.select(
+        "change_seq", F.col("version").cast("int").alias("version"), "account_id", *[F.col(c)["v"].alias(c) for c in columns],
+        "valid_from", "valid_to", F.col("next_seq").isNull().alias("current"))
+
+
 def replay_report(changes: DataFrame, prefix: str = SCHEMA_PREFIX) -> DataFrame:
     """What a replay did not apply, counted by kind:
 
@@ -287,11 +328,15 @@ def live(table: DataFrame) -> DataFrame:
     return table.filter(~F.col("deleted").eqNullSafe(True))
 
 
-def purge_deleted(table: DataFrame, as_of: str, grace_days: int) -> DataFrame:
-    """Drop rows deleted (flag true, time known) before ``as_of - grace``."""
+def is_purged(as_of: str, grace_days: int) -> Column:
+    """Deleted (flag true, time known) before ``as_of - grace``."""
     cutoff = ts_literal(as_of) - F.expr(f"INTERVAL {int(grace_days)} DAYS")
-    purge = F.col("deleted").eqNullSafe(True) & F.col("deleted_at").isNotNull() & (F.col("deleted_at") < cutoff)
-    return table.filter(~purge)
+    return F.col("deleted").eqNullSafe(True) & F.col("deleted_at").isNotNull() & (F.col("deleted_at") < cutoff)
+
+
+def purge_deleted(table: DataFrame, as_of: str, grace_days: int) -> DataFrame:
+    """Drop the rows that ``is_purged`` selects."""
+    return table.filter(~is_purged(as_of, grace_days))
 
 
 def update_batch(changes: DataFrame, prefix: str = SCHEMA_PREFIX) -> DataFrame:

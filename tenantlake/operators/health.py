@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timecols import exact_seconds_between, utc_day
-from .sequences import ordered_scan, with_chunk
+from ..functions.timecols import exact_seconds_between, ts_literal, utc_day
+from .sequences import CHUNK, ordered_scan, with_chunk
 
 # Rules per probe profile: timeout seconds, passes to turn healthy, failures
 # to turn unhealthy, lowest and highest passing code.
@@ -120,3 +120,34 @@ def probe_latency_quantiles(probes: DataFrame) -> DataFrame:
     daily = probes.select("profile", utc_day(F.col("ts")).alias("day"), "latency_ms")
     return latency_quantiles(daily, ["profile", "day"], "latency_ms",
                              {"p50": 0.5, "p95": 0.95, "p99": 0.99})
+
+
+def outages(states: DataFrame) -> DataFrame:
+    """Each spell in which a target was unhealthy: its first probe, and the time
+    at which the target was healthy again (NULL: not yet)."""
+    changes = with_chunk(states.filter(F.col("state") != F.col("prev_state")), "ts", 86_400)
+    changes = ordered_scan(changes.select("target", "ts", "probe_id", "state", CHUNK), ["target"], ["ts", "probe_id"],
+                           leads={"end_ts": "ts"})
+    return changes.filter(F.col("state") == "unhealthy").select(
+        "probe_id", "target", F.col("ts").alias("start_ts"), "end_ts")
+
+
+def outage_impact(spells: DataFrame, events: DataFrame, counts: list[str], chunk_seconds: int = 60) -> DataFrame:
+    """Sums of the columns ``counts`` of ``events`` (by ``ts``) within each spell,
+    from its start up to but not at its end.
+
+    Running sums over all events are read at both ends of each spell, so the
+    work does not grow with how many spells an event lies in.
+    """
+    ends = spells.select("probe_id", F.explode(F.array(
+        F.struct(F.col("start_ts").alias("ts"), F.lit(-1).alias("side")),
+        F.struct(F.coalesce("end_ts", ts_literal("9999-12-31 00:00:00")).alias("ts"), F.lit(1).alias("side")),
+    )).alias("end")).select("probe_id", "end.*", *[F.lit(0).cast("long").alias(c) for c in counts])
+    # Events of one instant are added up first; an end comes before them.
+    summed = events.groupBy("ts").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+    rows = ends.unionByName(summed.withColumn("side", F.lit(2)), allowMissingColumns=True).withColumn("all", F.lit(0))
+    rows = ordered_scan(with_chunk(rows, "ts", chunk_seconds), ["all"], ["ts", "side"],
+                        sums={f"until_{c}": F.col(c) for c in counts})
+    within = rows.filter(F.col("side") != 2).groupBy("probe_id").agg(
+        *[F.sum(F.col("side") * F.col(f"until_{c}")).alias(c) for c in counts])
+    return spells.join(within, "probe_id")

@@ -175,3 +175,32 @@ def one_per_record_id(logs: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*cols), order).alias("_row"))
         .select("record_id", "_row.*")
     )
+
+
+def error_text(record: F.Column, is_obj: F.Column, doc: F.Column) -> F.Column:
+    """What an error record says: the message of a JSON record at level ERROR,
+    or the first line of a record that is not a JSON object; else NULL."""
+    message = F.when(J.string_at(doc, "$.level") == "ERROR", J.string_at(doc, "$.msg"))
+    return F.when(is_obj, message).otherwise(F.substring_index(record, "\n", 1))
+
+
+def error_signatures(logs: DataFrame) -> DataFrame:
+    """Errors grouped by their text with every run of ASCII letters and digits
+    that holds a digit written as ``#``: redelivered records count once."""
+    parsed = with_parsed(logs.select("record_id", "container", "ts", "received_at", "record"))
+    text = error_text(F.col("record"), F.col("is_obj"), F.col("doc"))
+    # A match starts only where a run does, so long runs cost linear time.
+    run = "(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
+    errors = parsed.select(F.regexp_replace(text, run, "#").alias("signature"), "record_id", "container",
+                           event_time().alias("event_ts")).filter(F.col("signature").isNotNull())
+    return errors.groupBy("signature").agg(
+        F.countDistinct("record_id").alias("n_records"), F.countDistinct("container").alias("n_containers"),
+        F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen"))
+
+
+def json_events(logs: DataFrame, level: str = "ERROR") -> DataFrame:
+    """``event_ts`` and ``tenant`` of each distinct JSON record, and whether it is at ``level``."""
+    parsed = with_parsed(one_per_record_id(logs.select("record_id", "received_at", "ts", "tag", "record")))
+    return parsed.filter("is_obj").select(
+        event_time().alias("event_ts"), J.string_at(F.col("doc"), "$.tenant").alias("tenant"),
+        F.coalesce(J.string_at(F.col("doc"), "$.level") == level, F.lit(False)).alias("is_error"))

@@ -58,6 +58,13 @@ def account_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, "accounts")).select(*AC.TABLE_COLUMNS)
 
 
+def account_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version each account has had, with its validity times."""
+    return AC.history(_changes(spark, base_dir)).select(
+        "change_seq", "version", "schema_id", "account_id", "name", "country", "state", "city", "schema_name",
+        "details", "deleted", "valid_from", "valid_to", "current")
+
+
 def account_replay_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of the changes a replay of the log does not apply, by kind."""
     return AC.replay_report(_changes(spark, base_dir))
