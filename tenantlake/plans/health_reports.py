@@ -88,3 +88,17 @@ SELECT target, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_probes,
        (count(*) FILTER (WHERE passed))::DOUBLE / count(*) AS availability
 FROM p GROUP BY 1, 2
 """
+
+OUTAGE_IMPACT_SQL = "WITH " + _STATES + """,
+turns AS (SELECT *, lead(ts) OVER (PARTITION BY target ORDER BY ts, probe_id) AS end_ts FROM changes WHERE state <> prev_state),
+spells AS (SELECT probe_id, target, ts AS start_ts, end_ts FROM turns WHERE state = 'unhealthy'),
+firsts AS (SELECT DISTINCT ON (record_id) * FROM log_records
+           ORDER BY record_id, received_at, ts IS NULL, ts, tag, encode(record)),
+events AS (SELECT ts AS seen, 1 AS r, (status BETWEEN 500 AND 599)::INT AS f, 0 AS e FROM proxy_requests UNION ALL
+           SELECT coalesce(ts, received_at), 0, 0, 1 FROM firsts
+           WHERE CASE WHEN json_valid(record) AND json_type(record::JSON) = 'OBJECT' AND json_type(record::JSON, '$.level') = 'VARCHAR'
+                      THEN record::JSON->>'$.level' = 'ERROR' ELSE false END)
+SELECT probe_id, target, start_ts, end_ts, coalesce(sum(r), 0)::BIGINT AS n_requests, coalesce(sum(f), 0)::BIGINT AS n_5xx,
+       coalesce(sum(e), 0)::BIGINT AS n_error_logs
+FROM spells LEFT JOIN events ON seen >= start_ts AND (end_ts IS NULL OR seen < end_ts) GROUP BY 1, 2, 3, 4
+"""
