@@ -24,7 +24,8 @@ def parse(text: Column) -> Column:
     value."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
     alone = F.try_variant_get(wrapped, "$[1]", "string") == _MARKER
-    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
+    # Unlike a CASE, this always evaluates both uses of ``wrapped``, so Spark parses once.
+    return F.get(F.array(F.try_variant_get(wrapped, "$[0]", "variant")), F.when(alone, F.lit(0)))
 
 
 def is_object(text: Column, doc: Column | None = None) -> Column:
@@ -45,9 +46,13 @@ def field(doc: Column, path: str) -> Column:
 
 def kind(value: Column) -> Column:
     """JSON kind of a variant: string, number, boolean, null, object or array."""
-    schema = F.schema_of_variant(value)
+    return kind_of_schema(F.schema_of_variant(value))
+
+
+def kind_of_schema(schema: Column) -> Column:
+    """JSON kind of a variant whose ``schema_of_variant`` is ``schema``."""
     return (
-        F.when(value.isNull(), F.lit(None))
+        F.when(schema.isNull(), F.lit(None))
         .when(schema == "STRING", "string")
         .when(schema == "BOOLEAN", "boolean")
         .when(schema == "VOID", "null")

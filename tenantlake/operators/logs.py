@@ -124,19 +124,21 @@ def approx_distinct_records(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def discover_fields(logs: DataFrame) -> DataFrame:
     """Per tag, JSON field paths to depth 2 with types seen and null counts."""
-    parsed = with_parsed(logs.select("tag", "record")).filter("is_obj")
-    top = parsed.select(
-        "tag",
-        F.explode(F.try_variant_get("doc", "$", "map<string,variant>")).alias("key", "value"),
-    )
-    top = top.select("tag", F.col("key").alias("path"), "value",
-                     F.try_variant_get("value", "$", "map<string,variant>").alias("children"))
-    second = top.select(
-        "tag", F.col("path").alias("parent"),
-        F.explode("children").alias("key", "value"),
-    ).select("tag", F.concat_ws(".", "parent", "key").alias("path"), "value")
-    paths = top.select("tag", "path", "value").unionByName(second)
-    typed = paths.select("tag", "path", J.kind(F.col("value")).alias("type"))
+    parsed = with_parsed(logs.select("tag", "record"))
+    as_map = "map<string,variant>"
+
+    def entry(path, value):
+        return F.struct(path.alias("path"), F.schema_of_variant(value).alias("schema"))
+
+    def with_children(e):
+        children = F.map_entries(F.coalesce(F.try_variant_get(e["value"], "$", as_map), F.create_map().cast(as_map)))
+        return F.concat(F.array(entry(e["key"], e["value"])), F.transform(
+            children, lambda c: entry(F.concat_ws(".", e["key"], c["key"]), c["value"])))
+
+    top = F.map_entries(F.when(F.col("is_obj"), F.try_variant_get("doc", "$", as_map)))
+    # The outer form: Spark would add a filter to the plain one that parses every record again.
+    typed = parsed.select("tag", F.explode_outer(F.flatten(F.transform(top, with_children))).alias("_e")).select(
+        "tag", "_e.path", J.kind_of_schema(F.col("_e.schema")).alias("type")).filter(F.col("path").isNotNull())
     return (
         typed.groupBy("tag", "path")
         .agg(F.array_sort(F.collect_set("type")).alias("types"),

@@ -1,14 +1,13 @@
 """Route tables and ingress rules applied to network flow records.
 
-Rule sets are configuration: a handful of routes and rules per table or
-group. They compile into one CASE expression each, so every flow is decided
-in the scan's own stage, without a join or a shuffle, and overlapping rules
-can never repeat a flow.
+A handful of routes and rules compiles into the expressions of the scan's own
+stage, without a join or a shuffle; larger sets are joined by equality. Either
+way, overlapping rules never repeat a flow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ipv4 import in_cidr, ipv4_to_long, is_ipv4, parse_cidr
@@ -34,76 +33,109 @@ INGRESS_RULES = [
     ("records", "tcp", 0, 65535, "10.0.0.0/16", None),
 ]
 
-MAX_RULES = 10_000
+# Up to so many routes or rules become part of the query's expressions; more are joined as a table.
+COMPILED = 50
 
 
-def _check_size(rules, what: str) -> list:
-    rules = list(rules)
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"{len(rules)} {what} exceed the {MAX_RULES} compiled into a plan")
-    return rules
+def _compiled_route(flows: DataFrame, routes: list) -> DataFrame:
+    table, address = F.col("route_table"), ipv4_to_long(F.col("dst_ip"))
+    route = F.when(F.lit(False), F.struct(F.lit("").alias("cidr"), F.lit("").alias("target")))
+    for name, block, hop in sorted(routes, key=lambda r: -parse_cidr(r[1])[1]):
+        route = route.when((table == name) & in_cidr(address, block),
+                           F.struct(F.lit(block).alias("cidr"), F.lit(hop).alias("target")))
+    return flows.withColumn("_route", route)
 
 
-def route_columns(table: Column, address: Column, routes=ROUTES) -> tuple[Column, Column]:
-    """(cidr, target) of the longest route of ``table`` that holds ``address``."""
-    routes = sorted(_check_size(routes, "routes"), key=lambda r: -parse_cidr(r[1])[1])
-    cidr = target = None
+def _joined_route(flows: DataFrame, routes: list) -> DataFrame:
+    """One join by equality per prefix length in use, of which there are at most 33."""
+    by_length: dict[int, dict] = {}
     for name, block, hop in routes:
-        cond = (table == name) & in_cidr(address, block)
-        cidr = F.when(cond, F.lit(block)) if cidr is None else cidr.when(cond, F.lit(block))
-        target = F.when(cond, F.lit(hop)) if target is None else target.when(cond, F.lit(hop))
-    if cidr is None:
-        return F.lit(None).cast("string"), F.lit(None).cast("string")
-    return cidr, target
+        network, length = parse_cidr(block)
+        by_length.setdefault(length, {}).setdefault((name, network >> (32 - length)), (block, hop))
+    rows = flows.withColumn("_address", ipv4_to_long(F.col("dst_ip")))
+    found = []
+    for length, entries in sorted(by_length.items(), reverse=True):
+        name = f"_route_{length}"
+        table = flows.sparkSession.createDataFrame(
+            [(t, network, route) for (t, network), route in entries.items()],
+            f"_table string, _network long, {name} struct<cidr:string,target:string>")
+        rows = rows.join(table, (F.col("route_table") == F.col("_table"))
+                         & (F.shiftright("_address", 32 - length) == F.col("_network")), "left").drop("_table", "_network")
+        found.append(name)
+    return rows.withColumn("_route", F.coalesce(*found)).drop("_address", *found)
+
+
+def with_route(flows: DataFrame, routes=ROUTES) -> DataFrame:
+    """``flows`` with ``_route``, the cidr and target of the longest route of the
+    flow's table that holds its destination; NULL when none does."""
+    routes = list(routes)
+    return (_compiled_route if len(routes) <= COMPILED else _joined_route)(flows, routes)
 
 
 def route_lookup(flows: DataFrame, routes=ROUTES) -> DataFrame:
     """Longest-prefix route of each flow's destination in its route table."""
-    address = ipv4_to_long(F.col("dst_ip"))
-    cidr, target = route_columns(F.col("route_table"), address, routes)
-    return flows.select("flow_id", "route_table", "dst_ip", is_ipv4(F.col("dst_ip")).alias("valid_ip"),
-                        cidr.alias("cidr"), target.alias("target"))
-
-
-def ingress_matches(rules=INGRESS_RULES) -> list[Column]:
-    """One boolean Column per rule: does the rule match the flow."""
-    source = ipv4_to_long(F.col("src_ip"))
-    out = []
-    for group, protocol, low, high, block, source_group in _check_size(rules, "ingress rules"):
-        proto_ok = F.lit(True) if protocol == "-1" else (F.col("protocol") == protocol)
-        port_ok = F.col("port").isNotNull() & F.col("port").between(low, high)
+    return with_route(flows, routes).select(
+        "flow_id", "route_table", "dst_ip", is_ipv4(F.col("dst_ip")).alias("valid_ip"), "_route.cidr", "_route.target")
+
+
+def _compiled_rule_count(flows: DataFrame, rules: list) -> DataFrame:
+    source, count = ipv4_to_long(F.col("src_ip")), F.lit(0)
+    for group, protocol, low, high, block, source_group in rules:
+        protocol_ok = F.lit(True) if protocol == "-1" else (F.col("protocol") == protocol)
         from_ok = F.lit(False)
         if block is not None:
             from_ok = from_ok | in_cidr(source, block)
         if source_group is not None:
             from_ok = from_ok | F.coalesce(F.col("source_group") == source_group, F.lit(False))
-        out.append(F.coalesce((F.col("group_id") == group) & proto_ok & port_ok & from_ok, F.lit(False)))
-    return out
+        matches = (F.col("group_id") == group) & protocol_ok & F.col("port").between(low, high) & from_ok
+        count = count + F.when(matches, 1).otherwise(0)
+    return flows.withColumn("n_rules", count)
+
+
+def _joined_rule_count(flows: DataFrame, rules: list) -> DataFrame:
+    """Each group's rules join its flows as one array, so no flow is repeated."""
+    by_group: dict[str, list] = {}
+    for group, protocol, low, high, block, source_group in rules:
+        network, length = parse_cidr(block) if block is not None else (None, None)
+        first = None if block is None else network >> (32 - length) << (32 - length)
+        last = None if block is None else first + (1 << (32 - length)) - 1
+        by_group.setdefault(group, []).append((protocol, low, high, first, last, source_group))
+    table = flows.sparkSession.createDataFrame(
+        list(by_group.items()), "_group string, _rules array<struct<protocol:string,low:int,high:int,"
+                                "first:long,last:long,source_group:string>>")
+
+    def matches(rule):
+        from_block = F.coalesce(F.col("_source").between(rule["first"], rule["last"]), F.lit(False))
+        from_group = F.coalesce(F.col("source_group") == rule["source_group"], F.lit(False))
+        return (((rule["protocol"] == "-1") | (F.col("protocol") == rule["protocol"]))
+                & F.col("port").between(rule["low"], rule["high"]) & (from_block | from_group))
+
+    return (
+        flows.withColumn("_source", ipv4_to_long(F.col("src_ip")))
+        .join(table, F.col("group_id") == F.col("_group"), "left")
+        .withColumn("n_rules", F.when(F.col("_rules").isNull(), 0).otherwise(F.size(F.filter("_rules", matches))))
+        .drop("_source", "_group", "_rules")
+    )
 
 
-def ingress_columns(rules=INGRESS_RULES) -> tuple[Column, Column]:
-    """(allowed, number of matching rules) for a flow."""
-    matches = ingress_matches(rules)
-    if not matches:
-        return F.lit(False), F.lit(0)
-    n_rules = sum((m.cast("int") for m in matches[1:]), matches[0].cast("int"))
-    return n_rules > 0, n_rules
+def with_rule_count(flows: DataFrame, rules=INGRESS_RULES) -> DataFrame:
+    """``flows`` with ``n_rules``, the number of its group's ingress rules that match."""
+    rules = list(rules)
+    return (_compiled_rule_count if len(rules) <= COMPILED else _joined_rule_count)(flows, rules)
 
 
 def ingress_check(flows: DataFrame, rules=INGRESS_RULES) -> DataFrame:
     """Whether any ingress rule of the flow's group allows it."""
-    allowed, n_rules = ingress_columns(rules)
-    return flows.select("flow_id", "group_id", allowed.alias("allowed"), n_rules.alias("n_rules"))
+    return with_rule_count(flows, rules).select(
+        "flow_id", "group_id", (F.col("n_rules") > 0).alias("allowed"), "n_rules")
 
 
 def flow_verdicts(flows: DataFrame, routes=ROUTES, rules=INGRESS_RULES) -> DataFrame:
     """Daily flows and bytes per route target and ingress verdict."""
-    _, target = route_columns(F.col("route_table"), ipv4_to_long(F.col("dst_ip")), routes)
-    allowed, _ = ingress_columns(rules)
     return (
-        flows.select(utc_day(F.col("ts")).alias("day"),
-                     F.coalesce(target, F.lit("none")).alias("target"),
-                     allowed.alias("allowed"), "bytes")
+        with_rule_count(with_route(flows, routes), rules)
+        .select(utc_day(F.col("ts")).alias("day"), F.coalesce("_route.target", F.lit("none")).alias("target"),
+                (F.col("n_rules") > 0).alias("allowed"), "bytes")
         .groupBy("day", "target", "allowed")
         .agg(F.count(F.lit(1)).alias("n_flows"), F.sum("bytes").alias("bytes"))
     )

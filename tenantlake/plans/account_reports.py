@@ -10,7 +10,8 @@ from ..operators import accounts as AC
 from ..operators import requests as R
 from ..session import configure, run_dir, shared_root
 from ..sources.stores import write_partitioned
-from ..sources.tables import read_table
+from ..sources.config_tables import load_accounts, load_admins
+from ..sources.tables import read_table, table_path
 
 AS_OF = "2025-03-03 00:00:00"
 NAME_CUTOFF = "2025-02-16 00:00:00"
@@ -176,9 +177,11 @@ GROUP BY ROLLUP (country, op, day)
 
 
 def config_table_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Loads the account change table in parallel and casts it to its
-    declared schema, flagging values that do not fit."""
-    from ..sources.config_tables import load_config_table
-    from ..sources.tables import SCHEMAS, table_path
-    configure(spark)
-    return load_config_table(spark, {"parquet": table_path(base_dir, "account_changes")}, SCHEMAS["account_changes"])
+    """The accounts table as exported by the operational database, brought to its
+    declared types; ``cast_errors`` names the values that do not fit."""
+    return load_accounts(configure(spark), {"parquet": table_path(base_dir, "accounts_dump")})
+
+
+def admin_table_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The administrators table, loaded likewise."""
+    return load_admins(configure(spark), {"parquet": table_path(base_dir, "admins_dump")})

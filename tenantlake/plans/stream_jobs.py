@@ -8,8 +8,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import messages as M
 from ..operators.compaction import compact_days
 from ..session import configure, run_dir
+from ..sources.streams import hub_messages, read_log_lines, read_topic, shard_messages
 from ..sources.tables import read_table
 from ..streaming import accounts as SA
 from ..streaming import alerts, intake
@@ -40,6 +42,15 @@ def log_ingest_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return SL.read_store(spark, ingest_store(spark, base_dir, root))
 
 
+def log_line_intake(spark: SparkSession, lines: str) -> DataFrame:
+    """Tagged log lines of the text files in folder ``lines``, stored under their
+    UTC event day; lines without a tag are kept apart from any day."""
+    root, checkpoint = _folders(spark, "log_line_intake")
+    store = os.path.join(root, "store")
+    SL.store_lines(read_log_lines(spark, lines), store, checkpoint)
+    return SL.read_lines(spark, store)
+
+
 def log_day_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days of the daily store before the cutoff, rewritten compactly into a
     new folder; returns the compacted rows read back."""
@@ -94,16 +105,29 @@ def denied_access_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("audit_id", "ts", "holder", "operation", "path", "rule")
 
 
-def topic_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Broker messages decoded from the stream with the schema registry."""
+def topic_decode(spark: SparkSession, base_dir: str, source: dict | None = None) -> DataFrame:
+    """Broker messages decoded from the stream with the schema registry.
+    ``source`` names a topic for ``read_topic``; else ``topic_messages`` is streamed."""
     root, checkpoint = _folders(spark, "topic_decode")
     out = os.path.join(root, "decoded")
     registry = read_table(spark, base_dir, "schema_registry")
-    intake.decode_stream(read_stream(spark, base_dir, "topic_messages"), registry, out, checkpoint)
+    messages = read_topic(spark, source) if source else read_stream(spark, base_dir, "topic_messages")
+    intake.decode_stream(messages, registry, out, checkpoint)
     return spark.read.parquet(out).select("topic", "partition", "offset", "tenant", "schema_id", "subject",
                                           "status", "fields")
 
 
+def hosted_stream_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tenants' records from both hosted stream services, decoded as they arrive;
+    records that a restarted reader delivered again count once."""
+    root, checkpoint = _folders(spark, "hosted_stream_intake")
+    out = os.path.join(root, "records")
+    records = shard_messages(read_stream(spark, base_dir, "shard_records")).unionByName(
+        hub_messages(read_stream(spark, base_dir, "hub_events")))
+    intake.hosted_stream(records, out, checkpoint)
+    return M.first_deliveries(spark.read.parquet(out))
+
+
 def tenant_usage_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily tenant usage kept current from the usage topic."""
     root, checkpoint = _folders(spark, "tenant_usage_stream")

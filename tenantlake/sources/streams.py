@@ -1,80 +1,80 @@
 """Stream sources: tagged log lines and tenant message streams.
 
-Tenants register message streams of three kinds: a broker topic, an Amazon
-Kinesis stream or an Azure Event Hub. Every kind is normalised to the broker
-source's columns ``(key, value, topic, partition, offset, timestamp,
-timestamp_type)`` so that decoding and routing do not depend on the kind.
-The Kinesis and Event Hubs readers need their connectors on the classpath;
-files with the broker columns serve for replay and tests.
+Tenants register message streams of three kinds: a broker topic or a stream of
+one of two hosted services. Records of the hosted services are brought to one
+shape, so that what follows does not depend on the kind.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ..functions.timecols import utc_day
 from .tables import SCHEMAS
 
-# Registered data source kinds.
-SOURCE_KINDS = ("kafka", "amazon kinesis", "azure event hub")
-
 BROKER_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type"]
 
-LOG_LINE_SCHEMA = T.StructType([
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("tag", T.StringType()),
-    T.StructField("record", T.StringType()),
-])
-
-
-def read_logs(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Tagged log lines (one JSON object ``{"ts", "tag", "record"}`` per line)
-    as ``(ts, tag, record, line, corrupt)``. A line that is not such an object
-    is kept, with ``corrupt`` set and its text in ``line``."""
+_LINE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
+
+
+def unescaped(text: Column) -> Column:
+    r"""``text`` with ``\\``, ``\t``, ``\n`` and ``\r`` turned back into the
+    characters they stand for. Escaped text holds no tab, so a tab can stand
+    for the backslash until the other escapes are replaced."""
+    for escape, char in ((r"\\", "\t"), (r"\n", "\n"), (r"\r", "\r"), (r"\t", "\\")):
+        text = F.replace(text, F.lit(escape), F.lit(char))
+    return F.translate(text, "\t\\", "\\\t")
+
+
+def parse_log_lines(lines: DataFrame) -> DataFrame:
+    """Lines ``time TAB tag TAB record`` in column ``value`` as ``(event_ts,
+    tag, record, tagged, log_date)``. Any other line is a record of its own,
+    with neither time nor tag, as a crashing process prints it."""
+    parts = F.split("value", "\t")
+    time = F.when((F.size(parts) == 3) & F.get(parts, 0).rlike(_LINE_TIME), F.try_to_timestamp(F.get(parts, 0)))
+    rows = lines.select("value", parts.alias("_parts"), time.alias("event_ts"))
+    tagged = F.col("event_ts").isNotNull()
+    return rows.select(
+        "event_ts",
+        F.when(tagged, unescaped(F.get("_parts", 1))).alias("tag"),
+        F.when(tagged, unescaped(F.get("_parts", 2)))
+        .when(F.contains("value", F.lit("\t")), F.col("value"))
+        .otherwise(unescaped(F.col("value"))).alias("record"),
+        tagged.alias("tagged"), utc_day(F.col("event_ts")).alias("log_date"),
+    )
+
+
+def read_log_lines(spark: SparkSession, path: str, streaming: bool = True) -> DataFrame:
+    """Tagged log lines of the text files in folder ``path``. Only a line feed ends a line."""
     reader = spark.readStream if streaming else spark.read
-    lines = reader.format("text").load(path)
-    parsed = F.from_json(F.col("value"), LOG_LINE_SCHEMA, {"mode": "PERMISSIVE"})
-    rows = lines.select(F.col("value").alias("line"), parsed.alias("p"))
-    corrupt = F.col("p").isNull() | F.col("p.tag").isNull()
-    return rows.select("p.ts", "p.tag", "p.record", "line", corrupt.alias("corrupt"))
-
-
-def _kafka(reader, options: dict) -> DataFrame:
-    df = reader.format("kafka").options(**options).load()
-    return df.select("key", "value", "topic", "partition", "offset", "timestamp",
-                     F.col("timestampType").alias("timestamp_type"))
-
-
-def _kinesis(reader, options: dict) -> DataFrame:
-    df = reader.format("kinesis").options(**options).load()
-    return df.select(
-        F.col("partitionKey").cast("binary").alias("key"), F.col("data").alias("value"),
-        F.col("streamName").alias("topic"), F.lit(None).cast("int").alias("partition"),
-        F.col("sequenceNumber").cast("decimal(38,0)").cast("long").alias("offset"),
-        F.col("approximateArrivalTimestamp").alias("timestamp"), F.lit(1).alias("timestamp_type"))
-
-
-def _event_hub(reader, options: dict) -> DataFrame:
-    df = reader.format("eventhubs").options(**options).load()
-    return df.select(
-        F.col("partitionKey").cast("binary").alias("key"), F.col("body").alias("value"),
-        F.lit(options.get("eventhubs.name")).cast("string").alias("topic"),
-        F.col("partition").cast("int").alias("partition"), F.col("sequenceNumber").cast("long").alias("offset"),
-        F.col("enqueuedTime").alias("timestamp"), F.lit(1).alias("timestamp_type"))
+    return parse_log_lines(reader.option("lineSep", "\n").text(path))
 
 
 def read_topic(spark: SparkSession, source: dict, streaming: bool = True) -> DataFrame:
-    """Open a tenant message stream with the broker source's columns.
-
-    ``source`` is ``{"kind": one of SOURCE_KINDS or "files", "options": {...}}``
-    (for files: ``{"kind": "files", "path": folder}``).
-    """
+    """Open a broker topic: ``{"kind": "kafka", "options": {...}}``, or files with
+    the broker's columns, ``{"kind": "files", "path": folder}``, for replays."""
     reader = spark.readStream if streaming else spark.read
-    kind = source["kind"]
-    if kind == "files":
+    if source["kind"] == "files":
         return reader.schema(SCHEMAS["topic_messages"]).parquet(source["path"]).select(*BROKER_COLUMNS)
-    readers = {"kafka": _kafka, "amazon kinesis": _kinesis, "azure event hub": _event_hub}
-    if kind not in readers:
-        raise ValueError(f"unknown source kind {kind!r}; expected one of {SOURCE_KINDS} or 'files'")
-    return readers[kind](reader, dict(source.get("options", {})))
+    if source["kind"] == "kafka":
+        return reader.format("kafka").options(**source["options"]).load().select(
+            "key", "value", "topic", "partition", "offset", "timestamp", F.col("timestampType").alias("timestamp_type"))
+    raise ValueError(f"unknown source kind {source['kind']!r}; expected 'kafka' or 'files'")
+
+
+def shard_messages(records: DataFrame) -> DataFrame:
+    """Records of the sharded stream service in the common shape. Sequence
+    numbers have more digits than any number type, so they stay text."""
+    return records.select(
+        F.lit("amazon kinesis").alias("service"), "stream", F.col("shard_id").alias("shard"), "sequence_number",
+        "arrival_id", F.col("partition_key").alias("tenant"), F.col("data").alias("value"),
+        F.col("approximate_arrival_timestamp").alias("timestamp"))
+
+
+def hub_messages(events: DataFrame) -> DataFrame:
+    """Events of the hub service in the common shape."""
+    return events.select(
+        F.lit("azure event hub").alias("service"), F.col("hub").alias("stream"), F.col("partition").alias("shard"),
+        F.col("sequence_number").cast("string").alias("sequence_number"), "arrival_id",
+        F.col("partition_key").alias("tenant"), F.col("body").alias("value"), F.col("enqueued_time").alias("timestamp"))

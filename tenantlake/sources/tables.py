@@ -58,7 +58,23 @@ SCHEMAS: dict[str, T.StructType] = {
         ("value", T.BinaryType()), ("timestamp", _TS), ("timestamp_type", _I)),
     "schema_registry": _schema(
         ("schema_id", _I), ("subject", _S), ("version", _I), ("definition", _S)),
+    "shard_records": _schema(
+        ("arrival_id", _L), ("stream", _S), ("shard_id", _S), ("sequence_number", _S),
+        ("partition_key", _S), ("data", T.BinaryType()), ("approximate_arrival_timestamp", _TS)),
+    "hub_events": _schema(
+        ("arrival_id", _L), ("hub", _S), ("partition", _S), ("offset", _S), ("sequence_number", _L),
+        ("partition_key", _S), ("body", T.BinaryType()), ("properties", T.MapType(_S, _S)),
+        ("enqueued_time", _TS)),
+    "accounts_dump": _schema(
+        ("row_id", _L), ("id", _S), ("name", _S), ("created_at", _S), ("updated_at", _S), ("deleted_at", _S),
+        ("deleted", _S), ("country", _S), ("state", _S), ("city", _S), ("schema_id", _S), ("schema_name", _S),
+        ("details", _S)),
+    "admins_dump": _schema(
+        ("row_id", _L), ("email", _S), ("created_at", _S), ("updated_at", _S), ("deleted_at", _S),
+        ("deleted", _S)),
 }
+# The same columns, with values in the registry's wire format.
+SCHEMAS["framed_messages"] = SCHEMAS["topic_messages"]
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -9,6 +9,14 @@ from ..operators import messages as M
 from .runtime import run_to_end, start, write_batch
 
 
+def hosted_stream(records: DataFrame, out: str, checkpoint: str, once: bool = True):
+    """Decode records of the hosted stream services into ``out``."""
+    query = start(M.decode_hosted(records).writeStream.format("parquet").option("path", out), checkpoint, once)
+    if once:
+        run_to_end(query)
+    return query
+
+
 def decode_stream(stream: DataFrame, registry: DataFrame, out: str, checkpoint: str, once: bool = True):
     """Decode every message with its registered schema into a file sink.
 

@@ -62,6 +62,22 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(store).select(*STORE_COLUMNS)
 
 
+LINE_SCHEMA = "event_ts timestamp, tag string, record string, tagged boolean, log_date date"
+
+
+def store_lines(lines: DataFrame, store: str, checkpoint: str, once: bool = True):
+    """Store parsed log lines by ``log_date``, each exactly once over any restart."""
+    query = start(lines.writeStream.format("parquet").partitionBy("log_date").option("path", store), checkpoint, once)
+    if once:
+        run_to_end(query)
+    return query
+
+
+def read_lines(spark: SparkSession, store: str) -> DataFrame:
+    """The lines as written by ``store_lines``."""
+    return spark.read.schema(LINE_SCHEMA).parquet(store)
+
+
 VOLUME_SCHEMA = "window_start timestamp, window_end timestamp, tag string, n_records bigint"
 
 

@@ -98,23 +98,6 @@ def test_config_cast_flags_values_that_do_not_fit(spark):
     assert [tuple(r) for r in rows] == [(1, "x", None, []), (None, None, None, ["id"])]
 
 
-def test_log_lines_keep_bad_lines(spark, scratch):
-    import os
-
-    from tenantlake.sources.streams import read_logs
-    path = os.path.join(scratch, "lines")
-    os.makedirs(path)
-    # Made-up log lines: two good ones, a cut-off one and plain text.
-    with open(os.path.join(path, "part-0.txt"), "w") as f:
-        f.write('{"ts":"2025-02-01T00:00:00Z","tag":"app.x","record":"{\\"a\\":1}"}\n')
-        f.write('{"ts":"2025-02-01T00:00:01Z","tag":"app.y","record":"plain"}\n')
-        f.write('{"ts":"2025-02-01T00:00:02Z","tag":"app\n')
-        f.write('not json at all\n')
-    rows = read_logs(spark, path).collect()
-    assert [r.corrupt for r in rows] == [False, False, True, True]
-    assert rows[0].tag == "app.x" and rows[3].line == "not json at all"
-
-
 def test_file_topic_source_has_broker_columns(spark, sf001):
     from tenantlake.sources.streams import BROKER_COLUMNS, read_topic
     df = read_topic(spark, {"kind": "files", "path": sf001 + "/topic_messages.parquet"}, streaming=False)
