@@ -36,12 +36,14 @@ def encoder(definition: str) -> Encoder:
 
 
 class Encoder:
-    """Encodes texts as ``tokenizers`` does without special tokens.
+    """Encodes texts as ``tokenizers`` does when it adds no special tokens. Those
+    that a text itself holds get their own ids.
 
     A tokenizer first splits a text into pre-tokens and never merges across
     them. Where every single space is such a border, a text is cut at its
     spaces and each distinct piece is encoded only once. For tokenizers of
-    other kinds whole texts are encoded.
+    other kinds, and where a text holds an added token, which changes the
+    borders around it, whole texts are encoded.
     """
 
     def __init__(self, definition: str):
@@ -49,22 +51,38 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         parts = json.loads(definition)
         splitter = parts.get("pre_tokenizer") or {}
         first = (splitter.get("pretokenizers") or [{}])[0]
+        added = parts.get("added_tokens") or []
+        self._added = [x["content"] for x in added]
+        # One that is looked for in normalized text can't be told from the text given.
+        plain = parts.get("normalizer") is None or not any(x["normalized"] for x in added)
         # Either a space opens the pre-token after it, or it belongs to none.
         self._opening = (
             parts.get("normalizer") is None and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
         )
-        self._dropped = first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert") is True
+        self._dropped = plain and first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert") is True
         self._kept: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian integers of ``dtype``."""
+        given = pa.array(texts, pa.large_string())
+        holds = np.zeros(len(texts), bool)
+        for token in self._added:
+            holds |= pc.match_substring(given, token).to_numpy(zero_copy_only=False)
+        if not holds.any():
+            return self._joined(texts)
+        found = self._joined(["" if whole else x for x, whole in zip(texts, holds, strict=True)])
+        for i in np.flatnonzero(holds):
+            found[i] = self._whole(texts[i])
+        return found
+
+    def _joined(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts without added tokens, put together from their pieces'."""
         pieces = self._pieces(texts)
         ends = pieces.offsets.to_numpy()
         coded = pieces.flatten().dictionary_encode()
@@ -98,11 +116,15 @@ class Encoder:
         if self._opening and part[part[0] == " " :].isalpha() and max(part) < "\u0250":
             # A Latin word is one pre-token, so that the model alone is enough.
             ids = [x.id for x in self._model.tokenize(part.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+            data = array(self.dtype.char, ids).tobytes()
         else:
-            ids = self._tokenizer.encode(part, add_special_tokens=False).ids
-        self._kept[part] = data = array(self.dtype.char, ids).tobytes()
+            data = self._whole(part)
+        self._kept[part] = data
         return data
 
+    def _whole(self, text: str) -> bytes:
+        return array(self.dtype.char, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def _pieces(self, texts: list[str]) -> pa.LargeListArray:
         """Each text's pieces, in order."""
         if self._dropped:

@@ -100,7 +100,6 @@ def test_tokens_equal_whole_text_encoding(name):
     rows = ["".join(pick.choice(parts, pick.integers(0, 25))) for _ in range(3000)]
     definition = tokenizer_text(name)
     whole = Tokenizer.from_str(definition)
-    whole.encode_special_tokens = True
     encode = encoder(definition)
     wanted = [x.ids for x in whole.encode_batch(rows, add_special_tokens=False)]
     assert [np.frombuffer(x, encode.dtype).tolist() for x in encode.encode(rows)] == wanted
