@@ -14,7 +14,7 @@ from tenantlake.llm.hashing import text_slices
 from tenantlake.llm.tokens import encoder, shared_tokenizer
 
 SHARD_BYTES = 6 << 20  # text that one index holds, about
-TERMS = 12  # of a seed document that its query has
+COMMON = 8  # terms in at least one document of so many have a row of weights for all documents
 K1, B = 1.2, 0.75
 PIECES = (
     "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -105,21 +105,24 @@ class Index:
         norm = K1 * (1 - B + B * sizes / sizes.mean())
         weight = idf[terms] * often * (K1 + 1) / (often + norm[docs].astype(np.float32))
         order = np.argsort(terms, kind="stable")
-        self._docs, self._weights, self._terms, self._own = docs[order], weight[order].astype(np.float32), terms, weight
+        self._n, self._terms, self._docs, self._weights = len(ids), terms, docs[order], weight[order]
         self._lists = np.r_[0, np.cumsum(in_docs)]
-        self._n, self._several = len(ids), in_docs > 1
+        common = np.flatnonzero(in_docs * COMMON >= len(ids))
+        self._row = np.full(len(in_docs), -1)
+        self._row[common] = np.arange(len(common))
+        self._rows = np.zeros((len(common), len(ids)), np.float32)
+        dense = self._row[terms] >= 0
+        self._rows[self._row[terms[dense]], docs[dense]] = weight[dense]
 
     def nearest(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share any of the seed's weightiest terms, best
-        first; ties by place."""
-        own = slice(self._ends[seed], self._ends[seed + 1])
-        terms, weights = self._terms[own], self._own[own]
-        shared = self._several[terms]
-        terms, weights = terms[shared], weights[shared]
-        score = np.zeros(self._n, np.float32)
-        for term in terms[np.argsort(-weights, kind="stable")[:TERMS]]:
-            found = slice(self._lists[term], self._lists[term + 1])
-            score[self._docs[found]] += self._weights[found]
+        """Unused documents that share any of the seed's terms, best first; ties
+        by place. All of its terms count."""
+        terms = self._terms[self._ends[seed] : self._ends[seed + 1]]
+        rows = self._row[terms]
+        rare, first = terms[rows < 0], self._lists
+        sizes = first[rare + 1] - first[rare]
+        found = np.repeat(first[rare] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        score = np.bincount(self._docs[found], self._weights[found], self._n) + self._rows[rows[rows >= 0]].sum(axis=0)
         score[used] = 0
         found = np.flatnonzero(score)
         return found[np.argsort(-score[found], kind="stable")]

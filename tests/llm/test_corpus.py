@@ -138,6 +138,23 @@ def test_packing_places_every_id_once(documents, texts):
     assert sorted(sizes.values())[1:] == [128] * (len(sizes) - 1)
 
 
+def test_nearest_documents_by_all_terms():
+    pick = np.random.default_rng(8)
+    ids = [np.minimum(pick.zipf(1.3, pick.integers(1, 200)), 900) for _ in range(150)]
+    bags, mean = [Counter(x.tolist()) for x in ids], np.mean([len(x) for x in ids])
+    in_docs, used = Counter(t for b in bags for t in b), pick.random(150) < 0.3
+    index = packing.Index(ids)
+    for seed in range(150):
+        score = np.zeros(150)
+        for i, bag in enumerate(bags):
+            for t in bags[seed].keys() & bag.keys():
+                idf = np.log1p((150 - in_docs[t] + 0.5) / (in_docs[t] + 0.5))
+                score[i] += idf * bag[t] * 2.2 / (bag[t] + 1.2 * (0.25 + 0.75 * len(ids[i]) / mean))
+        found = index.nearest(seed, used)
+        assert set(found) == set(np.flatnonzero((score > 0) & ~used))
+        assert (np.diff(score[found]) < 1e-4).all()
+
+
 def test_archives_round_trip(spark):
     page = "<p>é</p>" * 200
     rows = [(1, "http://a/1", page), (5, None, page), (3, "http://a/3", "short"), (4, "http://a/4", "short"), (9, "u", None), (None, "u", page)]
