@@ -185,7 +185,7 @@ def _record_at(read: Callable[[int, int], bytes], at: int, size: int) -> tuple[d
             parts.append(unpack.decompress(data))
             end += len(data) - len(unpack.unused_data)
         whole = b"".join(parts)
-        row, length = _parsed(lambda a, n: whole[a : a + n], len(whole))
+        row, length = _parsed(lambda a, n: whole[a : a + n], len(whole), len(whole))
         if length != len(whole):
             raise ValueError("more than a record in a gzip member")
         return row, end
@@ -195,11 +195,14 @@ def _record_at(read: Callable[[int, int], bytes], at: int, size: int) -> tuple[d
     return row, at + length
 
 
-def _parsed(read: Callable[[int, int], bytes], size: int) -> tuple[dict, int]:
+def _parsed(read: Callable[[int, int], bytes], size: int, longest: int = CHUNK) -> tuple[dict, int]:
+    """The record at the start of ``size`` bytes and its length. A header of more
+    than about ``longest`` bytes counts as damaged: without gzip members, nothing
+    else ends the search for its end."""
     head = b""
     while b"\r\n\r\n" not in head:
-        more = read(len(head), 1 << 12)
-        if not more or len(head) > CHUNK:
+        more = read(len(head), max(1 << 12, len(head)))
+        if not more or len(head) > longest:
             raise ValueError("header does not end")
         head += more
     head = head[: head.index(b"\r\n\r\n")]

@@ -166,6 +166,13 @@ def test_archives_round_trip(spark):
                      ("urn:page:9", "response", None, 0), ("urn:page", "response", None, size)}
 
 
+def test_pages_with_very_long_urls_are_read_back():
+    url = "http://a/" + "x" * (3 << 20)
+    data = warc._member("1", url, b"page", None, "2025-01-01T00:00:00Z")
+    rows = list(warc.salvage(lambda at, n: data[at : at + n], len(data)))
+    assert [(r.get("record_id"), r.get("target_uri"), r.get("payload")) for r in rows] == [("urn:page:1", url, b"page")]
+
+
 @pytest.mark.parametrize("packed", [True, False])
 def test_salvage_gets_past_damage(packed):
     make = warc._member if packed else warc.record
