@@ -9,6 +9,7 @@ ones, where all vectors are compared with it.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -156,15 +157,18 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id: str = "vec_id
         if len(queries) and len(held):
             vectors, ids = _matrix(held["vector"]).astype(float), held["ids"].to_pylist()
             asking, names = _matrix(queries["vector"]).astype(float), queries["id"].to_pylist()
+            # More than two sums of the same products, added in different orders, can differ by.
+            slack = 4 * vectors.shape[1] * np.finfo(float).eps * np.sqrt((vectors**2).sum(axis=1).max())
             for i in range(0, len(asking), 256):
                 rough = asking[i : i + 256] @ vectors.T
-                some = min(2 * k + 2, len(vectors))
-                best = np.argpartition(-rough, some - 1, axis=1)[:, :some]
-                for name, query, near in zip(names[i : i + 256], asking[i : i + 256], best, strict=True):
+                last = max(0, len(vectors) - k - 1)  # the query's own vector may be one of the best
+                least = np.partition(rough, last, axis=1)[:, last]
+                for name, query, scores, border in zip(names[i : i + 256], asking[i : i + 256], rough, least, strict=True):
+                    near = np.flatnonzero(scores >= border - slack * np.sqrt(query @ query))
                     # Summed alike for every pair, so that equal products are equal.
                     exact = (vectors[near] * query).sum(axis=1)
-                    rows = sorted((-s, x) for s, j in zip(exact, near, strict=True) for x in ids[j] if x != name)
-                    found += [(name, x, -s) for s, x in rows[:k]]
+                    rows = heapq.nsmallest(k, ((-s, x) for s, j in zip(exact, near, strict=True) for x in ids[j] if x != name))
+                    found += [(name, x, -s) for s, x in rows]
         columns = zip(*found, strict=True) if found else ([], [], [])
         return pa.table([pa.array(c, t) for c, t in zip(columns, (queries["id"].type, queries["id"].type, pa.float64()), strict=True)],
                         ["query_id", "id", "score"])

@@ -204,6 +204,15 @@ def test_nearest_vectors(spark):
     assert len(found) == 75 * 20 and hits >= 0.9 * 75 * 20
 
 
+def test_ties_go_to_the_smallest_ids(spark):
+    vectors = np.eye(64, dtype=np.float32)
+    vectors[:, 0] = 1  # all have the same product with the first
+    rows = [(100 - i, v.tolist()) for i, v in enumerate(vectors)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(frame, F.col("vec_id") == 100, k=3).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(37, 1.0), (38, 1.0), (39, 1.0)]
+
+
 def test_toxicity_on_held_out_texts():
     pick = np.random.default_rng(7)
     words = [f"w{i}" for i in range(3000)]
