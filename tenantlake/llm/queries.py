@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlake.llm import mixing, near_copies, neighbours, packing, quality, sharding, substrings, token_files, toxicity, warc
+from tenantlake.llm import (
+    fingerprints, mixing, near_copies, neighbours, packing, phrases, quality, sharding, substrings, token_files, toxicity, warc,
+    whitening,
+)
 from tenantlake.llm.tokens import tokenizer_text
 from tenantlake.session import configure
 
@@ -98,3 +101,20 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return neighbours.nearest(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words go together most."""
+    return phrases.collocations(_table(spark, base_dir, "documents"))
+
+
+def near_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document and the group of near ones it is in."""
+    return fingerprints.near_fingerprints(_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All embeddings on their 16 principal components, whitened. A deviation beyond
+    64 bits is null."""
+    found = whitening.whiten(_table(spark, base_dir, "embeddings"))
+    return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").try_cast("long"))
