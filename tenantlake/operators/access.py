@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timecols import ts_literal, utc_day
-from .sequences import ordered_scan, with_chunk
+from .sequences import ordered_scan
 
 _ALL = ["create", "update", "read", "delete", "patch", "list"]
 
@@ -80,8 +80,7 @@ def denied_accesses(audit: DataFrame, policy=POLICY) -> DataFrame:
     )
 
 
-def lease_checks(audit: DataFrame, default_ttl_s: int = DEFAULT_TTL_S, max_ttl_s: int = MAX_TTL_S,
-                 chunk_seconds: int = 3600) -> DataFrame:
+def lease_checks(audit: DataFrame, default_ttl_s: int = DEFAULT_TTL_S, max_ttl_s: int = MAX_TTL_S) -> DataFrame:
     """Match every use to its holder's latest grant at or before it.
 
     Grants and uses are merged into one sequence per holder, grants first on
@@ -94,8 +93,7 @@ def lease_checks(audit: DataFrame, default_ttl_s: int = DEFAULT_TTL_S, max_ttl_s
     )
     grant = F.when(F.col("_use") == 0, F.struct(
         F.col("audit_id").alias("id"), F.col("ts").alias("ts"), F.col("ttl_s").alias("ttl_s")))
-    scanned = ordered_scan(with_chunk(events, "ts", chunk_seconds), ["holder"], ["ts", "_use", "audit_id"],
-                           lasts={"grant": grant})
+    scanned = ordered_scan(events, ["holder"], ["ts", "_use", "audit_id"], lasts={"grant": grant})
     ttl = F.least(F.coalesce(F.col("grant.ttl_s").cast("bigint"), F.lit(default_ttl_s)), F.lit(max_ttl_s))
     lease_end_us = F.unix_micros("grant.ts") + ttl * 1_000_000
     status = (

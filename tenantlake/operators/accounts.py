@@ -26,7 +26,7 @@ from ..functions import validation as V
 from ..functions.timecols import ts_literal, utc_day
 from .documents import extract_fields, select_entries
 from .lineage import cut
-from .sequences import CHUNK, ordered_scan
+from .sequences import ordered_scan
 
 SCHEMA_PREFIX = "account_"
 ID_NAMESPACE = "account_changes"
@@ -247,14 +247,13 @@ def replay(changes: DataFrame, prefix: str = SCHEMA_PREFIX, base: DataFrame | No
     return table.select(*cols)
 
 
-def history(changes: DataFrame, prefix: str = SCHEMA_PREFIX, chunk_changes: int = 1_000_000) -> DataFrame:
+def history(changes: DataFrame, prefix: str = SCHEMA_PREFIX) -> DataFrame:
     """Every version of every account: one row per change that a replay of the
     log applies, with the account's values after it and the time until the
     account's next version.
 
-    A column keeps the value of the last change that set it. The log is scanned
-    in chunks of ``chunk_changes`` numbers, so a busy account's versions spread
-    over many tasks.
+    A column keeps the value of the last change that set it. A busy account's
+    versions spread over many tasks.
     """
     decided = decide_inserts(changes, first_insert_seq(changes), prefix).filter("accepted")
     created = cut(decided.select(*TABLE_COLUMNS, F.col("change_seq").alias("insert_seq")))
@@ -268,8 +267,7 @@ def history(changes: DataFrame, prefix: str = SCHEMA_PREFIX, chunk_changes: int
     later = applied_changes(changes, created).select(
         "account_id", "change_seq", F.col("ts").alias("valid_from"),
         *[F.when(sets, boxed(value)).alias(c) for c, (value, sets) in _new_values().items()])
-    rows = first.unionByName(later, allowMissingColumns=True).withColumn(
-        CHUNK, F.floor(F.col("change_seq") / chunk_changes).cast("long"))
+    rows = first.unionByName(later, allowMissingColumns=True)
     rows = ordered_scan(
         rows, ["account_id"], ["change_seq"], sums={"version": F.lit(1)}, lasts={c: F.col(c) for c in columns},
         leads={"next_seq": "change_seq", "valid_to": "valid_from"})

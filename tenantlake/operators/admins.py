@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .sequences import ordered_scan, with_chunk
+from .sequences import ordered_scan
 
 LIST_SETTINGS = ["admin_emails", "extra_admin_emails"]
 MAX_EMAIL_LEN = 1024
@@ -73,13 +73,13 @@ def admins_by_domain(emails: DataFrame) -> DataFrame:
     )
 
 
-def login_sessions(logins: DataFrame, gap_minutes: int = 30, chunk_seconds: int = 86400) -> DataFrame:
+def login_sessions(logins: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions per trimmed email: a sign-in more than ``gap_minutes`` after
     the previous one starts a new session."""
     rows = logins.withColumn("email_clean", strip_blanks(F.col("email"))).filter(
         F.col("email_clean").isNotNull()).select("email_clean", "login_id", "ts", "success")
     keys, order = ["email_clean"], ["ts", "login_id"]
-    rows = ordered_scan(with_chunk(rows, "ts", chunk_seconds), keys, order, lags={"prev_ts": "ts"})
+    rows = ordered_scan(rows, keys, order, lags={"prev_ts": "ts"})
     gap_us = F.unix_micros("ts") - F.unix_micros("prev_ts")
     starts = F.col("prev_ts").isNull() | (gap_us > gap_minutes * 60 * 1_000_000)
     rows = ordered_scan(rows, keys, order, sums={"session_no": starts.cast("bigint")})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 from .logs import one_per_record_id, with_parsed
-from .sequences import ordered_scan, with_chunk
+from .sequences import ordered_scan
 
 CLIENTS_TAG = "cache.clients"
 SLOWLOG_TAG = "cache.slowlog"
@@ -47,7 +47,7 @@ def client_samples(logs: DataFrame) -> DataFrame:
     return one_per_record_id(samples).select("record_id", "server", "client", "class", "ts", "backlog_mb")
 
 
-def backlog_breaches(samples: DataFrame, limits: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+def backlog_breaches(samples: DataFrame, limits: DataFrame) -> DataFrame:
     """Samples at the hard limit, or in a run above the soft limit for longer
     than the soft time. Runs are per (server, client) in time order."""
     rated = samples.join(F.broadcast(limits), "class", "left")
@@ -55,8 +55,7 @@ def backlog_breaches(samples: DataFrame, limits: DataFrame, chunk_seconds: int =
     hard_on = F.coalesce(F.col("hard_mb") > 0, F.lit(False))
     rated = rated.withColumn("above", soft_on & (F.col("backlog_mb") >= F.col("soft_mb")))
     keys, order = ["server", "client"], ["ts", "record_id"]
-    scanned = ordered_scan(with_chunk(rated, "ts", chunk_seconds), keys, order,
-                           lags={"prev_above": "above"})
+    scanned = ordered_scan(rated, keys, order, lags={"prev_above": "above"})
     starts = F.col("above") & ~F.coalesce(F.col("prev_above"), F.lit(False))
     scanned = ordered_scan(scanned, keys, order,
                            lasts={"run_start": F.when(starts, F.col("ts"))})

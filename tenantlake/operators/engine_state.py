@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import json as J
 from ..functions.timecols import seconds_between, ts_literal
 from .logs import one_per_record_id, with_parsed
-from .sequences import ordered_scan, with_chunk
+from .sequences import ordered_scan
 
 # Declared instance states.
 INSTANCE_STATES = ("running", "stopped", "upgrading", "failed")
@@ -34,7 +34,7 @@ def state_reports(logs: DataFrame) -> DataFrame:
     return one_per_record_id(reports).select("record_id", "ts", "instance", "state")
 
 
-def instance_intervals(reports: DataFrame, as_of: str, chunk_seconds: int = 86400) -> DataFrame:
+def instance_intervals(reports: DataFrame, as_of: str) -> DataFrame:
     """Collapse state reports into intervals per instance.
 
     Reports repeating the previous state are dropped; each remaining one opens
@@ -42,8 +42,7 @@ def instance_intervals(reports: DataFrame, as_of: str, chunk_seconds: int = 8640
     duration runs to ``as_of``.
     """
     keys, order = ["instance"], ["ts", "record_id"]
-    chunked = with_chunk(reports, "ts", chunk_seconds)
-    with_prev = ordered_scan(chunked, keys, order, lags={"prev_state": "state"})
+    with_prev = ordered_scan(reports, keys, order, lags={"prev_state": "state"})
     changes = with_prev.filter(F.col("prev_state").isNull() | (F.col("prev_state") != F.col("state")))
     with_next = ordered_scan(changes.drop("prev_state"), keys, order, leads={"end_ts": "ts"})
     current = F.col("end_ts").isNull()

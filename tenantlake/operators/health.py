@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timecols import exact_seconds_between, ts_literal, utc_day
-from .sequences import CHUNK, ordered_scan, with_chunk
+from .sequences import ordered_scan
 
 # Rules per probe profile: timeout seconds, passes to turn healthy, failures
 # to turn unhealthy, lowest and highest passing code.
@@ -40,19 +40,14 @@ def with_pass(probes: DataFrame, rules: DataFrame) -> DataFrame:
     return rated.withColumn("passed", F.coalesce(passed, F.lit(False)))
 
 
-def health_states(probes: DataFrame, rules: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+def health_states(probes: DataFrame, rules: DataFrame) -> DataFrame:
     """State of every target after each of its probes (in ts, then probe_id
     order), with the state before it as ``prev_state``."""
     keys, order = ["target"], ["ts", "probe_id"]
-    rows = with_chunk(with_pass(probes, rules), "ts", chunk_seconds)
-    rows = ordered_scan(rows, keys, order, lags={"prev_passed": "passed"},
-                        sums={"n": F.lit(1)}, leads={"next_ts": "ts"})
-    run_starts = F.col("prev_passed").isNull() | (F.col("prev_passed") != F.col("passed"))
-    rows = ordered_scan(rows, keys, order, lasts={"run_first": F.when(run_starts, F.col("n"))})
-    run_length = F.col("n") - F.col("run_first") + 1
+    rows = ordered_scan(with_pass(probes, rules), keys, order, runs={"run": "passed"}, leads={"next_ts": "ts"})
     event = (
-        F.when(F.col("passed") & (run_length >= F.col("up")), F.lit("healthy"))
-        .when(~F.col("passed") & (run_length >= F.col("down")), F.lit("unhealthy"))
+        F.when(F.col("passed") & (F.col("run") >= F.col("up")), F.lit("healthy"))
+        .when(~F.col("passed") & (F.col("run") >= F.col("down")), F.lit("unhealthy"))
     )
     rows = ordered_scan(rows, keys, order, lasts={"set_state": event}, lasts_before={"prev_set_state": event})
     rows = rows.withColumn("state", F.coalesce(F.col("set_state"), F.lit("initial"))).withColumn(
@@ -125,14 +120,14 @@ def probe_latency_quantiles(probes: DataFrame) -> DataFrame:
 def outages(states: DataFrame) -> DataFrame:
     """Each spell in which a target was unhealthy: its first probe, and the time
     at which the target was healthy again (NULL: not yet)."""
-    changes = with_chunk(states.filter(F.col("state") != F.col("prev_state")), "ts", 86_400)
-    changes = ordered_scan(changes.select("target", "ts", "probe_id", "state", CHUNK), ["target"], ["ts", "probe_id"],
+    changes = states.filter(F.col("state") != F.col("prev_state"))
+    changes = ordered_scan(changes.select("target", "ts", "probe_id", "state"), ["target"], ["ts", "probe_id"],
                            leads={"end_ts": "ts"})
     return changes.filter(F.col("state") == "unhealthy").select(
         "probe_id", "target", F.col("ts").alias("start_ts"), "end_ts")
 
 
-def outage_impact(spells: DataFrame, events: DataFrame, counts: list[str], chunk_seconds: int = 60) -> DataFrame:
+def outage_impact(spells: DataFrame, events: DataFrame, counts: list[str]) -> DataFrame:
     """Sums of the columns ``counts`` of ``events`` (by ``ts``) within each spell,
     from its start up to but not at its end.
 
@@ -146,7 +141,7 @@ def outage_impact(spells: DataFrame, events: DataFrame, counts: list[str], chunk
     # Events of one instant are added up first; an end comes before them.
     summed = events.groupBy("ts").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
     rows = ends.unionByName(summed.withColumn("side", F.lit(2)), allowMissingColumns=True).withColumn("all", F.lit(0))
-    rows = ordered_scan(with_chunk(rows, "ts", chunk_seconds), ["all"], ["ts", "side"],
+    rows = ordered_scan(rows, ["all"], ["ts", "side"],
                         sums={f"until_{c}": F.col(c) for c in counts})
     within = rows.filter(F.col("side") != 2).groupBy("probe_id").agg(
         *[F.sum(F.col("side") * F.col(f"until_{c}")).alias(c) for c in counts])

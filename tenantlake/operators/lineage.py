@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from ..session import run_dir
+
 
 def cut(df: DataFrame) -> DataFrame:
     """``df``'s rows written to the session's checkpoint folder, as a
@@ -21,3 +23,13 @@ def cut(df: DataFrame) -> DataFrame:
         return kept.checkpoint()
     finally:
         kept.unpersist()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the session's shared folder and read back.
+
+    Unlike ``cut``, later jobs read only the columns and row groups they need.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

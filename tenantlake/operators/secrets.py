@@ -45,8 +45,6 @@ from .sequences import ordered_scan
 FOLD_SCHEMA = (
     "kind string, mount string, path string, seg long, version long, op_id long, ts timestamp, made_json string"
 )
-OP_CHUNK = 1 << 16
-SEG_CHUNK = 1 << 12
 PROVISIONAL_START = 1 << 40
 
 
@@ -132,7 +130,6 @@ def _segments(ops: DataFrame) -> DataFrame:
     slim = ops.select(
         "mount", "path", "op_id", "ts", "op",
         F.when(F.col("data").isNotNull(), F.to_json("data")).alias("data_json"), "versions",
-        F.floor(F.col("op_id") / OP_CHUNK).alias("_chunk"),
     )
     seg = ordered_scan(slim, ["mount", "path"], ["op_id"], sums={"seg": (F.col("op") == "put").cast("long")})
     return seg.filter(F.col("seg") > 0)
@@ -153,8 +150,7 @@ def _fold(segs: DataFrame, starts: DataFrame | None) -> DataFrame:
 
 def _starts(counts: DataFrame) -> DataFrame:
     """Start version of every segment: its number plus earlier accepted patches."""
-    summary = counts.select("mount", "path", "seg", F.col("version").cast("long").alias("n"),
-                            F.floor(F.col("seg") / SEG_CHUNK).alias("_chunk"))
+    summary = counts.select("mount", "path", "seg", F.col("version").cast("long").alias("n"))
     scanned = ordered_scan(summary, ["mount", "path"], ["seg"], sums={"through": F.col("n")})
     return scanned.select("mount", "path", "seg", (F.col("seg") + F.col("through") - F.col("n")).alias("start"))
 
