@@ -13,20 +13,15 @@ Per ``(mount, path)``, operations apply in ``op_id`` order:
 Whether a patch is accepted depends on earlier operations of its path, but
 only since the last put: a put starts a fresh current version. Each path's
 log is therefore cut into segments at its puts, and segments are folded in
-parallel (operations before a path's first put change nothing). A segment's
-outcome depends on one number from outside, the version its put creates,
-which is one more than the versions made before it: a prefix sum of earlier
-segments' accepted patch counts. Segments are folded with provisional start
-numbers, the starts are recomputed from the counts, and the fold repeats
-until no count changes; every round settles at least the earliest segment
-whose count changed, and in practice one extra round suffices. Each round is
-checkpointed to the shared folder.
+parallel (operations before a path's first put change nothing). The one number
+that a segment needs from outside, the version its put creates, is found by
+``version_numbers``.
 
 Within a segment, operations sorted by ``op_id`` stream through pandas
-(Arrow batches) keeping O(1) state. The fold emits one row per new version,
+(Arrow batches) keeping O(1) state. The fold emits one row per new version and
 one row per flag change (delete, undelete, destroy) resolved to a version
-number, and one count row per segment; the final flags of every version are
-an ordinary Spark aggregation over the flag changes.
+number; the final flags of every version are an ordinary Spark aggregation over
+the flag changes.
 """
 
 from __future__ import annotations
@@ -39,13 +34,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timecols import ts_literal
-from .lineage import cut
+from .lineage import stored
 from .sequences import ordered_scan
+from .version_numbers import first_versions
 
 FOLD_SCHEMA = (
     "kind string, mount string, path string, seg long, version long, op_id long, ts timestamp, made_json string"
 )
-PROVISIONAL_START = 1 << 40
 
 
 def _fields(text) -> dict:
@@ -54,10 +49,9 @@ def _fields(text) -> dict:
 
 def _fold_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     key = None
-    start = count = 0
+    count = 0
     deleted = destroyed = False
     fields: dict = {}
-    accepted = 0
     for pdf in batches:
         ts_dtype = pdf["ts"].dtype
         out = {c: [] for c in ("kind", "mount", "path", "seg", "version", "op_id", "ts", "made_json")}
@@ -72,20 +66,14 @@ def _fold_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             out["ts"].append(ts)
             out["made_json"].append(made)
 
-        def close():
-            if key is not None:
-                emit("count", accepted, None, None)
-
-        names = ("mount", "path", "seg", "start", "op_id", "ts", "op", "data_json", "versions")
+        names = ("mount", "path", "seg", "first", "op_id", "ts", "op", "data_json", "versions")
         for mount, path, seg, first, op_id, ts, op, data_json, targets in zip(*[pdf[c].tolist() for c in names]):
             if key != (mount, path, seg):
-                close()
-                key = (mount, path, seg)
-                start, count, accepted = int(first), 0, 0
+                key, count = (mount, path, seg), 0
                 deleted = destroyed = False
                 fields = {}
             if op == "put":
-                count, fields = start, _fields(data_json)
+                count, fields = int(first), _fields(data_json)
                 emit("put", count, op_id, ts, json.dumps(fields, sort_keys=True))
             elif op == "patch":
                 if deleted or destroyed:
@@ -96,7 +84,7 @@ def _fold_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         merged.pop(name, None)
                     else:
                         merged[name] = value
-                count, fields, accepted = count + 1, merged, accepted + 1
+                count, fields = count + 1, merged
                 emit("patch", count, op_id, ts, json.dumps(fields, sort_keys=True))
             elif op == "delete":
                 deleted = True
@@ -118,56 +106,25 @@ def _fold_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frame["op_id"] = pd.array(out["op_id"], dtype="Int64")
         frame["ts"] = pd.Series(out["ts"], dtype=ts_dtype)
         yield frame
-    if key is not None:
-        yield pd.DataFrame({"kind": ["count"], "mount": [key[0]], "path": [key[1]], "seg": [key[2]],
-                            "version": [accepted], "op_id": pd.array([None], dtype="Int64"),
-                            "ts": pd.Series([None], dtype="datetime64[us]"), "made_json": [None]})
 
 
 def _segments(ops: DataFrame) -> DataFrame:
-    """Operations after each path's first put, with their segment number
-    (the count of puts so far)."""
+    """Operations from each path's first put on, with their segment number
+    (the puts so far) and the patches so far."""
     slim = ops.select(
         "mount", "path", "op_id", "ts", "op",
         F.when(F.col("data").isNotNull(), F.to_json("data")).alias("data_json"), "versions",
     )
-    seg = ordered_scan(slim, ["mount", "path"], ["op_id"], sums={"seg": (F.col("op") == "put").cast("long")})
+    seg = ordered_scan(slim, ["mount", "path"], ["op_id"], sums={"seg": F.col("op") == "put", "patched": F.col("op") == "patch"})
     return seg.filter(F.col("seg") > 0)
 
 
-def _fold(segs: DataFrame, starts: DataFrame | None) -> DataFrame:
-    if starts is None:
-        rows = segs.withColumn("start", F.lit(PROVISIONAL_START))
-    else:
-        rows = segs.join(starts, ["mount", "path", "seg"], "left").withColumn(
-            "start", F.coalesce(F.col("start"), F.lit(PROVISIONAL_START)))
-    return (
-        rows.repartition("mount", "path", "seg")
-        .sortWithinPartitions("mount", "path", "seg", "op_id")
-        .mapInPandas(_fold_segments, FOLD_SCHEMA)
-    )
-
-
-def _starts(counts: DataFrame) -> DataFrame:
-    """Start version of every segment: its number plus earlier accepted patches."""
-    summary = counts.select("mount", "path", "seg", F.col("version").cast("long").alias("n"))
-    scanned = ordered_scan(summary, ["mount", "path"], ["seg"], sums={"through": F.col("n")})
-    return scanned.select("mount", "path", "seg", (F.col("seg") + F.col("through") - F.col("n")).alias("start"))
-
-
 def fold_versions(ops: DataFrame) -> DataFrame:
-    """The fold's rows (versions, flag changes, counts) with settled starts."""
-    segs = cut(_segments(ops))
-    folded = cut(_fold(segs, None))
-    counts = folded.filter(F.col("kind") == "count").select("mount", "path", "seg", "version")
-    while True:
-        folded = cut(_fold(segs, _starts(counts)))
-        new_counts = folded.filter(F.col("kind") == "count").select("mount", "path", "seg", "version")
-        changed = new_counts.join(counts.withColumnRenamed("version", "_old"), ["mount", "path", "seg"]).filter(
-            F.col("version") != F.col("_old")).limit(1).count()
-        if changed == 0:
-            return folded
-        counts = new_counts
+    """The fold's rows: versions and flag changes."""
+    segments = _segments(ops)
+    keys = ["mount", "path", "seg"]
+    return stored(segments.join(first_versions(segments), keys).repartition(*keys).sortWithinPartitions(
+        *keys, "op_id").mapInPandas(_fold_segments, FOLD_SCHEMA), "secret-versions")
 
 
 def version_history(ops: DataFrame) -> DataFrame:
