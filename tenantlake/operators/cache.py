@@ -50,7 +50,7 @@ def client_samples(logs: DataFrame) -> DataFrame:
 def backlog_breaches(samples: DataFrame, limits: DataFrame) -> DataFrame:
     """Samples at the hard limit, or in a run above the soft limit for longer
     than the soft time. Runs are per (server, client) in time order."""
-    rated = samples.join(F.broadcast(limits), "class", "left")
+    rated = samples.join(limits, "class", "left")
     soft_on = F.coalesce(F.col("soft_mb") > 0, F.lit(False))
     hard_on = F.coalesce(F.col("hard_mb") > 0, F.lit(False))
     rated = rated.withColumn("above", soft_on & (F.col("backlog_mb") >= F.col("soft_mb")))

@@ -8,6 +8,8 @@ failures in a row; otherwise it keeps its state, starting from ``initial``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def health_rules(spark: SparkSession, rows=HEALTH_RULES) -> DataFrame:
 
 def with_pass(probes: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the profile's thresholds and ``passed``. Unknown profiles fail."""
-    rated = probes.join(F.broadcast(rules), "profile", "left")
+    rated = probes.join(rules, "profile", "left")
     passed = (
         F.col("code").isNotNull() & F.col("latency_ms").isNotNull()
         & F.col("code").between(F.col("code_min"), F.col("code_max"))
@@ -40,22 +42,39 @@ def with_pass(probes: DataFrame, rules: DataFrame) -> DataFrame:
     return rated.withColumn("passed", F.coalesce(passed, F.lit(False)))
 
 
-def health_states(probes: DataFrame, rules: DataFrame) -> DataFrame:
-    """State of every target after each of its probes (in ts, then probe_id
-    order), with the state before it as ``prev_state``."""
-    keys, order = ["target"], ["ts", "probe_id"]
-    rows = ordered_scan(with_pass(probes, rules), keys, order, runs={"run": "passed"}, leads={"next_ts": "ts"})
+KNOWN_SCHEMA = "target string, probe_id long, passed boolean, run long, state string"
+
+
+def health_states(probes: DataFrame, rules: DataFrame, order: Sequence[str] = ("ts", "probe_id"),
+                  known: DataFrame | None = None) -> DataFrame:
+    """State of every target after each of its probes (in the order of the columns
+    ``order``), with the state before it as ``prev_state`` and, as ``run``, how many
+    probes in a row have passed or failed alike.
+
+    ``known`` (``KNOWN_SCHEMA``) holds the last earlier probe of targets for which
+    these probes continue a history; its rows are returned as well. The columns
+    ``order`` must then be among its own.
+    """
+    keys, rows = ["target"], with_pass(probes, rules).withColumns(
+        {"known_run": F.lit(None).cast("long"), "known_state": F.lit(None).cast("string")})
+    if known is not None:
+        rows = rows.unionByName(known.withColumnsRenamed({"run": "known_run", "state": "known_state"}), allowMissingColumns=True)
+    rows = ordered_scan(rows, keys, order, runs={"run": "passed"}, sums={"n": F.lit(1)}, leads={"next_ts": "ts"},
+                        lasts={"earlier": F.col("known_run")})
+    # A run that reaches back to the known probe goes on from there.
+    rows = rows.withColumn("run", F.col("run") + F.when(F.col("run") == F.col("n"), F.coalesce("earlier", F.lit(1)) - 1).otherwise(0))
     event = (
-        F.when(F.col("passed") & (F.col("run") >= F.col("up")), F.lit("healthy"))
+        F.when(F.col("known_state").isNotNull(), F.col("known_state"))
+        .when(F.col("passed") & (F.col("run") >= F.col("up")), F.lit("healthy"))
         .when(~F.col("passed") & (F.col("run") >= F.col("down")), F.lit("unhealthy"))
     )
     rows = ordered_scan(rows, keys, order, lasts={"set_state": event}, lasts_before={"prev_set_state": event})
     rows = rows.withColumn("state", F.coalesce(F.col("set_state"), F.lit("initial"))).withColumn(
-        "prev_state", F.coalesce(F.col("prev_set_state"), F.lit("initial")))
+        "prev_state", F.coalesce("known_state", "prev_set_state", F.lit("initial")))
     return rows.select(
         "probe_id", "target", "profile", "ts", "passed", "state",
         "prev_state",
-        "next_ts",
+        "next_ts", "run",
     )
 
 

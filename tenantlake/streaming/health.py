@@ -2,72 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..operators.health import HEALTH_RULES, health_rules, with_pass
-from .runtime import run_to_end, start
+from ..operators.health import HEALTH_RULES, KNOWN_SCHEMA, health_rules, health_states
+from .runtime import fan_out, read_batches, write_batch
 
 CHANGE_SCHEMA = "target string, probe_id long, ts timestamp, state string"
-STATE_SCHEMA = "state string, last_passed boolean, run long, last_probe long"
-
-
-def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one target's state over its probes of this micro-batch, in
-    probe_id (arrival) order, and emit the probes that change it."""
-    probes = pd.concat(list(batches), ignore_index=True).sort_values("probe_id", kind="stable")
-    if state.exists:
-        current, last_passed, run, last_probe = state.get
-    else:
-        current, last_passed, run, last_probe = "initial", None, 0, -1
-    out = {"target": [], "probe_id": [], "ts": [], "state": []}
-    cols = [probes[c].tolist() for c in ("probe_id", "ts", "passed", "up", "down")]
-    for probe_id, ts, passed, up, down in zip(*cols):
-        if probe_id <= last_probe:
-            continue
-        passed = bool(passed)
-        run = run + 1 if last_passed is not None and passed == last_passed else 1
-        last_passed, last_probe = passed, probe_id
-        new = current
-        if passed and up is not None and not pd.isna(up) and run >= up:
-            new = "healthy"
-        elif not passed and down is not None and not pd.isna(down) and run >= down:
-            new = "unhealthy"
-        if new != current:
-            out["target"].append(key[0])
-            out["probe_id"].append(probe_id)
-            out["ts"].append(ts)
-            out["state"].append(new)
-            current = new
-    state.update((current, last_passed, run, last_probe))
-    frame = pd.DataFrame(out)
-    frame["probe_id"] = frame["probe_id"].astype("int64")
-    frame["ts"] = pd.Series(out["ts"], dtype=probes["ts"].dtype)
-    yield frame
 
 
-def health_changes(stream: DataFrame, rules: DataFrame) -> DataFrame:
-    """State changes per target; state survives across micro-batches."""
-    rated = with_pass(stream, rules).select("target", "probe_id", "ts", "passed", "up", "down")
-    return rated.groupBy("target").applyInPandasWithState(
-        _track, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def known_states(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """Each target's last probe, run and state, as the newest micro-batch left them."""
+    states = read_batches(spark, root, KNOWN_SCHEMA, before)
+    newest = states.agg(F.max("batch_id")).first()[0]
+    return states.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
 def health_stream(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, rules=HEALTH_RULES,
                   once: bool = True):
-    """Emit every health change to a file sink (exactly once across restarts)."""
-    changes = health_changes(stream, health_rules(spark, rules))
-    query = start(changes.writeStream.format("parquet").option("path", out).outputMode("append"),
-                  checkpoint, once)
-    if once:
-        run_to_end(query)
-    return query
+    """Emit every health change, in order of arrival (``probe_id``), across restarts.
+
+    A micro-batch is scanned like a table of probes that continues each target's
+    known state, so one busy target's probes spread over many tasks. Changes go to a
+    folder of their own for each micro-batch under ``out``, the targets' states to one
+    under ``<out>_states``; a repeated micro-batch starts from the same states and
+    replaces both. Probes that arrived before a target's last one are passed over.
+    """
+    states_root = f"{out}_states"
+
+    def track(probes: DataFrame, batch_id: int) -> None:
+        known = known_states(spark, states_root, before=batch_id)
+        last = known.select("target", F.col("probe_id").alias("last_probe"))
+        fresh = probes.join(last, "target", "left").where("last_probe is null or probe_id > last_probe").drop("last_probe")
+        states = health_states(fresh, health_rules(spark, rules), ["probe_id"], known)
+        write_batch(batch_changes(states), out, batch_id)
+        write_batch(states.groupBy("target").agg(F.max_by(F.struct("probe_id", "passed", "run", "state"), "probe_id").alias("s"))
+                    .select("target", "s.*"), states_root, batch_id)
+
+    return fan_out(stream, [track], checkpoint, once)
 
 
 def batch_changes(states: DataFrame) -> DataFrame:
-    """The same changes from a batch of states (``prev_state`` given)."""
+    """The probes that changed their target's state."""
     return states.filter(F.col("state") != F.col("prev_state")).select("target", "probe_id", "ts", "state")

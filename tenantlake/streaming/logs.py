@@ -3,8 +3,6 @@ volumes, and redelivery removal."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from ..functions import json as J
 from ..functions.patterns import matches_collector
 from ..functions.timecols import event_time, utc_day
 from ..operators.logs import index_name
-from .runtime import run_to_end, start, write_batch
+from .runtime import batch_folder, fan_out, run_to_end, start, write_batch
 
 STORE_COLUMNS = ["record_id", "received_at", "event_ts", "tag", "container", "record", "corrupt",
                  "log_name", "log_type", "log_date", "index_name"]
@@ -36,19 +34,18 @@ def ingest_daily(stream: DataFrame, store: str, echo: str, checkpoint: str, pref
     """Run the pipeline: every record into the store under its UTC event day
     (however late it is), and the same records echoed as JSON lines.
 
-    Both sinks are Spark's exactly-once file sinks with their own checkpoint,
-    so a restart after a stop neither loses nor repeats a record.
+    The stream is read and parsed once for both. Within a day, and in the echo,
+    each micro-batch has a folder of its own, which a repeated one replaces.
     """
-    enriched = enrich(stream, prefix)
-    store_q = start(enriched.writeStream.format("parquet").partitionBy("log_date").option("path", store),
-                    os.path.join(checkpoint, "store"), once)
-    echo_q = start(enriched.select(F.to_json(F.struct(*STORE_COLUMNS)).alias("value"))
-                   .writeStream.format("text").option("path", echo),
-                   os.path.join(checkpoint, "echo"), once)
-    if once:
-        run_to_end(store_q)
-        run_to_end(echo_q)
-    return store_q, echo_q
+    def store_days(rows: DataFrame, batch_id: int) -> None:
+        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("log_date", "batch_id").parquet(store)
+
+    def echo_lines(rows: DataFrame, batch_id: int) -> None:
+        rows.select(F.to_json(F.struct(*STORE_COLUMNS)).alias("value")).write.mode("overwrite").text(
+            batch_folder(echo, batch_id))
+
+    return fan_out(enrich(stream, prefix), [store_days, echo_lines], checkpoint, once)
 
 
 STORE_SCHEMA = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,28 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def fan_out(stream: DataFrame, sinks: Sequence[Callable[[DataFrame, int], None]], checkpoint: str,
+            once: bool = True) -> StreamingQuery:
+    """Hand every micro-batch of ``stream`` to every sink, reading it once.
+
+    A sink is called with the rows and the micro-batch's number, and must replace
+    what an earlier attempt of that number wrote. After a stop between two sinks
+    the whole micro-batch is repeated, so no sink loses or repeats a row.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        rows = df.persist()
+        try:
+            for sink in sinks:
+                sink(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    query = start(stream.writeStream.foreachBatch(write), checkpoint, once)
+    if once:
+        run_to_end(query)
+    return query
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tenantlake.operators import accounts as AC
@@ -14,7 +15,7 @@ from tenantlake.streaming import accounts as SA
 from tenantlake.streaming import alerts, intake
 from tenantlake.streaming import health as SH
 from tenantlake.streaming import logs as SL
-from tenantlake.streaming.runtime import latest_per_key, read_batches, read_stream
+from tenantlake.streaming.runtime import fan_out, latest_per_key, read_batches, read_stream, write_batch
 
 
 def _land(df, folder, name, order, n_files, start=0, stop=None):
@@ -93,6 +94,30 @@ def test_health_stream_equals_batch_in_arrival_order(spark, sf001, scratch):
     assert got.exceptAll(want).count() == 0
 
 
+def test_a_stop_between_two_sinks_loses_and_repeats_nothing(spark, sf001, scratch):
+    probes = read_table(spark, sf001, "probes")
+    _land(probes, os.path.join(scratch, "src"), "probes", ["probe_id"], 3)
+    first, second = os.path.join(scratch, "first"), os.path.join(scratch, "second")
+    stops = [1]
+
+    def fragile(rows, batch_id):
+        if batch_id in stops:
+            stops.remove(batch_id)
+            raise OSError("stopped for this test")
+        write_batch(rows, second, batch_id)
+
+    def run():
+        stream = read_stream(spark, os.path.join(scratch, "src"), "probes", max_files_per_trigger=1)
+        fan_out(stream, [lambda rows, batch_id: write_batch(rows, first, batch_id), fragile], os.path.join(scratch, "ck"))
+
+    with pytest.raises(Exception, match="stopped for this test"):
+        run()
+    run()
+    for out in (first, second):
+        stored = spark.read.parquet(out).drop("batch_id")
+        assert stored.count() == probes.count() and stored.exceptAll(probes.select(*stored.columns)).count() == 0
+
+
 def test_stateless_streams_equal_batch(spark, sf001, scratch):
     audit = read_table(spark, sf001, "audit_log")
     out, ck = os.path.join(scratch, "denied"), os.path.join(scratch, "ck")
