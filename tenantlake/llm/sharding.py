@@ -53,7 +53,9 @@ def _flow(spark, counts: DataFrame, n_shards: int, n_virtual: int) -> DataFrame:
     rows with the shard that takes them and their first slot there."""
     points = (
         spark.range(n_shards * n_virtual)
-        .select(F.pmod("id", F.lit(n_shards)).alias("shard"), _place(F.col("id"), F.lit("point")).alias("tick"))
+        .select(F.floor(F.col("id") / n_virtual).alias("shard"), F.pmod("id", F.lit(n_virtual)).alias("number"))
+        # A point's place depends on its own shard and number alone, so that it stays when shards are added.
+        .select("shard", _place("shard", "number", F.lit("point")).alias("tick"))
         .groupBy("tick").agg(F.min("shard").alias("point"))
     )
     # One point for each shard wherever it fell, so that no shard lacks a place.

@@ -78,6 +78,15 @@ def test_shards_are_equally_long(spark):
     assert len({r.tick for r in rows}) == 1003 and sum(r.moved for r in rows) < 250
 
 
+def test_one_more_shard_moves_few_keys(spark):
+    keys = spark.range(100_000).withColumnRenamed("id", "tick")
+    before, after = (sharding.assign_shards(keys, "tick", n).select("tick", F.col("shard").alias(f"s{n}")) for n in (24, 25))
+    both = before.join(after, "tick")
+    assert both.where("s24 != s25").count() < 20_000
+    sizes = [r["count"] for r in both.groupBy("s25").count().collect()]
+    assert set(sizes) == {4000}
+
+
 def test_quality_measures_and_shared_lines(spark):
     pick = np.random.default_rng(3)
     rows = [(i, " ".join(f"w{x}" for x in pick.integers(0, 900, 60)) + "\nShared  Line", "host") for i in range(30)]
