@@ -2,7 +2,11 @@
 
 ``try_parse_json`` ignores whatever follows the first value of a text. Texts are
 therefore parsed as the first element of an array that ends with a marker: only
-if the text is exactly one value is the marker the second element.
+if the text is exactly one value is the marker the second element. The marker is a
+digest of the text, which the text itself can't hold.
+
+A variant keeps a number's value but not how it was written (``1.50``, ``1e2``);
+``written_numbers`` keeps that too.
 """
 
 from __future__ import annotations
@@ -16,18 +20,36 @@ JSON_BLANKS = " \t\n\r"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-_MARKER = "end-of-document"
-
-
 def parse(text: Column) -> Column:
     """Parse JSON text into a variant; NULL when it is not exactly one valid JSON
     value."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
-    alone = F.try_variant_get(wrapped, "$[1]", "string") == _MARKER
+    marker = F.md5(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
+    alone = F.try_variant_get(wrapped, "$[1]", "string") == marker
     # Unlike a CASE, this always evaluates both uses of ``wrapped``, so Spark parses once.
     return F.get(F.array(F.try_variant_get(wrapped, "$[0]", "variant")), F.when(alone, F.lit(0)))
 
 
+# Numbers that a variant may print in another way, and a number after anything but
+# numbers: strings are passed over whole.
+_REWRITTEN = r"[0-9][.eE]|-0|[0-9]{19}"
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def written_numbers(text: Column) -> Column:
+    """``text`` as a variant whose numbers are strings, as written, after a control
+    character that tells them from other strings (see ``as_text``). NULL where no
+    number needs it."""
+    marked = F.regexp_replace(text, _NEXT_NUMBER, r'$1"\\u0001$2"')
+    return F.when(text.rlike(_REWRITTEN), F.try_parse_json(marked))
+
+
+def as_text(value: Column) -> Column:
+    """A variant as text: strings unquoted, everything else as JSON."""
+    string = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return F.coalesce(F.ltrim(string, F.lit("\x01")), F.regexp_replace(F.to_json(value), r'"\\u0001([^"]*)"', "$1"))
+
+
 def is_object(text: Column, doc: Column | None = None) -> Column:
     """True when ``text`` is exactly one syntactically valid JSON object."""
     doc = parse(text) if doc is None else doc

@@ -7,6 +7,9 @@ import json
 import os
 import random
 
+from pyspark.sql import functions as F
+
+from tenantlake.functions import json as J
 from tenantlake.operators import logs as L
 from tenantlake.operators import messages as M
 from tenantlake.operators import network as N
@@ -101,11 +104,28 @@ def test_envelope_statuses_and_fields(spark):
                    ("missing_required", {"b": "x"}), ("bad_json", None), ("bad_json", None)]
 
 
+def test_numbers_stay_as_written(spark):
+    registry = spark.createDataFrame([(1, "s", 1, json.dumps({"properties": {c: {} for c in "abcdef"}}))], SCHEMAS["schema_registry"])
+    # Made-up messages; the second one's strings look like numbers.
+    values = [b'{"schema_id": 1, "payload": {"a": 1.50, "b": [1e2, -0.0], "c": "1.50", "d": 7, "e": 123456789012345678901234567890.10}}',
+              b'{"schema_id": 1, "payload": {"a": "x\\\", 2.0", "b": {"1.0": 3.00}, "c": true, "f": "5"}}']
+    got = [r.fields for r in M.decode_envelopes(_messages(spark, values), registry).orderBy("offset").collect()]
+    assert got == [{"a": "1.50", "b": "[1e2,-0.0]", "c": "1.50", "d": "7", "e": "123456789012345678901234567890.10"},
+                   {"a": 'x", 2.0', "b": '{"1.0":3.00}', "c": "true", "f": "5"}]
+
+
+def test_text_after_an_object_is_never_taken_for_its_end(spark):
+    texts = ['{"a":1}', '{"a":1},"end-of-document"', '{"a":1}],["x"', '{"a":1} x', ' {"a":1}\n']
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(J.is_object(F.col("t")).alias("ok")).collect()
+    assert [r.ok for r in rows] == [True, False, False, False, True]
+
+
 def test_messages_go_to_live_tenants_only(spark):
     value = b'{"schema_id": 1, "payload": {}}'
     live = spark.createDataFrame([("account_1",), ("account_1",)], "schema_name string")
     rows = [_messages(spark, [value, b"{}"], key=k) for k in (b"account_1", b"Account_1", None)]
     routed = M.route_to_tenants(rows[0].union(rows[1]).union(rows[2]), live).collect()
+    assert {(bytes(r.value), bytes(r.key or b"").decode()) for r in routed} == {(value, r.tenant or "") for r in routed}
     assert sorted((r.tenant or "", r.schema_name, r.orphan) for r in routed) == [
         ("", None, True), ("Account_1", None, True), ("account_1", "account_1", False)]
 
