@@ -1,7 +1,8 @@
 """Secret-store access: role policy decisions, login leases, retention.
 
-The audit log holds logins (lease grants) and accesses. Policy rules are a
-few path prefixes, compiled into one CASE expression; the lease of each
+The audit log holds logins (lease grants) and accesses. The role policy's few
+path prefixes are compiled into one CASE expression; policies kept as a table, of
+any size, are looked up by path prefix. The lease of each
 access is found with an as-of scan per holder that stays parallel when one
 holder makes a large share of all accesses.
 """
@@ -58,6 +59,43 @@ def policy_decisions(audit: DataFrame, policy=POLICY) -> DataFrame:
                                   rule.alias("rule"), allowed.alias("allowed"))
 
 
+def least_privilege(audit: DataFrame, policy=POLICY) -> DataFrame:
+    """The narrowest policy of each holder that still allows every access that
+    ``policy`` allowed it: a pattern for each folder it used, with the operations
+    used there, their number and the last time."""
+    _, allowed = policy_columns(F.col("path"), F.col("operation"), policy)
+    folder = F.regexp_extract("path", r"(?s)^(?:.*/)?", 0)
+    return (
+        accesses(audit).filter(allowed)
+        .groupBy("holder", F.concat(folder, F.lit("*")).alias("pattern"))
+        .agg(F.array_sort(F.collect_set("operation")).alias("capabilities"),
+             F.count(F.lit(1)).alias("n_accesses"), F.max("ts").alias("last_used"))
+    )
+
+
+def decisions_by_table(audit: DataFrame, policies: DataFrame) -> DataFrame:
+    """``policy_decisions`` under policies that are given as rows: ``pattern`` (a
+    prefix ending in ``*``), ``capabilities`` and, where each holder has rules of its
+    own, ``holder``.
+
+    A path is cut to each length that some pattern has, and the cuts are joined to
+    the patterns by equality. So the work grows with the number of different
+    lengths, not with the number of rules, and each path is looked up once.
+    """
+    own = [c for c in ("holder",) if c in policies.columns]
+    rules = policies.withColumn("_prefix", F.rtrim("pattern", F.lit("*")))
+    # No more values than the longest pattern has characters.
+    lengths = sorted(r[0] for r in rules.select(F.length("_prefix")).distinct().collect())
+    used = accesses(audit)
+    cuts = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("path"))
+    paths = used.select(*own, "path").distinct().withColumn("_length", F.explode(cuts))
+    found = paths.withColumn("_prefix", F.expr("substring(path, 1, _length)")).join(rules, [*own, "_prefix"]).groupBy(
+        *own, "path").agg(F.max_by(F.struct("pattern", "capabilities"), "_length").alias("_rule"))
+    return used.join(found, [*own, "path"], "left").select(
+        "audit_id", "holder", "operation", "path", F.col("_rule.pattern").alias("rule"),
+        F.coalesce(F.array_contains("_rule.capabilities", F.col("operation")), F.lit(False)).alias("allowed"))
+
+
 def access_summary(audit: DataFrame, policy=POLICY) -> DataFrame:
     """Daily allowed and denied accesses per holder and mount."""
     _, allowed = policy_columns(F.col("path"), F.col("operation"), policy)

@@ -67,6 +67,33 @@ def policy_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.policy_decisions(_table(spark, base_dir, "audit_log"))
 
 
+def least_privilege_policies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every holder the narrowest policy that still allows all it did, written as
+    a table. All past accesses are then checked against that table; those whose
+    verdict would change are written beside it, under ``changed_verdicts``."""
+    audit = _table(spark, base_dir, "audit_log")
+    root = run_dir(spark, "least_privilege_policies")
+    written, policies = os.path.join(root, "policies"), A.least_privilege(audit)
+    policies.write.parquet(written)
+    policies = spark.read.schema(policies.schema).parquet(written)
+    before = A.policy_decisions(audit).select("audit_id", F.col("allowed").alias("was_allowed"))
+    after = A.decisions_by_table(audit, policies)
+    after.join(before, "audit_id").filter("allowed != was_allowed").write.parquet(os.path.join(root, "changed_verdicts"))
+    return policies
+
+
+LEAST_PRIVILEGE_POLICIES_SQL = """
+SELECT holder, regexp_extract(path, '^(?:.*/)?', 0, 's') || '*' AS pattern, list_sort(list(DISTINCT operation)) AS capabilities,
+       count(*) AS n_accesses, max(ts) AS last_used
+FROM audit_log
+WHERE path IS NOT NULL AND (
+  (operation = 'read' AND regexp_matches(path, '^ops/(data|metadata)/'))
+  OR (operation IN ('create', 'update', 'read', 'delete', 'patch', 'list')
+      AND regexp_matches(path, '^(user|edge)/(data|metadata|destroy)/')))
+GROUP BY ALL
+"""
+
+
 def secret_access_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily allowed and denied accesses per holder and mount."""
     return A.access_summary(_table(spark, base_dir, "audit_log"))

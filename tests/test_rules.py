@@ -1,6 +1,7 @@
 """Hand-written cases for health, secrets, access policy, leases, networks and settings."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -91,6 +92,22 @@ def test_policy_longest_prefix_and_deny(spark):
     assert got == {1: ("ops/data/*", True), 2: ("ops/metadata/*", False), 3: (None, False)}
 
 
+def test_policies_as_rows_equal_a_plain_search(spark):
+    pick = random.Random(2)
+    folder = lambda n: "".join(pick.choice("ab/é") for _ in range(n))
+    rules = {(pick.choice("hk"), folder(pick.randint(0, 9)) + "*"): sorted(pick.sample(["read", "list", "update"], 2)) for _ in range(3000)}
+    rows = [(i, T0, pick.choice("hkx"), pick.choice(["read", "list"]), folder(pick.randint(0, 14)), None) for i in range(500)]
+    audit = spark.createDataFrame(rows, "audit_id long, ts timestamp, holder string, operation string, path string, ttl_s int")
+    policies = spark.createDataFrame([(*key, caps) for key, caps in rules.items()], "holder string, pattern string, capabilities array<string>")
+    wanted = {}
+    for i, _, holder, operation, path, _ in rows:
+        rule = next((p for n in range(len(path), -1, -1) if (holder, p := path[:n] + "*") in rules), None)
+        wanted[i] = (rule, rule is not None and operation in rules[holder, rule])
+    assert {r.audit_id: (r.rule, r.allowed) for r in A.decisions_by_table(audit, policies).collect()} == wanted
+    role = spark.createDataFrame(A.POLICY, "pattern string, capabilities array<string>")
+    assert A.decisions_by_table(audit, role).exceptAll(A.policy_decisions(audit)).count() == 0
+
+
 def test_lease_end_is_exclusive_and_ttl_is_capped(spark):
     rows = [(1, T0, "h", "login", None, 60), (2, T0 + dt.timedelta(seconds=59), "h", "read", "p", None),
             (3, T0 + dt.timedelta(seconds=60), "h", "read", "p", None),
