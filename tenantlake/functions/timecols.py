@@ -35,8 +35,3 @@ def exact_seconds_between(later: Column, earlier: Column) -> Column:
 def ts_literal(text: str) -> Column:
     """A timestamp literal such as ``2025-03-03 00:00:00`` (UTC)."""
     return F.to_timestamp(F.lit(text))
-
-
-def time_bucket(ts: Column, width_seconds: int) -> Column:
-    """Integer bucket of ``ts`` for buckets ``width_seconds`` wide."""
-    return F.floor(F.unix_micros(ts) / F.lit(width_seconds * 1_000_000)).cast("bigint")
