@@ -93,6 +93,8 @@ def near_copy_groups(documents: DataFrame, id: str = "doc_id", text: str = "text
                     ["id", "n", "d1", "d2", "shingles"])
 
     texts = written(given.mapInArrow(described, f"id {id_type}, n long, d1 long, d2 long, shingles binary"), "shingle-sets")
+    shared.unpersist()
+    common.unpersist()
     same = ["n", "d1", "d2"]
     classes = written(texts.where("n > 0").groupBy(*same).agg(F.min("id").alias("first")), "equal-sets")
     active = written(
@@ -148,6 +150,9 @@ def divide_skip(sets: list[np.ndarray], percent: int, first: int | None = None)
 
     With ``first`` below their number, only pairs of one of the first so many
     sets and one of the others count.
+
+    A list whose sets are all connected can't give another link, so it isn't
+    merged again: a group of n near copies takes time in proportion to n.
     """
     n_sets, sizes = len(sets), np.array([len(s) for s in sets])
     first = n_sets if first is None else first
@@ -158,29 +163,40 @@ def divide_skip(sets: list[np.ndarray], percent: int, first: int | None = None)
     lists = np.sort(flat * n_sets + np.repeat(np.arange(n_sets), sizes))
     ends = np.searchsorted(lists, np.arange(len(shingles) + 1) * n_sets)
     lengths = np.diff(ends)
-    group, links = np.arange(n_sets), []
+    connected = lengths < 2  # lists whose sets are all in one group
+    group, members, links = np.arange(n_sets), [[i] for i in range(n_sets)], []
+
+    def link(a: int, b: int) -> None:
+        links.append((a, b))
+        low, high = sorted((group[a], group[b]), key=lambda g: len(members[g]))
+        group[members[low]] = high
+        members[high] += members[low]
+        members[low] = []
+
     for a in range(min(first, n_sets - 1)):
         mine = own[a][np.argsort(lengths[own[a]], kind="stable")]
         n_short = sizes[a] - least_overlap(sizes[a], percent) + 1
         short, long = mine[:n_short], mine[n_short:]
-        short = short[lengths[short] > 1]
+        short = short[~connected[short]]
         if not len(short):
             continue
         merged = np.concatenate([lists[ends[s] : ends[s + 1]] for s in short]) % n_sets
-        hits = np.bincount(merged, minlength=n_sets)
-        hits[: first if across else a + 1] = 0
-        fits = (percent * sizes <= 100 * sizes[a]) & (percent * sizes[a] <= 100 * sizes)
-        found = np.flatnonzero((hits > 0) & fits & (group != group[a]))
+        later = merged[(merged >= (first if across else a + 1)) & (group[merged] != group[a])]
+        found, hits = np.unique(later, return_counts=True)
+        fits = (percent * sizes[found] <= 100 * sizes[a]) & (percent * sizes[a] <= 100 * sizes[found])
+        found, hits = found[fits], hits[fits]
         while len(found):
-            some, found = found[:64], found[64:]
+            some = found[:256]
             probes = long[:, None] * n_sets + some
             at = np.minimum(np.searchsorted(lists, probes), len(lists) - 1)
-            both = hits[some] + (lists[at] == probes).sum(axis=0)
-            for b in some[100 * both >= percent * (sizes[a] + sizes[some] - both)]:
+            both = hits[:256] + (lists[at] == probes).sum(axis=0)
+            for b in some[100 * both >= percent * (sizes[a] + sizes[some] - both)].tolist():
                 if group[a] != group[b]:
-                    links.append((a, int(b)))
-                    group[group == group[b]] = group[a]
-            found = found[group[found] != group[a]]
+                    link(a, b)
+            left = group[found[256:]] != group[a]
+            found, hits = found[256:][left], hits[256:][left]
+        starts = np.cumsum(lengths[short]) - lengths[short]
+        connected[short] = np.logical_and.reduceat(group[merged] == group[a], starts)
     return links
 
 

@@ -53,6 +53,33 @@ def test_near_copy_groups(documents, texts, monkeypatch, block):
     assert {r.id: (r.n_shingles, r.component_id) for r in found} == _groups(texts)
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_links_connect_what_brute_force_connects(seed):
+    rng = np.random.default_rng(seed)
+    sets = []
+    for _ in range(rng.integers(2, 40)):
+        s = rng.integers(3) * 100 + np.arange(rng.integers(10, 25))
+        changed = rng.random(len(s)) < 0.1
+        s[changed] = rng.integers(1000, 1050, changed.sum())
+        sets.append(np.unique(s).astype(np.uint64))
+    first = None if seed % 2 else int(rng.integers(1, len(sets)))
+    pairs = [
+        (a, b) for b in range(len(sets)) for a in range(b if first is None else min(b, first))
+        if (first is None or b >= first)
+        and 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))
+    ]
+
+    def groups(links):
+        group = list(range(len(sets)))
+        for a, b in links:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+        return group
+
+    found = near_copies.divide_skip(sets, 80, first)
+    assert set(found) <= set(pairs) and groups(found) == groups(pairs)
+
+
 def test_one_of_each_keeps_the_first(documents, texts):
     kept = {r.doc_id for r in near_copies.one_of_each(documents).collect()}
     assert kept == {g for _, g in _groups(texts).values()}
