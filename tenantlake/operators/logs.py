@@ -122,27 +122,49 @@ def approx_distinct_records(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def discover_fields(logs: DataFrame) -> DataFrame:
-    """Per tag, JSON field paths to depth 2 with types seen and null counts."""
-    parsed = with_parsed(logs.select("tag", "record"))
-    as_map = "map<string,variant>"
-
-    def entry(path, value):
-        return F.struct(path.alias("path"), F.schema_of_variant(value).alias("schema"))
-
-    def with_children(e):
-        children = F.map_entries(F.coalesce(F.try_variant_get(e["value"], "$", as_map), F.create_map().cast(as_map)))
-        return F.concat(F.array(entry(e["key"], e["value"])), F.transform(
-            children, lambda c: entry(F.concat_ws(".", e["key"], c["key"]), c["value"])))
+def discover_fields(logs: DataFrame, max_depth: int = 2, arrays: bool = False) -> DataFrame:
+    """Per tag, JSON field paths with the types seen and null counts.
 
-    top = F.map_entries(F.when(F.col("is_obj"), F.try_variant_get("doc", "$", as_map)))
-    # The outer form: Spark would add a filter to the plain one that parses every record again.
-    typed = parsed.select("tag", F.explode_outer(F.flatten(F.transform(top, with_children))).alias("_e")).select(
-        "tag", "_e.path", J.kind_of_schema(F.col("_e.schema")).alias("type")).filter(F.col("path").isNotNull())
+    Paths go ``max_depth`` levels down, each record being parsed once. With
+    ``arrays`` the elements of an array are the level below it, under its path
+    and ``[]``; however many elements share a path, a record counts once for it.
+    """
+    parsed = with_parsed(logs.select("tag", "record"))
+    as_map, as_list = "map<string,variant>", "array<variant>"
+
+    def children(value, path=None):
+        """Path and value of an object's fields and, if asked for, an array's elements."""
+        fields = F.map_entries(F.coalesce(F.try_variant_get(value, "$", as_map), F.create_map().cast(as_map)))
+        below = F.transform(fields, lambda c: F.struct(
+            (c["key"] if path is None else F.concat_ws(".", path, c["key"])).alias("path"), c["value"].alias("value")))
+        if path is None or not arrays:
+            return below
+        elements = F.coalesce(F.try_variant_get(value, "$", as_list), F.array().cast(as_list))
+        return F.concat(below, F.transform(elements, lambda x: F.struct(F.concat(path, F.lit("[]")).alias("path"), x.alias("value"))))
+
+    def down_from(e, depth):
+        own = F.array(F.struct(e["path"].alias("path"), F.schema_of_variant(e["value"]).alias("schema")))
+        if depth == 1:
+            return own
+        return F.concat(own, F.flatten(F.transform(children(e["value"], e["path"]), lambda c: down_from(c, depth - 1))))
+
+    top = children(F.when(F.col("is_obj"), F.col("doc")))
+    found = F.flatten(F.transform(top, lambda e: down_from(e, max_depth)))
+    if arrays:
+        found = F.transform(found, lambda e: F.struct(e["path"].alias("path"), J.kind_of_schema(e["schema"]).alias("type")))
+        per_record = parsed.select("tag", F.array_sort(F.array_distinct(found)).alias("_all")).select("tag", F.explode_outer(
+            F.transform("_all", lambda e, i: F.struct(
+                e["path"].alias("path"), e["type"].alias("type"),
+                ((i == 0) | (F.get("_all", i - 1)["path"] != e["path"])).alias("first")))).alias("_e"))
+        typed = per_record.select("tag", "_e.*")
+    else:
+        # The outer form: Spark would add a filter to the plain one that parses every record again.
+        typed = parsed.select("tag", F.explode_outer(found).alias("_e")).select(
+            "tag", "_e.path", J.kind_of_schema(F.col("_e.schema")).alias("type"), F.lit(True).alias("first"))
     return (
-        typed.groupBy("tag", "path")
+        typed.filter(F.col("path").isNotNull()).groupBy("tag", "path")
         .agg(F.array_sort(F.collect_set("type")).alias("types"),
-             F.count(F.lit(1)).alias("n_records"),
+             F.count_if("first").alias("n_records"),
              F.count_if(F.col("type") == "null").alias("n_null"))
     )
 

@@ -1,17 +1,20 @@
 """Route tables and ingress rules applied to network flow records.
 
 A handful of routes and rules compiles into the expressions of the scan's own
-stage, without a join or a shuffle; larger sets are joined by equality. Either
-way, overlapping rules never repeat a flow.
+stage, without a join or a shuffle. Larger route tables are joined by equality,
+larger rule sets are looked up in an index. Overlapping rules never repeat a flow.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ipv4 import in_cidr, ipv4_to_long, is_ipv4, parse_cidr
 from ..functions.timecols import utc_day
+from .rule_index import RuleIndex
 
 # Route tables: (route table, CIDR, target).
 ROUTES = [
@@ -33,7 +36,10 @@ INGRESS_RULES = [
     ("records", "tcp", 0, 65535, "10.0.0.0/16", None),
 ]
 
-# Up to so many routes or rules become part of the query's expressions; more are joined as a table.
+ANY_PROTOCOL = "-1"
+
+# Up to so many routes or rules become part of the query's expressions; more
+# routes are joined as a table, more rules are put into an index.
 COMPILED = 50
 
 
@@ -81,7 +87,7 @@ def route_lookup(flows: DataFrame, routes=ROUTES) -> DataFrame:
 def _compiled_rule_count(flows: DataFrame, rules: list) -> DataFrame:
     source, count = ipv4_to_long(F.col("src_ip")), F.lit(0)
     for group, protocol, low, high, block, source_group in rules:
-        protocol_ok = F.lit(True) if protocol == "-1" else (F.col("protocol") == protocol)
+        protocol_ok = F.lit(True) if protocol == ANY_PROTOCOL else (F.col("protocol") == protocol)
         from_ok = F.lit(False)
         if block is not None:
             from_ok = from_ok | in_cidr(source, block)
@@ -92,36 +98,56 @@ def _compiled_rule_count(flows: DataFrame, rules: list) -> DataFrame:
     return flows.withColumn("n_rules", count)
 
 
-def _joined_rule_count(flows: DataFrame, rules: list) -> DataFrame:
-    """Each group's rules join its flows as one array, so no flow is repeated."""
-    by_group: dict[str, list] = {}
-    for group, protocol, low, high, block, source_group in rules:
-        network, length = parse_cidr(block) if block is not None else (None, None)
-        first = None if block is None else network >> (32 - length) << (32 - length)
-        last = None if block is None else first + (1 << (32 - length)) - 1
-        by_group.setdefault(group, []).append((protocol, low, high, first, last, source_group))
-    table = flows.sparkSession.createDataFrame(
-        list(by_group.items()), "_group string, _rules array<struct<protocol:string,low:int,high:int,"
-                                "first:long,last:long,source_group:string>>")
-
-    def matches(rule):
-        from_block = F.coalesce(F.col("_source").between(rule["first"], rule["last"]), F.lit(False))
-        from_group = F.coalesce(F.col("source_group") == rule["source_group"], F.lit(False))
-        return (((rule["protocol"] == "-1") | (F.col("protocol") == rule["protocol"]))
-                & F.col("port").between(rule["low"], rule["high"]) & (from_block | from_group))
+def _indexed_rule_count(flows: DataFrame, rules: list) -> DataFrame:
+    """Flows look their rules up in an index that each executor gets once.
 
-    return (
-        flows.withColumn("_source", ipv4_to_long(F.col("src_ip")))
-        .join(table, F.col("group_id") == F.col("_group"), "left")
-        .withColumn("n_rules", F.when(F.col("_rules").isNull(), 0).otherwise(F.size(F.filter("_rules", matches))))
-        .drop("_source", "_group", "_rules")
-    )
+    A rule with both a block and a source group counts once for a flow that
+    meets both.
+    """
+    keys: dict[tuple, int] = {}
+    by_block, by_group, by_both = [], [], []
+    for group, protocol, low, high, block, source_group in rules:
+        if block is not None:
+            network, length = parse_cidr(block)
+            first = network >> (32 - length) << (32 - length)
+            held = (first, first + (1 << (32 - length)) - 1)
+            by_block.append((keys.setdefault((group, protocol, None), len(keys)), low, high, *held))
+        if source_group is not None:
+            key = keys.setdefault((group, protocol, source_group), len(keys))
+            by_group.append((key, low, high, 0, 0))
+            if block is not None:
+                by_both.append((key, low, high, *held))
+    indexes = [RuleIndex(*np.array(x, np.int64).reshape(-1, 5).T) for x in (by_block, by_group, by_both)]
+    shared = flows.sparkSession.sparkContext.broadcast((keys, indexes))
+
+    @F.pandas_udf("int")
+    def matching(group: pd.Series, protocol: pd.Series, port: pd.Series, source: pd.Series, source_group: pd.Series) -> pd.Series:
+        keys, (block_index, group_index, both_index) = shared.value
+        ports, addresses = port.fillna(0).to_numpy(np.int64), source.fillna(0).to_numpy(np.int64)
+        has_port, has_address = port.notna().to_numpy(), source.notna().to_numpy()
+
+        def key_of(protocols, source_groups, usable):
+            found = [keys.get(x, -1) for x in zip(group, protocols, source_groups, strict=True)]
+            return np.where(usable, np.array(found, np.int64), -1)
+
+        n, nothing = np.zeros(len(group), np.int64), [None] * len(group)
+        named = source_group.notna().to_numpy()
+        other = (protocol != ANY_PROTOCOL).to_numpy()
+        for protocols, usable in ((protocol, has_port & other), ([ANY_PROTOCOL] * len(group), has_port)):
+            n += block_index.count(key_of(protocols, nothing, usable & has_address), ports, addresses)
+            of_group = key_of(protocols, source_group, usable & named)
+            n += group_index.count(of_group, ports, np.zeros_like(addresses))
+            n -= both_index.count(np.where(has_address, of_group, -1), ports, addresses)
+        return pd.Series(n)
+
+    return flows.withColumn("n_rules", matching(
+        "group_id", "protocol", F.col("port").cast("long"), ipv4_to_long(F.col("src_ip")), "source_group"))
 
 
 def with_rule_count(flows: DataFrame, rules=INGRESS_RULES) -> DataFrame:
     """``flows`` with ``n_rules``, the number of its group's ingress rules that match."""
     rules = list(rules)
-    return (_compiled_rule_count if len(rules) <= COMPILED else _joined_rule_count)(flows, rules)
+    return (_compiled_rule_count if len(rules) <= COMPILED else _indexed_rule_count)(flows, rules)
 
 
 def ingress_check(flows: DataFrame, rules=INGRESS_RULES) -> DataFrame:

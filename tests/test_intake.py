@@ -79,6 +79,9 @@ def test_exported_accounts_get_their_types(spark):
     assert rows[1].state == "s  " and rows[1].schema_id is None
 
 
+KINDS = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+
+
 def test_field_paths_and_types(spark):
     records = ['{"a": 1, "b": {"c": null, "d": {"e": 1}}, "l": [{"x": 1}]}', '{"a": "1", "b": null, "o": {}}',
                "plain", '{"a": 1} {"z": 1}', "[1]", None]
@@ -88,6 +91,30 @@ def test_field_paths_and_types(spark):
                    "b.d": (["object"], 1, 0), "l": (["array"], 1, 0), "o": (["object"], 1, 0)}
 
 
+def test_field_paths_to_any_depth(spark):
+    def paths(value, depth, arrays, path=""):
+        """(path, type) of all that lies below a value."""
+        below = [(f"{path}.{k}" if path else k, v) for k, v in value.items()] if isinstance(value, dict) else []
+        if arrays and isinstance(value, list):
+            below = [(f"{path}[]", v) for v in value]
+        for name, v in below if depth else []:
+            yield name, KINDS[type(v)]
+            yield from paths(v, depth - 1, arrays, name)
+
+    records = [{"a": {"b": {"c": {"d": None}}}, "l": [1, "x", {"y": [None, None]}]}, {"a": {"b": 1.5}, "l": [[True], []]},
+               {"l": [{"y": 1}, {"y": 2}]}, {}]
+    logs = spark.createDataFrame([("t", json.dumps(r)) for r in records], "tag string, record string")
+    for depth, arrays in ((1, False), (4, False), (2, True), (4, True)):
+        want = {}
+        for record in records:
+            found = set(paths(record, depth, arrays))
+            for path in {p for p, _ in found}:
+                types, n, nulls = want.get(path, (set(), 0, 0))
+                want[path] = (types | {t for p, t in found if p == path}, n + 1, nulls + ((path, "null") in found))
+        got = L.discover_fields(logs, depth, arrays).collect()
+        assert {r.path: (set(r.types), r.n_records, r.n_null) for r in got} == want
+
+
 def _messages(spark, values, key=b"account_1"):
     return spark.createDataFrame([("t", 0, i, key, v, T0, 0) for i, v in enumerate(values)], MESSAGE)
 
