@@ -32,12 +32,16 @@ def assign_shards(rows: DataFrame, key: str, n_shards: int, n_virtual: int = 64)
     near unique; null keys share one place. Equal keys may part. An empty
     table gives an empty result.
     """
-    given = rows.select(F.struct(*[rows[c] for c in rows.columns]).alias("row"), F.col(key).alias("key"))
-    placed = given.select("row", _place("key").alias("tick"), F.xxhash64("key", F.lit(1)).alias("order"))
+    kinds = [f.dataType.simpleString() for f in rows.schema]
+    # Spark hashes no maps or variants, but their text.
+    whole = F.xxhash64(*[rows[c].cast("string") if "map<" in kind or "variant" in kind else rows[c]
+                         for c, kind in zip(rows.columns, kinds, strict=True)])
+    given = rows.select(F.struct(*[rows[c] for c in rows.columns]).alias("row"), F.col(key).alias("key"), whole.alias("whole"))
+    placed = given.select("row", "whole", _place("key").alias("tick"), F.xxhash64("key", F.lit(1)).alias("order"))
     counts = rows.select(_place(key).alias("tick")).groupBy("tick").agg(F.count("*").alias("n"))
     plan = written(_flow(rows.sparkSession, counts, n_shards, n_virtual), "shard-plan")
     numbered = placed.withColumn(
-        "rank", F.row_number().over(W.partitionBy("tick").orderBy("order", F.xxhash64("row"))) - 1
+        "rank", F.row_number().over(W.partitionBy("tick").orderBy("order", "whole")) - 1
     )
     part = F.filter("parts", lambda p: (p["low"] <= F.col("rank")) & (F.col("rank") < p["high"]))[0]
     found = numbered.join(plan, "tick").withColumn("part", part)

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenantlake.llm.bitmaps import bitmap, is_set
 from tenantlake.llm.hashing import mixed, run_hashes, text_slices, word_hashes
@@ -147,7 +148,10 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text",
                     [part["rest"], *[pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.string()), strict=True)]],
                     ["rest", "text", "n_words", "n_removed", "kept_sha256"])
 
-    schema = f"rest {joined.schema['rest'].dataType.simpleString()}, text string, n_words long, n_removed long, kept_sha256 string"
+    # Built from types: as text, it would break at a nested field's name with a space.
+    schema = StructType([joined.schema["rest"]])
+    for name, kind in (("text", "string"), ("n_words", "long"), ("n_removed", "long"), ("kept_sha256", "string")):
+        schema = schema.add(name, kind)
     result = joined.select("text", "rest", "spans").mapInArrow(kept, schema)
     given = [F.col("text").alias(c) if c == text else F.col("rest")[f"c{i}"].alias(c) for i, c in enumerate(names)]
     return result.select(*given, "n_words", "n_removed", "kept_sha256")

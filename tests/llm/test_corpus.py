@@ -98,6 +98,17 @@ def test_mix_meets_its_targets(documents, texts):
     assert mixed == Counter({r.id: r.copies for r in rows if r.copies})
 
 
+def test_nested_columns_stay(spark):
+    rows = spark.sql("""select id as doc_id, repeat(concat(id div 2, ' word '), 20) as text, map('k', id) as tags,
+        array(map(id, 'v')) as more, named_struct('a b', id, 'c', named_struct('d-e', 'x')) as nested from range(6)""")
+    kept = substrings.remove_repeats(rows).collect()
+    assert {(r.doc_id, r.tags["k"], r.more[0][r.doc_id], r.nested["a b"], r.nested.c["d-e"]) for r in kept} == {
+        (i, i, "v", i, "x") for i in range(6)}
+    placed = sharding.assign_shards(rows, "doc_id", 2).collect()
+    assert sorted((r.shard, r.slot) for r in placed) == [(s, i) for s in range(2) for i in range(3)]
+    assert all(r.tags == {"k": r.doc_id} for r in placed)
+
+
 def test_shards_are_equally_long(spark):
     rows = sharding.assign_shards(spark.range(1003).withColumnRenamed("id", "tick"), "tick", 24).collect()
     slots = {s: sorted(r.slot for r in rows if r.shard == s) for s in range(24)}
