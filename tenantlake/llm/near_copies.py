@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantlake.llm.bitmaps import bitmap, is_set
@@ -22,7 +22,6 @@ from tenantlake.llm.storage import written
 from tenantlake.operators.components import connected_components
 
 SAMPLED = np.uint64(int(0.3 * 2**64))  # shingles below it tell whether a text may have a partner
-COMMON = 50  # texts from which on a shingle counts as common
 BLOCK = 1 << 21  # shingles that one index holds, about
 
 
@@ -47,6 +46,26 @@ def least_overlap(n, percent: int):
     return -(-percent * n // 100)
 
 
+def shared_runs(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of runs in a sorted set, of which any two sets that link share one.
+
+    A run is ``k`` shingles that follow each other in the sorted set, taken as a
+    ring. A shingle that only this set has breaks k of its n runs, one that only
+    the partner has breaks k - 1. Links allow so few of both that at most
+    k * (100 - percent) % of the runs break; k is the largest number for which
+    some stay whole. Of the runs in order of their hashes, the first common one
+    comes no later than right after as many as can break, so the others aren't
+    needed. Texts that merely quote the same passage rarely share a run, as
+    shingles of the rest of either text lie in between. Sets of fewer than k
+    shingles only link with equal ones.
+    """
+    k = 99 // max(1, 100 - percent)
+    if len(shingles) < k:
+        return np.empty(0, np.uint64)
+    runs = run_hashes(np.concatenate([shingles, shingles[: k - 1]]), k)
+    return np.sort(runs)[: k * (100 - percent) * len(shingles) // 100 + 1]
+
+
 def near_copy_groups(documents: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5,
                      percent: int = 80) -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id`` for each row: the least id that
@@ -55,7 +74,7 @@ def near_copy_groups(documents: DataFrame, id: str = "doc_id", text: str = "text
     Texts link when 100 * intersection >= ``percent`` * union of their sets.
     Texts with equal sets form a class, of which one member goes on. A text
     goes on only if enough of its shingles occur in other texts as well. Those
-    that share a rare shingle form families; each family, in blocks if it is
+    that share a run of shingles form families; each family, in blocks if it is
     large, is searched with an inverted index, where texts that are already
     connected aren't compared again. A row without words is on its own.
     """
@@ -71,8 +90,7 @@ def near_copy_groups(documents: DataFrame, id: str = "doc_id", text: str = "text
 
     counts = written(given.select("text").mapInArrow(low, "shingle long, n long").groupBy("shingle").agg(
         F.sum("n").alias("n")).where("n > 1"), "shared-shingles")
-    share = documents.sparkSession.sparkContext.broadcast
-    shared, common = share(bitmap(counts, "shingle")), share(bitmap(counts.where(F.col("n") >= COMMON), "shingle"))
+    shared = documents.sparkSession.sparkContext.broadcast(bitmap(counts, "shingle"))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,8 +100,7 @@ def near_copy_groups(documents: DataFrame, id: str = "doc_id", text: str = "text
                     sample = s[s < SAMPLED]
                     may_lack = len(s) - least_overlap(len(s), percent)
                     if len(s) and is_set(shared.value, sample).sum() >= len(sample) - may_lack:
-                        often = is_set(common.value, s) & (s < SAMPLED)
-                        kept.append(np.concatenate([s[~often], s[often]]).tobytes())  # rare ones first
+                        kept.append(s.tobytes())
                     else:
                         kept.append(None)
                 digests = [[int(mixed(s ^ np.uint64(k)).sum(dtype=np.uint64)) - 2**63 for s in sets] for k in (1, 2)]
@@ -94,7 +111,6 @@ def near_copy_groups(documents: DataFrame, id: str = "doc_id", text: str = "text
 
     texts = written(given.mapInArrow(described, f"id {id_type}, n long, d1 long, d2 long, shingles binary"), "shingle-sets")
     shared.unpersist()
-    common.unpersist()
     same = ["n", "d1", "d2"]
     classes = written(texts.where("n > 0").groupBy(*same).agg(F.min("id").alias("first")), "equal-sets")
     active = written(
@@ -108,21 +124,28 @@ def near_copy_groups(documents: DataFrame, id: str = "doc_id", text: str = "text
         "id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _links(active: DataFrame, id_type: str, percent: int) -> DataFrame:
-    """Links that connect all texts that links connect, though not all links."""
+def families(active: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``family`` of the texts that share a run with another: texts of
+    different families don't link."""
+    id_type = active.schema["id"].dataType.simpleString()
 
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.frombuffer(s, np.int64) for s in batch["shingles"].to_pylist()]
-            heads = [s[: len(s) - least_overlap(len(s), percent) + 1] for s in sets]
-            row = np.repeat(np.arange(len(heads)), [len(h) for h in heads])
-            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(row)), pa.array(np.concatenate(heads))], ["id", "shingle"])
-
-    heads = active.select("id", "shingles").mapInArrow(rare, f"id {id_type}, shingle long")
-    firsts = heads.groupBy("shingle").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    stars = heads.join(firsts, "shingle").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+            keys = [shared_runs(np.frombuffer(s, np.uint64), percent) for s in batch["shingles"].to_pylist()]
+            row = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(pa.array(row)), pa.array(np.concatenate(keys).view(np.int64))], ["id", "run"])
+
+    keyed = active.select("id", "shingles").mapInArrow(runs, f"id {id_type}, run long")
+    first = F.min("id").over(Window.partitionBy("run"))
+    stars = keyed.select(F.col("id").alias("a"), first.alias("b")).where("a != b")
     members = connected_components(stars)
-    members = members.union(members.select("component", "component").distinct()).toDF("id", "family")
+    return members.union(members.select("component", "component").distinct()).toDF("id", "family")
+
+
+def _links(active: DataFrame, id_type: str, percent: int) -> DataFrame:
+    """Links that connect all texts that links connect, though not all links."""
+    members = families(active, percent)
     sized = active.select("id", "n").join(members, "id")
     blocks = sized.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
     # Each pair of blocks of a family meets in one task.

@@ -80,6 +80,35 @@ def test_links_connect_what_brute_force_connects(seed):
     assert set(found) <= set(pairs) and groups(found) == groups(pairs)
 
 
+@pytest.mark.parametrize("percent", [50, 67, 80, 90])
+def test_linked_sets_share_a_run(percent):
+    rng = np.random.default_rng(percent)
+    linked = 0
+    for _ in range(2000):
+        base = rng.integers(0, 2**64, rng.integers(1, 80), np.uint64)
+        change = rng.random() * (100 - percent) / 100
+        a, b = (np.unique(np.r_[base[rng.random(len(base)) >= change * less], rng.integers(0, 2**64, int(change * more * len(base)), np.uint64)])
+                for less, more in rng.random((2, 2)).round())
+        both = len(np.intersect1d(a, b))
+        if 100 * both >= percent * len(np.union1d(a, b)) and both and not np.array_equal(a, b):
+            linked += 1
+            assert len(np.intersect1d(near_copies.shared_runs(a, percent), near_copies.shared_runs(b, percent)))
+    assert linked > 200
+
+
+def test_texts_that_quote_each_other_stay_apart(spark):
+    # Made-up sets: each has a tenth of its shingles in common with the next one.
+    rng = np.random.default_rng(3)
+    sets = [rng.integers(0, 2**64, 200, np.uint64) for _ in range(60)]
+    for a, b in zip(sets, sets[1:]):
+        b[:20] = a[-20:]
+    copy = sets[0].copy()
+    copy[100] += np.uint64(1)
+    rows = [(i, len(s), bytearray(np.sort(s).tobytes())) for i, s in enumerate([*sets, copy])]
+    found = near_copies.families(spark.createDataFrame(rows, "id long, n long, shingles binary"), 80).collect()
+    assert {(r.id, r.family) for r in found} == {(0, 0), (60, 0)}
+
+
 def test_one_of_each_keeps_the_first(documents, texts):
     kept = {r.doc_id for r in near_copies.one_of_each(documents).collect()}
     assert kept == {g for _, g in _groups(texts).values()}
