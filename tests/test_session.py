@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from tenantlake.session import shared_root
@@ -45,3 +46,14 @@ def test_local_run_gets_a_fresh_folder():
     root = shared_root(spark)
     assert os.path.isdir(root)
     assert spark.conf.get("spark.checkpoint.dir") == root
+
+
+def test_arrow_batches_of_long_texts_are_bounded(spark):
+    texts = spark.range(0, 9000, 1, 1).selectExpr("repeat('x', 4000) as text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    found = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 36_000_000 and max(found) < 10_000_000
