@@ -15,6 +15,7 @@ from tenantlake.llm.tokens import encoder, shared_tokenizer
 
 SHARD_BYTES = 6 << 20  # text that one index holds, about
 COMMON = 8  # terms in at least one document of so many have a row of weights for all documents
+DROPPED = 10  # the index is rid of used documents once they are one in so many
 K1, B = 1.2, 0.75
 PIECES = (
     "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -95,17 +96,16 @@ class Index:
 
     def __init__(self, ids: list[np.ndarray]):
         sizes = np.array([len(x) for x in ids])
-        bags = [np.unique(x, return_counts=True) for x in ids]
-        self._ends = np.r_[0, np.cumsum([len(t) for t, _ in bags])]
-        terms = np.concatenate([t for t, _ in bags]).astype(np.int64)
-        often = np.concatenate([n for _, n in bags]).astype(np.float32)
-        docs = np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(self._ends))
+        places = np.repeat(np.arange(len(ids), dtype=np.int64) << 32, sizes)
+        pairs, often = np.unique(places | np.concatenate(ids), return_counts=True)
+        docs, terms, often = (pairs >> 32).astype(np.int32), pairs & 0xFFFFFFFF, often.astype(np.float32)
+        self._ends = np.searchsorted(docs, np.arange(len(ids) + 1))
         in_docs = np.bincount(terms)
         idf = np.log1p((len(ids) - in_docs + 0.5) / (in_docs + 0.5)).astype(np.float32)
         norm = K1 * (1 - B + B * sizes / sizes.mean())
         weight = idf[terms] * often * (K1 + 1) / (often + norm[docs].astype(np.float32))
         order = np.argsort(terms, kind="stable")
-        self._n, self._terms, self._docs, self._weights = len(ids), terms, docs[order], weight[order]
+        self._left, self._terms, self._docs, self._weights = np.arange(len(ids)), terms, docs[order], weight[order]
         self._lists = np.r_[0, np.cumsum(in_docs)]
         common = np.flatnonzero(in_docs * COMMON >= len(ids))
         self._row = np.full(len(in_docs), -1)
@@ -114,15 +114,25 @@ class Index:
         dense = self._row[terms] >= 0
         self._rows[self._row[terms[dense]], docs[dense]] = weight[dense]
 
+    def _drop(self, used: np.ndarray) -> None:
+        """Takes used documents out of the lists; the others keep their weights."""
+        stay = ~used[self._left]
+        self._left, place = self._left[stay], np.cumsum(stay, dtype=np.int32) - 1
+        held = stay[self._docs]
+        self._lists = np.r_[0, np.cumsum(held)][self._lists]
+        self._docs, self._weights, self._rows = place[self._docs[held]], self._weights[held], self._rows.compress(stay, 1)
+
     def nearest(self, seed: int, used: np.ndarray) -> np.ndarray:
         """Unused documents that share any of the seed's terms, best first; ties
-        by place. All of its terms count."""
+        by place. All of its terms count. Used ones stay used in later calls."""
+        if np.count_nonzero(used[self._left]) * DROPPED > len(self._left):
+            self._drop(used)
         terms = self._terms[self._ends[seed] : self._ends[seed + 1]]
         rows = self._row[terms]
         rare, first = terms[rows < 0], self._lists
         sizes = first[rare + 1] - first[rare]
         found = np.repeat(first[rare] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        score = np.bincount(self._docs[found], self._weights[found], self._n) + self._rows[rows[rows >= 0]].sum(axis=0)
-        score[used] = 0
+        score = np.bincount(self._docs[found], self._weights[found], len(self._left)) + self._rows[rows[rows >= 0]].sum(axis=0)
+        score[used[self._left]] = 0
         found = np.flatnonzero(score)
-        return found[np.argsort(-score[found], kind="stable")]
+        return self._left[found[np.argsort(-score[found], kind="stable")]]

@@ -66,6 +66,8 @@ class Encoder:
             and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
         )
         self._dropped = plain and first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert") is True
+        self._words = self._opening or self._dropped and _keeps_words(parts)
+        self._lowers = '"Lowercase"' in json.dumps(parts.get("normalizer"))
         self._kept: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -86,7 +88,7 @@ class Encoder:
         pieces = self._pieces(texts)
         ends = pieces.offsets.to_numpy()
         coded = pieces.flatten().dictionary_encode()
-        ids = self._ids(coded.dictionary.to_pylist())
+        ids = self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         data, sizes = np.frombuffer(b"".join(ids), self.dtype), np.fromiter(map(len, ids), np.int64, len(ids))
         sizes //= self.dtype.itemsize
         places, codes = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
@@ -99,23 +101,28 @@ class Encoder:
         """Ids of distinct pieces; those not yet kept are encoded."""
         if len(self._kept) > MOST_KEPT:
             self._kept = {"": b""}
-        kept, found = self._kept, []
-        cut = self._opening or self._dropped
-        for piece in pieces:
-            ids = kept.get(piece)
-            if ids is None:
-                parts = _PART.findall(piece) if cut and _PLAIN.fullmatch(piece) else [piece]
-                if len(parts) > 1:
-                    ids = b"".join([kept.get(x) or self._encoded(x) for x in parts])
-                else:
-                    ids = self._encoded(piece)
-            found.append(ids)
+        kept, cut = self._kept, self._opening or self._dropped
+        found = list(map(kept.get, pieces))
+        for i, piece in enumerate(pieces):
+            if found[i] is not None:
+                continue
+            if not cut or piece.isalpha():
+                found[i] = kept.get(piece) or self._encoded(piece)
+            elif piece[-1] in _ENDS and piece[piece[0] == " " : -1].isalpha():
+                word, end = piece[:-1], piece[-1]
+                found[i] = (kept.get(word) or self._encoded(word)) + (kept.get(end) or self._encoded(end))
+            else:
+                parts = _PART.findall(piece) if _PLAIN.fullmatch(piece) else [piece]
+                found[i] = b"".join([kept.get(x) or self._encoded(x) for x in parts])
         return found
 
     def _encoded(self, part: str) -> bytes:
-        if self._opening and part[part[0] == " " :].isalpha() and max(part) < "\u0250":
+        word = part.lower() if self._lowers else part
+        if self._words and word[word[0] == " " :].isalpha() and (part.isascii() or max(part) < "\u0250"):
             # A Latin word is one pre-token, so that the model alone is enough.
-            ids = [x.id for x in self._model.tokenize(part.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+            if not (word.isascii() and word.isalpha()):
+                word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = [x.id for x in self._model.tokenize(word)]
             data = array(self.dtype.char, ids).tobytes()
         else:
             data = self._whole(part)
@@ -142,6 +149,20 @@ class Encoder:
         return pc.split_pattern(marked, mark)
 
 
+def _keeps_words(parts: dict) -> bool:
+    """Does a tokenizer that splits by a pattern make one pre-token of every Latin
+    word, changed in nothing but its case?"""
+    normalizer = parts.get("normalizer") or {"type": "Sequence", "normalizers": []}
+    split, *others = parts["pre_tokenizer"]["pretokenizers"]
+    before, letters, _ = split["pattern"].get("Regex", "").partition(r"[\p{L}]+|")
+    return (
+        all(x["type"] in ("NFC", "Lowercase") or x["type"] == "Replace" and x["pattern"] == {"Regex": r"\s+"}
+            for x in normalizer.get("normalizers", [normalizer]))
+        and bool(letters) and re.fullmatch(r"('\w+\|)*", before) is not None
+        and [(x["type"], x.get("add_prefix_space"), x.get("use_regex")) for x in others] == [("ByteLevel", False, False)]
+    )
+
+
 # Byte-level models write each byte as a letter: visible ones as themselves, the
 # others as the letters from U+0100 on.
 _HIDDEN = [*range(33), *range(127, 161), 173]
@@ -154,3 +175,4 @@ _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 _WORD, _MARKS = r"[^\W_]++", r"[!-&(-/:-@\[-^`{-~]++"
 _PLAIN = re.compile(rf"(?: (?=\S))?(?:{_WORD}|{_MARKS}|\n(?=\S))++")
 _PART = re.compile(rf" ?{_WORD}| ?{_MARKS}|\n")
+_ENDS = frozenset(x for x in map(chr, range(128)) if re.fullmatch(_MARKS, x))

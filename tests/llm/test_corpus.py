@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tenantlake.llm import (
     mixing, near_copies, neighbours, packing, quality, queries, sharding, substrings, token_files, toxicity, warc,
 )
-from tenantlake.llm.tokens import encoder, tokenizer_text
+from tenantlake.llm.tokens import Encoder, encoder, tokenizer_text
 
 
 def test_repeated_passages_go(documents, texts):
@@ -181,6 +181,18 @@ def test_tokens_equal_whole_text_encoding(name):
     assert [np.frombuffer(x, encode.dtype).tolist() for x in encode.encode(rows)] == wanted
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_latin_words_need_the_model_alone(name, monkeypatch):
+    from tokenizers import Tokenizer
+
+    definition = tokenizer_text(name)
+    rows = ["Straße ÉTÉ naïve Ǆ ªº", "".join(filter(str.isalpha, map(chr, range(0x130)))), "plain Words"]
+    wanted = [x.ids for x in Tokenizer.from_str(definition).encode_batch(rows, add_special_tokens=False)]
+    encode = Encoder(definition)
+    monkeypatch.setattr(encode, "_whole", None)
+    assert [np.frombuffer(x, encode.dtype).tolist() for x in encode.encode(rows)] == wanted
+
+
 def _ids(texts, name, end):
     encode = encoder(tokenizer_text(name))
     found = encode.encode([t or "" for t in texts.values()])
@@ -231,6 +243,17 @@ def test_nearest_documents_by_all_terms():
         assert (np.diff(score[found]) < 1e-4).all()
 
 
+def test_used_documents_leave_the_index_and_the_rest_keep_their_order():
+    pick = np.random.default_rng(9)
+    ids, used = [pick.integers(0, 60, 20) for _ in range(100)], np.zeros(100, bool)
+    index = packing.Index(ids)
+    for seed in pick.permutation(100):
+        used[seed] = True
+        everyone = packing.Index(ids).nearest(seed, np.zeros(100, bool))
+        assert index.nearest(seed, used).tolist() == everyone[~used[everyone]].tolist()
+    assert len(index._docs) == 0
+
+
 def test_archives_round_trip(spark):
     page = "<p>é</p>" * 200
     rows = [(1, "http://a/1", page), (5, None, page), (3, "http://a/3", "short"), (4, "http://a/4", "short"), (9, "u", None), (None, "u", page)]
