@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 from tenantlake.plans import account_reports, secret_reports, stream_jobs
+from tenantlake.sources import stores
 from tenantlake.sources.tables import read_table
 from tenantlake.streaming import logs as SL
 
@@ -53,3 +54,18 @@ def test_compacted_days_hold_the_same_rows(spark, sf001):
     want = SL.enrich(read_table(spark, sf001, "log_records")).filter("log_date < '2025-02-20'").select(*got.columns)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_many_partition_folders_are_listed_by_few_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "LISTING_TASKS", 3)
+    rows = spark.range(80).selectExpr("id", "concat('t', id) AS tenant")
+    stores.write_partitioned(rows, f"{tmp_path}/store", ["tenant"])
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("listing", "folders of a store")
+    try:
+        found = stores.read_partitioned(spark, f"{tmp_path}/store", rows.schema)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(s).numTasks for s in stages] == [3]
+    assert sorted(found.collect()) == sorted(rows.collect())
