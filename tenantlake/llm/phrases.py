op11_phrase_collocations: rare runs of three words no longer reach the shuffle

Symptom: when the documents grow five times, CPU seconds and shuffled data grow more than six times (powers 1.15 and 1.15).
Evidence: the more text, the more word pairs are frequent, and the more runs of three and four words were sent as text. Over 0.51 GB, 10.4 of 13.8 million distinct runs had three or four words, and under 1 % of these occurred often enough to count.
Fix: runs of three words are counted by hash, only where both their pairs are frequent, and a run ends before a word that completes a rare one. Phrases, counts and ranks stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1027 -> 990 s, shuffle 2.02 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.96 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 11404 -> 7218 s, shuffle 25.85 -> 19.78 GB, spill 28.78 -> 11.53 GB, read 16.15 -> 19.71 GB, longest task 121 -> 66 s, peak JVM execution memory of a task 1778 -> 738 MB; with hot keys, at 0.6 GB of input CPU 530 -> 495 s, shuffle 0.51 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.58 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,9 +44,10 @@ def pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return found, np.searchsorted(ends, cuts[:-1], "right") - 1
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]:
-    """Pieces, the language of each, the piece of each word and the hash of each
-    word with the next one, for a few MB of text at a time."""
+def _slices(batch: pa.RecordBatch, longest: int) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, list[np.ndarray]]]:
+    """Pieces, the language of each, the piece of each word and, for each length
+    from two words to ``longest``, the hashes of the runs that begin at each word,
+    for a few MB of text at a time."""
     tongues = np.array([xxhash.xxh64_intdigest(x) for x in batch["lang"].to_pylist()], np.uint64)
     for i, texts in text_slices(batch["text"]):
         found, rows = pieces(texts)
@@ -53,39 +55,62 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array, np.ndar
             langs = batch["lang"].take(pa.array(i + rows[j : j + len(some)]))
             hashes, ends = word_hashes(some)
             piece = np.repeat(np.arange(len(some)), np.diff(ends))
-            yield some, langs, piece, mixed(run_hashes(hashes, 2) ^ tongues[i + rows[j + piece[:-1]]])
+            tongue = tongues[i + rows[j + piece]]
+            runs = [run_hashes(hashes, length) for length in range(2, longest + 1)]
+            yield some, langs, piece, [mixed(run ^ tongue[: len(run)]) for run in runs]
+
+
+def _may_be_frequent(piece: np.ndarray, runs: list[np.ndarray], frequent: Broadcast | None) -> list[np.ndarray]:
+    """For each length from two words to one more than ``runs`` has, whether the run
+    that begins at each word lies in one piece and has only parts in ``frequent``."""
+    found = [piece[1:] == piece[:-1]]
+    for hashes in runs:
+        found[-1] &= is_set(frequent.value, hashes)
+        found.append(found[-1][:-1] & found[-1][1:])
+    return found
+
+
+def _run_counts(documents: DataFrame, length: int, frequent: Broadcast | None) -> DataFrame:
+    """``run`` (a hash) and ``n`` for the runs of ``length`` words whose shorter
+    parts are all in ``frequent``."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, piece, (*shorter, run) in _slices(batch, length):
+                found, n = np.unique(run[_may_be_frequent(piece, shorter, frequent)[-1]], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["run", "n"])
+
+    return documents.mapInArrow(counts, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
 
 def edges(documents: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase`` and ``n``: the runs of up to four words that begin at
     each word, with the words that do so.
 
-    A run is shorter where its piece ends. Pieces also end between two words that
-    follow each other less than ``least`` times, since no phrase wanted spans
-    those; that spares the shuffle nearly all runs that occur once. (They are
-    looked up in a bitmap, which may take a rare pair for a frequent one. That
-    costs a row and changes no count of a frequent phrase.)
+    A run is shorter where its piece ends. It also ends before a word that would
+    complete a run of two or three words found less than ``least`` times, since no
+    phrase wanted holds one; that spares the shuffle nearly all runs that occur
+    once. Runs of three words are only counted where both their pairs are frequent.
+    (Frequent runs are looked up in a bitmap, which may take a rare one for a
+    frequent one. That costs a row and changes no count of a frequent phrase.)
     """
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, piece, pair in _slices(batch):
-                found, n = np.unique(pair[piece[1:] == piece[:-1]], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["pair", "n"])
-
-    counted = documents.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    frequent = documents.sparkSession.sparkContext.broadcast(bitmap(counted.where(F.col("n") >= least), "pair"))
+    context = documents.sparkSession.sparkContext
+    frequent, marks = None, np.uint8(0)
+    for length in range(2, LONGEST):
+        marks = marks | bitmap(_run_counts(documents, length, frequent).where(F.col("n") >= least), "run")
+        if frequent:
+            frequent.destroy()
+        frequent = context.broadcast(marks)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some, langs, piece, pair in _slices(batch):
+            for some, langs, piece, hashes in _slices(batch, LONGEST - 1):
                 words = pc.ascii_split_whitespace(some).flatten()
                 words = words.filter(pc.not_equal(words, ""))
-                goes_on = np.zeros(len(words) + LONGEST, bool)
-                goes_on[: len(pair)] = (piece[1:] == piece[:-1]) & is_set(frequent.value, pair)
-                parts, within = [words], np.ones(len(words), bool)
-                for k in range(1, LONGEST):
-                    within &= goes_on[k - 1 : k - 1 + len(words)]
+                parts = [words]
+                for k, goes_on in enumerate(_may_be_frequent(piece, hashes, frequent), 1):
+                    within = np.zeros(len(words), bool)
+                    within[: len(goes_on)] = goes_on
                     parts.append(words.take(pa.array(np.where(within, np.arange(len(words)) + k, 0), mask=~within)))
                 phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()), null_handling="skip")
                 table = pa.table({"lang": langs.take(pa.array(piece)), "phrase": phrase, "n": piece})

@@ -50,6 +50,23 @@ def test_collocations(spark):
     assert {r.run_words for r in result if r.phrase.startswith("p3 ")} <= {12}
 
 
+def test_runs_end_before_a_rare_run(spark):
+    """Words that often follow each other, in orders that mostly don't repeat."""
+    pick, least = random.Random(4), 12
+    texts = [" ".join(pick.choices("abcdef", k=70)) + pick.choice(["", " p q r s t"]) for _ in range(20)]
+    counts, expected = Counter(), Counter()
+    for words in map(str.split, texts):
+        counts.update(tuple(words[i : i + k]) for k in (2, 3) for i in range(len(words) - k + 1))
+    for words in map(str.split, texts):
+        for i in range(len(words)):
+            n = 1
+            while n < 4 and i + n < len(words) and counts[tuple(words[i + max(0, n - 2) : i + n + 1])] >= least:
+                n += 1
+            expected[" ".join(words[i : i + n])] += 1
+    frame = spark.createDataFrame([(t, "en") for t in [*texts, None, ""]], "text string, lang string").repartition(3)
+    assert {r.phrase: r.n for r in phrases.edges(frame, least).collect()} == expected
+
+
 def _fingerprint(text):
     words = (text or "").translate(FOLD).encode().split()
     runs = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
