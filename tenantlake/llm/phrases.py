op11_phrase_collocations: phrases of a slice are grouped by number

Symptom: the pass that writes runs of words as text takes more Python time than the two counting passes together.
Evidence: over one file of 21 MB, grouping the phrases as large strings took 1.6 of the 3.3 CPU seconds of that pass; numbering them takes 0.4. Hashes of all run lengths also stayed in memory while the text was built.
Fix: phrases are numbered before they are grouped, and run hashes are made only where they are looked up. Phrases, counts and ranks stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1027 -> 990 s, shuffle 2.02 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.96 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 11404 -> 7218 s, shuffle 25.85 -> 19.78 GB, spill 28.78 -> 11.53 GB, read 16.15 -> 19.71 GB, longest task 121 -> 66 s, peak JVM execution memory of a task 1778 -> 738 MB; with hot keys, at 0.6 GB of input CPU 530 -> 495 s, shuffle 0.51 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.58 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -44,10 +44,9 @@ def pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return found, np.searchsorted(ends, cuts[:-1], "right") - 1
 
 
-def _slices(batch: pa.RecordBatch, longest: int) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, list[np.ndarray]]]:
-    """Pieces, the language of each, the piece of each word and, for each length
-    from two words to ``longest``, the hashes of the runs that begin at each word,
-    for a few MB of text at a time."""
+def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]:
+    """Pieces, the language of each, and the piece and the hash of each word, which
+    differs between languages, for a few MB of text at a time."""
     tongues = np.array([xxhash.xxh64_intdigest(x) for x in batch["lang"].to_pylist()], np.uint64)
     for i, texts in text_slices(batch["text"]):
         found, rows = pieces(texts)
@@ -55,17 +54,15 @@ def _slices(batch: pa.RecordBatch, longest: int) -> Iterator[tuple[pa.Array, pa.
             langs = batch["lang"].take(pa.array(i + rows[j : j + len(some)]))
             hashes, ends = word_hashes(some)
             piece = np.repeat(np.arange(len(some)), np.diff(ends))
-            tongue = tongues[i + rows[j + piece]]
-            runs = [run_hashes(hashes, length) for length in range(2, longest + 1)]
-            yield some, langs, piece, [mixed(run ^ tongue[: len(run)]) for run in runs]
+            yield some, langs, piece, mixed(hashes ^ tongues[i + rows[j + piece]])
 
 
-def _may_be_frequent(piece: np.ndarray, runs: list[np.ndarray], frequent: Broadcast | None) -> list[np.ndarray]:
-    """For each length from two words to one more than ``runs`` has, whether the run
-    that begins at each word lies in one piece and has only parts in ``frequent``."""
+def _may_be_frequent(piece: np.ndarray, hashes: np.ndarray, longest: int, frequent: Broadcast | None) -> list[np.ndarray]:
+    """For each length from two words to ``longest``, whether the run that begins at
+    each word lies in one piece and has only parts in ``frequent``."""
     found = [piece[1:] == piece[:-1]]
-    for hashes in runs:
-        found[-1] &= is_set(frequent.value, hashes)
+    for length in range(2, longest):
+        found[-1] &= is_set(frequent.value, run_hashes(hashes, length))
         found.append(found[-1][:-1] & found[-1][1:])
     return found
 
@@ -76,8 +73,9 @@ def _run_counts(documents: DataFrame, length: int, frequent: Broadcast | None) -
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, piece, (*shorter, run) in _slices(batch, length):
-                found, n = np.unique(run[_may_be_frequent(piece, shorter, frequent)[-1]], return_counts=True)
+            for _, _, piece, hashes in _slices(batch):
+                wanted = _may_be_frequent(piece, hashes, length, frequent)[-1]
+                found, n = np.unique(run_hashes(hashes, length)[wanted], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["run", "n"])
 
     return documents.mapInArrow(counts, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
@@ -104,18 +102,19 @@ def edges(documents: DataFrame, least: int) -> DataFrame:
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some, langs, piece, hashes in _slices(batch, LONGEST - 1):
+            for some, langs, piece, hashes in _slices(batch):
                 words = pc.ascii_split_whitespace(some).flatten()
                 words = words.filter(pc.not_equal(words, ""))
                 parts = [words]
-                for k, goes_on in enumerate(_may_be_frequent(piece, hashes, frequent), 1):
+                for k, goes_on in enumerate(_may_be_frequent(piece, hashes, LONGEST, frequent), 1):
                     within = np.zeros(len(words), bool)
                     within[: len(goes_on)] = goes_on
                     parts.append(words.take(pa.array(np.where(within, np.arange(len(words)) + k, 0), mask=~within)))
                 phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()), null_handling="skip")
-                table = pa.table({"lang": langs.take(pa.array(piece)), "phrase": phrase, "n": piece})
+                phrase = phrase.dictionary_encode()  # Arrow groups numbers faster than large strings
+                table = pa.table({"lang": langs.take(pa.array(piece)), "phrase": phrase.indices, "n": piece})
                 table = table.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "count")])
-                yield from table.select(["lang", "phrase", "n_count"]).rename_columns(["lang", "phrase", "n"]).cast(
+                yield from pa.table({"lang": table["lang"], "phrase": phrase.dictionary.take(table["phrase"]), "n": table["n_count"]}).cast(
                     pa.schema([("lang", pa.string()), ("phrase", pa.large_string()), ("n", pa.int64())])).to_batches()
 
     found = written(documents.mapInArrow(runs, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(
